@@ -55,3 +55,23 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k).withColumn(
         name, F.col(name).cast("int"))
+
+
+def running_total(df: DataFrame, order: Sequence[Column], weight: str, name: str = "cum",
+                  ranges: int | None = None) -> DataFrame:
+    """Add ``name`` = sum of ``weight`` over all rows up to and including this one in ``order``
+    (a total order), computed per range partition plus the totals of earlier ranges."""
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn(_RANGE, F.spark_partition_id())
+    sizes = ranged.groupBy(_RANGE).agg(F.sum(weight).alias("_size"))
+    offsets = sizes.select(
+        _RANGE,
+        (F.sum("_size").over(Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("_offset"),
+    ).fillna(0, subset=["_offset"])
+    within = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.join(F.broadcast(offsets), _RANGE)
+        .withColumn(name, F.sum(weight).over(within) + F.col("_offset"))
+        .drop(_RANGE, "_offset")
+    )
