@@ -71,7 +71,7 @@ def test_scan_sets_aside_non_numbers(spark):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_approx_percentiles_rank_error(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    xs = sorted(r[0] for r in K.calorie_scan(spark, data_dir).collect())
+    xs = sorted(r["x"] for r in K.calorie_scan(spark, data_dir).collect())
     n = len(xs)
     got = sorted(rows_of(K.approx_calorie_percentiles(spark, data_dir)))
     assert [p for p, _ in got] == list(range(1, 101))
