@@ -23,6 +23,7 @@ def build_session(master: str = "local[*]", app: str = "tabulon", shuffle_partit
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
