@@ -25,19 +25,19 @@ def parse_iso_timestamp(text: Column) -> Column:
     applied, giving UTC, and then dropped; a date alone means midnight. No trimming.
     """
     shaped = text.rlike(ISO_PATTERN)
-    year, month, day = (_group(text, i).cast("int") for i in (1, 2, 3))
-    hour = F.coalesce(F.nullif(_group(text, 4), F.lit("")).cast("int"), F.lit(0))
-    minute = F.coalesce(F.nullif(_group(text, 5), F.lit("")).cast("int"), F.lit(0))
+    year, month, day = (_group(text, i).try_cast("int") for i in (1, 2, 3))
+    hour = F.coalesce(F.nullif(_group(text, 4), F.lit("")).try_cast("int"), F.lit(0))
+    minute = F.coalesce(F.nullif(_group(text, 5), F.lit("")).try_cast("int"), F.lit(0))
     second_text = F.coalesce(F.nullif(_group(text, 6), F.lit("")), F.lit("00"))
     fraction = F.rpad(_group(text, 7), 6, "0")
-    seconds = F.concat(second_text, F.lit("."), fraction).cast("decimal(8,6)")
+    seconds = F.concat(second_text, F.lit("."), fraction).try_cast("decimal(8,6)")
     offset = _group(text, 8)
     has_offset = (offset != "") & (offset != "Z")
-    off_hours = F.when(has_offset, F.substring(offset, 2, 2).cast("int")).otherwise(F.lit(0))
-    off_minutes = F.when(has_offset, F.substring(offset, 5, 2).cast("int")).otherwise(F.lit(0))
+    off_hours = F.when(has_offset, F.substring(offset, 2, 2).try_cast("int")).otherwise(F.lit(0))
+    off_minutes = F.when(has_offset, F.substring(offset, 5, 2).try_cast("int")).otherwise(F.lit(0))
     off_sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     in_range = (
-        (year >= 1) & (hour <= 23) & (minute <= 59) & (second_text.cast("int") <= 59)
+        (year >= 1) & (hour <= 23) & (minute <= 59) & (second_text.try_cast("int") <= 59)
         & (off_hours <= 23) & (off_minutes <= 59)
     )
     local = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
