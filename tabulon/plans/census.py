@@ -250,3 +250,78 @@ HEAD_ROWS_SQL = "SELECT * FROM census_people ORDER BY row_no LIMIT 5"
 
 ROWS_AT_MAX_HOURS_SQL = """SELECT row_no, hours_per_week, salary FROM census_people
 WHERE hours_per_week = (SELECT MAX(hours_per_week) FROM census_people)"""
+
+
+def _answers(question: int, part: str, df: DataFrame, key_cols: list[str] | None, value: str | None,
+             text: str | None = None) -> DataFrame:
+    key = F.concat_ws("|", *[F.col(k).cast("string") for k in key_cols]) if key_cols else F.lit(None).cast("string")
+    return df.select(
+        F.lit(question).alias("question"), F.lit(part).alias("part"), key.alias("key"),
+        (F.col(value).cast("double") if value else F.lit(None).cast("double")).alias("value"),
+        (F.col(text).cast("string") if text else F.lit(None).cast("string")).alias("text"))
+
+
+def answer_question_set(df: DataFrame) -> DataFrame:
+    """The fourteen numbered census questions over one table, as long rows:
+    (question, part, key, value, text). Keys of two-level groups are joined with '|'."""
+    men = with_derived_columns(df.filter(F.col("sex") == "Male"))
+    derived = with_derived_columns(df)
+    high = F.col("salary") == HIGH_SALARY
+    degreed = F.coalesce(F.col("education").isin(*DEGREES), F.lit(False))
+    stats = df.filter(F.col("salary").isNotNull()).groupBy("salary").agg(
+        F.avg("age").alias("mean_age"), F.stddev_samp("age").alias("std_age"))
+    indicator = P.indicator_stats(df, "salary")
+    ranges = df.filter(F.col("race").isNotNull() & F.col("sex").isNotNull()).groupBy("race", "sex").agg(
+        F.min("age").alias("min_age"), F.max("age").alias("max_age"))
+    asian_men = ranges.filter((F.col("race") == "Asian-Pac-Islander") & (F.col("sex") == "Male"))
+    hours = df.filter(F.col("hours_per_week").isNotNull()).groupBy("hours_per_week").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.coalesce(high, F.lit(False)).cast("int")).alias("share"))
+    top_hours = hours.orderBy(F.desc("hours_per_week")).limit(1).withColumn("label", percent_label(F.col("share")))
+    pivot = P.pivot_mean(df, "native_country", "salary", [LOW_SALARY, HIGH_SALARY], "hours_per_week",
+                         ["le_50k", "gt_50k"])
+    bands = P.frequency(derived.filter(high), ["age_group"])
+    occupations = P.frequency(df, ["occupation"])
+    passing = _occupation_filter(df.select("row_no", "occupation", "age", "hours_per_week")).groupBy(
+        "occupation").agg(F.min("row_no").alias("first_row_no"))
+    parts = [
+        _answers(1, "count", P.frequency(df, ["sex"]), ["sex"], "n"),
+        _answers(2, "mean_age", men.agg(F.avg("age").alias("v")), None, "v"),
+        _answers(3, "share", P.share(df, F.col("native_country") == "United-States"), None, "share"),
+        _answers(4, "mean_age", stats, ["salary"], "mean_age"),
+        _answers(4, "indicator_mean", indicator, ["salary"], "mean"),
+        _answers(5, "std_age", stats, ["salary"], "std_age"),
+        _answers(5, "indicator_std", indicator, ["salary"], "std"),
+        _answers(6, "all_degreed", df.filter(high).agg(
+            F.coalesce(F.bool_and(degreed), F.lit(True)).cast("int").alias("v")), None, "v"),
+        _answers(6, "high_earner_education", P.frequency(df.filter(high), ["education"]), ["education"], "n"),
+        _answers(7, "min_age", ranges, ["race", "sex"], "min_age"),
+        _answers(7, "max_age", ranges, ["race", "sex"], "max_age"),
+        _answers(7, "max_age_asian_pac_islander_men", asian_men, None, "max_age"),
+        _answers(8, "proportion", P.shares_within(men.filter(F.col("salary").isNotNull()), "married_status", "salary"),
+                 ["married_status", "salary"], "proportion"),
+        _answers(8, "top_class", P.top_rate(men, "married_status", high), None, "rate", "married_status"),
+        _answers(9, "max_hours", top_hours, None, "hours_per_week"),
+        _answers(9, "people", top_hours, None, "n"),
+        _answers(9, "high_earner_share", top_hours, None, "share", "label"),
+        _answers(10, "mean_hours_le_50k", pivot, ["native_country"], "le_50k"),
+        _answers(10, "mean_hours_gt_50k", pivot, ["native_country"], "gt_50k"),
+        _answers(11, "rows", P.frequency(derived, ["age_group"]), ["age_group"], "n"),
+        _answers(12, "high_earners", bands, ["age_group"], "n"),
+        _answers(13, "top_band_by_count", bands.orderBy(F.desc("n"), F.asc("age_group")).limit(1), None, "n",
+                 "age_group"),
+        _answers(13, "top_band_by_rate", P.top_rate(derived, "age_group", high), None, "rate", "age_group"),
+        _answers(14, "count", occupations, ["occupation"], "n"),
+        _answers(14, "passing_first_row", passing, ["occupation"], "first_row_no"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def census_question_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fourteen census answers in one run over one cached projection of the table."""
+    cols = ["row_no", "age", "education", "marital_status", "occupation", "race", "sex", "hours_per_week",
+            "native_country", "salary"]
+    df = census(spark, data_dir).select(*cols).persist()
+    return answer_question_set(df)

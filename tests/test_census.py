@@ -67,3 +67,14 @@ def test_age_band_edges(spark):
     df = spark.createDataFrame([(16,), (17,), (35,), (36,), (70,), (71,), (None,)], "age bigint")
     got = [r[0] for r in df.select(age_band(F.col("age"))).collect()]
     assert got == ["retiree", "young", "young", "adult", "adult", "retiree", "retiree"]
+
+
+def test_question_set_agrees_with_single_answers(spark, sf001):
+    got = C.census_question_set(spark, sf001)
+    rows = {(r["question"], r["part"], r["key"]): r for r in got.collect()}
+    assert {q for q, _, _ in rows} == set(range(1, 15))
+    for sex, n in C.count_by_sex(spark, sf001).collect():
+        assert rows[(1, "count", sex)]["value"] == n
+    assert round(rows[(2, "mean_age", None)]["value"], 6) == round(C.mean_age_men(spark, sf001).collect()[0][0], 6)
+    top = C.max_hours_profile(spark, sf001).collect()[0]
+    assert rows[(9, "high_earner_share", None)]["text"] == top["share_label"]
