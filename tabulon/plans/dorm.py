@@ -19,7 +19,7 @@ from tabulon.plans import dorm_reports as R
 from tabulon.plans import layout as Y
 from tabulon.plans.dorm_store import DormStore
 from tabulon.session import new_work_dir
-from tabulon.sources.feeds import explode_elements, parse_files
+from tabulon.sources.feeds import parse_elements
 from tabulon.sources.tables import read_table
 
 AS_OF = "2025-02-28 00:00:00"
@@ -126,8 +126,8 @@ def duplicate_ids_in_files(spark: SparkSession, data_dir: str) -> DataFrame:
     number of elements without a usable integer id (id NULL)."""
     room_files, student_files = feeds(spark, data_dir)
     parts = []
-    for parsed in (parse_files(room_files, "rooms"), parse_files(student_files, "students")):
-        el = explode_elements(parsed)
+    for el in (parse_elements(room_files, "rooms"), parse_elements(student_files, "students")):
+        el = el.filter(F.col("pos").isNotNull())
         ids = el.select("file_id", "kind", J.as_json_integer(J.field(F.col("el"), "id"), "bigint").alias("id"))
         counted = ids.groupBy("file_id", "kind", "id").agg(F.count(F.lit(1)).alias("n"))
         parts.append(counted.filter(F.col("id").isNull() | (F.col("n") >= 2)))

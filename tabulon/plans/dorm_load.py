@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tabulon.functions import jsonvalues as J
 from tabulon.functions.timestamps import parse_iso_timestamp
 from tabulon.session import shared_dir
-from tabulon.sources.feeds import explode_elements, parse_files
+from tabulon.sources.feeds import file_rows, parse_elements
 
 ROOM_KEYS = ("id", "name")
 STUDENT_KEYS = ("id", "name", "birthday", "sex", "room")
@@ -62,9 +62,9 @@ def checked_rooms(elements: DataFrame) -> DataFrame:
         "bad_id": present["id"] & J.as_json_integer(J.field(el, "id"), "int").isNull(),
         "bad_name": present["name"] & ~_name_ok(el),
     }
-    rules = F.array_compact(F.array(*[F.when(bad[r], F.lit(r)) for r in ROOM_RULES]))
+    rules = F.array_compact(F.array(*[F.when(bad[r] & F.col("pos").isNotNull(), F.lit(r)) for r in ROOM_RULES]))
     return elements.select(
-        "file_id", "kind", "batch_no", "file_name", "pos",
+        "file_id", "kind", "batch_no", "file_name", "records", "pos",
         J.as_json_integer(J.field(el, "id"), "int").alias("id"),
         J.as_string(J.field(el, "name")).alias("name"),
         rules.alias("rules"),
@@ -89,8 +89,9 @@ def checked_students_base(elements: DataFrame) -> DataFrame:
     parsed = parse_iso_timestamp(raw)
     ref = _room_ref(room)
     sex = J.as_string(J.field(el, "sex"))
+    missing = missing & F.col("pos").isNotNull()
     return elements.select(
-        "file_id", "kind", "batch_no", "file_name", "pos",
+        "file_id", "kind", "batch_no", "file_name", "records", "pos",
         J.as_json_integer(J.field(el, "id"), "int").alias("id"),
         J.as_string(J.field(el, "name")).alias("name"),
         parsed.alias("birthday"),
@@ -133,6 +134,7 @@ def student_rules(students: DataFrame, as_loaded: bool) -> Column:
     else against the final rooms."""
     known = F.col("room_known_then") if as_loaded else F.col("room_known")
     bad_room = F.col("f_bad_room_type") | (F.col("room_ref").isNotNull() & ~F.coalesce(known, F.lit(False)))
+    bad_room = bad_room & F.col("pos").isNotNull()
     flags = {
         "missing_key": F.col("f_missing_key"), "bad_id": F.col("f_bad_id"), "bad_sex": F.col("f_bad_sex"),
         "bad_birthday": F.col("f_bad_birthday"), "bad_name": F.col("f_bad_name"), "bad_room": bad_room,
@@ -200,13 +202,12 @@ def load(room_files: DataFrame, student_files: DataFrame, known_rooms: DataFrame
     restart; they count as existing for every batch given here.
     """
     shared_dir(room_files.sparkSession)
-    # Each body is parsed once; the typed, checked elements are stored in the shared
+    # Each body is parsed once. The typed, checked elements are stored in the shared
     # checkpoint folder because the audit, the violations, the room existence join and the
     # upsert all read them.
-    rparsed = parse_files(room_files, "rooms").checkpoint()
-    sparsed = parse_files(student_files, "students").checkpoint()
-    rchecked = checked_rooms(explode_elements(rparsed)).checkpoint()
-    rparsed = rparsed.drop("_arr")
+    rchecked = checked_rooms(parse_elements(room_files, "rooms")).checkpoint()
+    rparsed = file_rows(rchecked)
+    rchecked = rchecked.filter(F.col("pos").isNotNull())
     raudit = file_audit(rparsed, rchecked)
     accepted_room_ids = raudit.filter("accepted").select("file_id")
     raccepted = rchecked.join(accepted_room_ids, "file_id", "left_semi")
@@ -215,10 +216,11 @@ def load(room_files: DataFrame, student_files: DataFrame, known_rooms: DataFrame
         first = first.unionByName(known_rooms.select("id", "first_batch")).groupBy("id").agg(
             F.min("first_batch").alias("first_batch"))
     first = first.checkpoint()
-    sbase = with_room_existence(checked_students_base(explode_elements(sparsed)), first)
+    sbase = with_room_existence(checked_students_base(parse_elements(student_files, "students")), first)
     schecked = sbase.withColumn("rules", student_rules(sbase, as_loaded=True)).withColumn(
         "final_rules", student_rules(sbase, as_loaded=False)).checkpoint()
-    sparsed = sparsed.drop("_arr")
+    sparsed = file_rows(schecked)
+    schecked = schecked.filter(F.col("pos").isNotNull())
     saudit = file_audit(sparsed, schecked)
     saccepted = schecked.join(saudit.filter("accepted").select("file_id"), "file_id", "left_semi")
     rooms = last_wins(_provenance(raccepted), "id", ["name"]).join(first, "id")

@@ -16,15 +16,34 @@ from tabulon.functions.jsonvalues import as_array
 FILE_COLS = ["file_id", "kind", "batch_no", "file_name"]
 
 
-def parse_files(files: DataFrame, kind: str) -> DataFrame:
-    """``(file_id, kind, batch_no, file_name, received_at, records, _arr)``."""
+def spread(files: DataFrame) -> DataFrame:
+    """Files over at least as many tasks as there are cores.
+
+    Parsing JSON is CPU-bound and a file is parsed by one task. A large feed table already
+    scans as many splits and is left alone; a table that arrives as a few splits holding many
+    files is hashed on file_id first.
+    """
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores, "file_id")
+    return files
+
+
+def parse_elements(files: DataFrame, kind: str) -> DataFrame:
+    """Parse each body once: ``(file_id, kind, batch_no, file_name, records, pos, el)``.
+
+    A file whose body is not a JSON array, or is an empty array, keeps one row with ``pos``
+    NULL, so every file appears; a file's first row is the one with pos 0 or pos NULL.
+    """
     arr = as_array(F.try_parse_json(F.col("body")))
-    return files.select(
-        "file_id", F.lit(kind).alias("kind"), "batch_no", "file_name", "received_at", arr.alias("_arr"),
-    ).withColumn("records", F.when(F.col("_arr").isNotNull(), F.size("_arr").cast("bigint")))
+    parsed = spread(files).select("file_id", F.lit(kind).alias("kind"), "batch_no", "file_name", arr.alias("_arr"))
+    return parsed.select(
+        *FILE_COLS, F.when(F.col("_arr").isNotNull(), F.size("_arr").cast("bigint")).alias("records"),
+        F.posexplode_outer("_arr").alias("pos", "el"),
+    ).withColumn("pos", F.col("pos").cast("bigint"))
 
 
-def explode_elements(parsed: DataFrame) -> DataFrame:
-    """``(file_id, kind, batch_no, file_name, pos, el VARIANT)``, one row per array element."""
-    return parsed.select(*FILE_COLS, F.posexplode("_arr").alias("pos", "el")).withColumn(
-        "pos", F.col("pos").cast("bigint"))
+def file_rows(elements: DataFrame) -> DataFrame:
+    """One row per file from the output of ``parse_elements`` (no shuffle)."""
+    return elements.filter(F.col("pos").isNull() | (F.col("pos") == 0)).select(*FILE_COLS, "records")

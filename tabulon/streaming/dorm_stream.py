@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from tabulon.plans import dorm_load as L
 from tabulon.plans.dorm_store import ROOMS_SCHEMA, STUDENTS_SCHEMA
-from tabulon.sources.feeds import explode_elements, parse_files
+from tabulon.sources.feeds import file_rows, parse_elements
 
 FILE_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()), T.StructField("file_name", T.StringType()),
@@ -86,17 +86,18 @@ def apply_arrivals(state: StreamState, arrived: DataFrame, epoch: int) -> None:
     room_files = arrived.filter(F.col("kind") == "rooms").drop("kind")
     student_files = arrived.filter(F.col("kind") == "students").drop("kind")
 
-    rparsed = parse_files(room_files, "rooms").checkpoint()
-    rchecked = L.checked_rooms(explode_elements(rparsed))
-    raudit = L.file_audit(rparsed.drop("_arr"), rchecked)
+    rall = L.checked_rooms(parse_elements(room_files, "rooms")).checkpoint()
+    rchecked = rall.filter(F.col("pos").isNotNull())
+    raudit = L.file_audit(file_rows(rall), rchecked)
     raccepted = rchecked.join(raudit.filter("accepted").select("file_id"), "file_id", "left_semi")
     first = rooms.select("id", "first_batch").unionByName(L.room_first_batches(raccepted)).groupBy("id").agg(
         F.min("first_batch").alias("first_batch"))
     new_rooms = L.merge_tables(rooms, L.last_wins(L._provenance(raccepted), "id", ["name"]), "id", ["name"]).join(
         first, "id").checkpoint()
 
-    sparsed = parse_files(student_files, "students").checkpoint()
-    sbase = L.checked_students_base(explode_elements(sparsed))
+    sall = L.checked_students_base(parse_elements(student_files, "students")).checkpoint()
+    sparsed = file_rows(sall)
+    sbase = sall.filter(F.col("pos").isNotNull())
     own_rules = sbase.withColumn("_fail", F.col("f_missing_key") | F.col("f_bad_id") | F.col("f_bad_sex")
                                  | F.col("f_bad_birthday") | F.col("f_bad_name") | F.col("f_bad_room_type"))
     failing_files = own_rules.filter("_fail").select("file_id").distinct()
