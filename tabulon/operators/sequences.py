@@ -31,7 +31,10 @@ def blocked(df: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     Rows equal in (series_id, pos) are copies, so de-duplication keeps one per position; it
     runs on the block partitioning and adds no shuffle of its own.
     """
-    with_block = df.withColumn(BLOCK, F.floor(F.col(POS) / F.lit(block_size)).cast("bigint"))
+    # Exact integer division; never NULL, so joins on the block add no inferred filter and
+    # every branch of a plan reads the same exchange.
+    block = F.coalesce(F.expr(f"{POS} div {int(block_size)}"), F.lit(0).cast("bigint"))
+    with_block = df.withColumn(BLOCK, block)
     return with_block.repartition(KEY, BLOCK).dropDuplicates([KEY, BLOCK, POS])
 
 
