@@ -1,0 +1,43 @@
+"""User functions applied with Arrow-batched pandas UDFs.
+
+Every built-in job here uses Spark expressions; these wrappers serve callers who bring
+their own pandas function. ``group_aggregate`` and ``group_filter`` hold one group in a
+task's memory, so they suit groups of bounded size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+
+def row_apply(df: DataFrame, columns: Sequence[str], fn: Callable[[pd.DataFrame], pd.Series], name: str,
+              return_type: str) -> DataFrame:
+    """Add ``name`` = ``fn`` applied to batches of rows (a pandas DataFrame of ``columns``)."""
+    @pandas_udf(return_type)
+    def apply(batch: pd.DataFrame) -> pd.Series:
+        return fn(batch)
+
+    return df.withColumn(name, apply(F.struct(*columns)))
+
+
+def group_aggregate(df: DataFrame, keys: Sequence[str], column: str, fn: Callable[[pd.Series], object],
+                    name: str, return_type: str) -> DataFrame:
+    """One row per group: ``fn`` of the group's ``column`` values (a grouped-aggregate UDF)."""
+    @pandas_udf(return_type)
+    def agg(values: pd.Series) -> object:
+        return fn(values)
+
+    return df.groupBy(*keys).agg(agg(F.col(column)).alias(name))
+
+
+def group_filter(df: DataFrame, keys: Sequence[str], keep: Callable[[pd.DataFrame], bool]) -> DataFrame:
+    """All rows of the groups for which ``keep(group)`` is true (``applyInPandas``)."""
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        return group if bool(keep(group)) else group.iloc[0:0]
+
+    return df.groupBy(*keys).applyInPandas(run, schema=df.schema)

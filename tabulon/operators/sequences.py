@@ -175,3 +175,15 @@ def multiset_classes(df: DataFrame) -> DataFrame:
         F.when(F.col("_agree") == F.col("_distinct"), F.col("same_as"))
         .otherwise(F.raise_error(F.lit("multiset fingerprint collision")).cast("bigint")).alias("same_as"),
     )
+
+
+def multiset_equal(x: DataFrame, y: DataFrame, col: str = X) -> DataFrame:
+    """One row, ``equal``: whether both columns hold the same values with the same counts.
+
+    Rows of ``x`` weigh +1 and rows of ``y`` -1; the vectors are equal as multisets exactly
+    when every value's weights sum to zero.
+    """
+    weighted = x.select(F.col(col).alias("_v"), F.lit(1).alias("_w")).unionByName(
+        y.select(F.col(col).alias("_v"), F.lit(-1).alias("_w")))
+    sums = weighted.groupBy("_v").agg(F.sum("_w").alias("_s"))
+    return sums.agg(F.coalesce(F.bool_and(F.col("_s") == 0), F.lit(True)).alias("equal"))

@@ -56,13 +56,18 @@ def apply_batches(store: DormStore, room_files: DataFrame, student_files: DataFr
     top = new_rooms_files.select("batch_no").unionByName(new_student_files.select("batch_no")).agg(
         F.max("batch_no")).collect()[0][0]
     if top is None:
+        if up_to_batch is not None and up_to_batch > done:
+            return store.commit(stored_rooms, stored_students, last_batch=int(up_to_batch),
+                                students_writer=students_writer)
         return store.ensure_tables()
     step = L.load(new_rooms_files, new_student_files, known_rooms=stored_rooms.select("id", "first_batch"))
     first = stored_rooms.select("id", "first_batch").unionByName(step.rooms.select("id", "first_batch")).groupBy(
         "id").agg(F.min("first_batch").alias("first_batch"))
     rooms = L.merge_tables(stored_rooms, step.rooms, "id", ["name"]).join(first, "id")
     students = L.merge_tables(stored_students, step.students, "id", ["name", "birthday", "sex", "room_id"])
-    return store.commit(rooms, students, last_batch=int(top), students_writer=students_writer)
+    # A bounded run has applied every batch up to its bound, including batches without files.
+    done_through = int(top) if up_to_batch is None else max(int(top), int(up_to_batch))
+    return store.commit(rooms, students, last_batch=done_through, students_writer=students_writer)
 
 
 def _fresh_store(spark: SparkSession, name: str) -> DormStore:

@@ -94,3 +94,9 @@ class DormStore:
         self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
             os.path.join(self._commits_path(), tag))
         return record
+
+    def truncate(self) -> dict:
+        """Empty both tables (a new empty version of each), keeping the batch position."""
+        current = self.ensure_tables()
+        return self.commit(self.spark.createDataFrame([], ROOMS_SCHEMA), self.spark.createDataFrame([], STUDENTS_SCHEMA),
+                           last_batch=int(current["last_batch"]))
