@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions import jsonvalues as J
 from tabulon.functions.ages import age_years, as_of_literal
+from tabulon.operators import constraints as K
 from tabulon.operators.joins import checked_broadcast
 from tabulon.plans import dorm_export as E
 from tabulon.plans import dorm_load as L
@@ -261,3 +262,14 @@ def dorm_report_job(spark: SparkSession, data_dir: str, fmt: str = "json") -> Da
     root = new_work_dir(spark, "dorm-report-job")
     rooms, students = feeds(spark, data_dir)
     return run_report_job(spark, rooms, students, root, fmt)["bundle"]
+
+
+def student_table_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared rules of the loaded students table that do not hold: ``(id, rule, field)``.
+
+    The load only writes valid records, so this is empty unless a table was changed by other
+    means; it re-checks NOT NULL, name length, 32-bit ids, the sex domain, the primary key and
+    the room reference on the stored rows.
+    """
+    d = loaded(spark, data_dir)
+    return K.student_table_violations(d.students.select(*L.STUDENT_COLUMNS), d.rooms.select("id"))
