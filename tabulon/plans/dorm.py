@@ -143,7 +143,7 @@ def duplicate_ids_in_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_room_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     d = loaded(spark, data_dir)
     s = d.students_checked.filter(F.col("room_ref").isNotNull() & ~F.coalesce(F.col("room_known"), F.lit(False)))
-    return s.select("file_id", "pos", F.col("id").cast("bigint").alias("student_id"), F.col("room_ref").alias("room_id"))
+    return s.select("file_id", "pos", F.col("id_long").alias("student_id"), F.col("room_ref").alias("room_id"))
 
 
 def final_rooms(spark: SparkSession, data_dir: str) -> DataFrame:

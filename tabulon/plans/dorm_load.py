@@ -93,6 +93,7 @@ def checked_students_base(elements: DataFrame) -> DataFrame:
     return elements.select(
         "file_id", "kind", "batch_no", "file_name", "records", "pos",
         J.as_json_integer(J.field(el, "id"), "int").alias("id"),
+        J.as_json_integer(J.field(el, "id"), "bigint").alias("id_long"),
         J.as_string(J.field(el, "name")).alias("name"),
         parsed.alias("birthday"),
         sex.alias("sex"),
@@ -215,7 +216,6 @@ def load(room_files: DataFrame, student_files: DataFrame, known_rooms: DataFrame
     if known_rooms is not None:
         first = first.unionByName(known_rooms.select("id", "first_batch")).groupBy("id").agg(
             F.min("first_batch").alias("first_batch"))
-    first = first.checkpoint()
     sbase = with_room_existence(checked_students_base(parse_elements(student_files, "students")), first)
     schecked = sbase.withColumn("rules", student_rules(sbase, as_loaded=True)).withColumn(
         "final_rules", student_rules(sbase, as_loaded=False)).checkpoint()
