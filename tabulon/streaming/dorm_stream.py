@@ -10,9 +10,9 @@ reached because every step is order-free:
   until each room it names exists for its batch, and is applied then. Files still waiting
   when the stream ends are the ones a batch-ordered load would reject.
 
-Each micro-batch writes complete new versions of the three tables keyed by its epoch and then
-a commit record, so a retried epoch overwrites its own partial output and readers only see
-committed versions.
+Each micro-batch appends only its own deltas, keyed by its epoch, and then a commit record:
+a retried epoch overwrites its own partial output, readers merge only committed epochs, and
+the cost of an epoch follows what arrived rather than the size of the tables.
 """
 
 from __future__ import annotations
@@ -44,45 +44,76 @@ COMMIT_SCHEMA = "epoch BIGINT, path STRING"
 
 
 class StreamState:
-    """Versioned rooms, students and pending tables under ``root``."""
+    """Append-only state under ``root``: per epoch, the applied room and student records
+    (``rooms/epoch=N``, ``students/epoch=N``) and the student files still waiting
+    (``pending/epoch=N``), then a commit record for N.
+
+    The current tables are the last-wins merge of all committed deltas (merge on read), so an
+    epoch writes only what arrived, not the whole table; ``compact`` folds the deltas into one
+    version when they pile up.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def latest_path(self) -> str | None:
+    def _path(self, name: str, epoch: int | None = None) -> str:
+        base = os.path.join(self.root, name)
+        return base if epoch is None else os.path.join(base, f"epoch={epoch}")
+
+    def committed(self) -> DataFrame:
+        """One row per committed epoch."""
         try:
-            rows = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                    .json(os.path.join(self.root, "_commits")).orderBy(F.desc("epoch")).limit(1).collect())
+            commits = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                       .json(self._path("_commits")))
+            commits.limit(1).collect()
         except AnalysisException as exc:
             # No commit yet: empty state.
             if "PATH_NOT_FOUND" in str(exc):
-                return None
+                return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
-        return rows[0]["path"] if rows else None
-
-    def tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        path = self.latest_path()
-        if path is None:
-            return (self.spark.createDataFrame([], ROOMS_SCHEMA), self.spark.createDataFrame([], STUDENTS_SCHEMA),
-                    self.spark.createDataFrame([], PENDING_SCHEMA))
-        read = self.spark.read
-        return (read.schema(ROOMS_SCHEMA).parquet(os.path.join(path, "rooms")),
-                read.schema(STUDENTS_SCHEMA).parquet(os.path.join(path, "students")),
-                read.schema(PENDING_SCHEMA).parquet(os.path.join(path, "pending")))
+        return commits.select("epoch").distinct()
+
+    def _deltas(self, name: str, schema: T.StructType) -> DataFrame:
+        epochs = self.committed()
+        if not epochs.limit(1).collect():
+            return self.spark.createDataFrame([], schema).withColumn("epoch", F.lit(0).cast("bigint"))
+        with_epoch = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
+        deltas = self.spark.read.schema(with_epoch).option("basePath", self._path(name)).parquet(self._path(name))
+        return deltas.join(F.broadcast(epochs), "epoch", "left_semi")
+
+    def rooms(self) -> DataFrame:
+        deltas = self._deltas("rooms", ROOMS_SCHEMA)
+        first = deltas.groupBy("id").agg(F.min("first_batch").alias("first_batch"))
+        return L.last_wins(deltas, "id", ["name"]).join(first, "id")
+
+    def students(self) -> DataFrame:
+        return L.last_wins(self._deltas("students", STUDENTS_SCHEMA), "id", ["name", "birthday", "sex", "room_id"])
+
+    def pending(self) -> DataFrame:
+        latest = self.committed().agg(F.max("epoch")).collect()[0][0]
+        if latest is None:
+            return self.spark.createDataFrame([], PENDING_SCHEMA)
+        return self.spark.read.schema(PENDING_SCHEMA).parquet(self._path("pending", latest))
 
     def commit(self, epoch: int, rooms: DataFrame, students: DataFrame, pending: DataFrame) -> None:
-        path = os.path.join(self.root, f"epoch-{epoch:08d}")
-        rooms.select(*ROOMS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(os.path.join(path, "rooms"))
-        students.select(*STUDENTS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(os.path.join(path, "students"))
-        pending.select(*PENDING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(os.path.join(path, "pending"))
-        self.spark.createDataFrame([(epoch, path)], COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").json(
-            os.path.join(self.root, "_commits", f"epoch-{epoch:08d}"))
+        """Write this epoch's deltas (replacing a failed attempt of the same epoch), then commit."""
+        rooms.select(*ROOMS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self._path("rooms", epoch))
+        students.select(*STUDENTS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self._path("students", epoch))
+        pending.select(*PENDING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self._path("pending", epoch))
+        self.spark.createDataFrame([(epoch, self.root)], COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").json(
+            os.path.join(self._path("_commits"), f"epoch={epoch}"))
+
+    def compact(self, epoch: int) -> None:
+        """Fold all committed deltas into epoch ``epoch`` and commit it; older deltas stay
+        readable but no longer change the merge result."""
+        self.commit(epoch, self.rooms(), self.students(), self.pending())
 
 
 def apply_arrivals(state: StreamState, arrived: DataFrame, epoch: int) -> None:
-    """Validate one micro-batch of arrived files (both feeds, column ``kind``) and commit."""
-    rooms, students, pending = state.tables()
+    """Validate one micro-batch of arrived files (both feeds, column ``kind``) and commit its
+    deltas: newly applied rooms and students, and the student files still waiting."""
+    rooms, pending = state.rooms().checkpoint(), state.pending()
     room_files = arrived.filter(F.col("kind") == "rooms").drop("kind")
     student_files = arrived.filter(F.col("kind") == "students").drop("kind")
 
@@ -90,10 +121,10 @@ def apply_arrivals(state: StreamState, arrived: DataFrame, epoch: int) -> None:
     rchecked = rall.filter(F.col("pos").isNotNull())
     raudit = L.file_audit(file_rows(rall), rchecked)
     raccepted = rchecked.join(raudit.filter("accepted").select("file_id"), "file_id", "left_semi")
-    first = rooms.select("id", "first_batch").unionByName(L.room_first_batches(raccepted)).groupBy("id").agg(
+    new_first = L.room_first_batches(raccepted)
+    room_delta = L.last_wins(L._provenance(raccepted), "id", ["name"]).join(new_first, "id")
+    first = rooms.select("id", "first_batch").unionByName(new_first).groupBy("id").agg(
         F.min("first_batch").alias("first_batch"))
-    new_rooms = L.merge_tables(rooms, L.last_wins(L._provenance(raccepted), "id", ["name"]), "id", ["name"]).join(
-        first, "id").checkpoint()
 
     sall = L.checked_students_base(parse_elements(student_files, "students")).checkpoint()
     sparsed = file_rows(sall)
@@ -105,16 +136,15 @@ def apply_arrivals(state: StreamState, arrived: DataFrame, epoch: int) -> None:
     self_valid = own_rules.join(parsed_ok, "file_id", "left_semi").join(failing_files, "file_id", "left_anti")
     waiting = pending.unionByName(self_valid.select(*PENDING_SCHEMA.fieldNames()))
 
-    known = L.with_room_existence(waiting, new_rooms.select("id", "first_batch"))
+    known = L.with_room_existence(waiting, first).checkpoint()
     unresolved = known.filter(F.col("room_ref").isNotNull() & ~F.coalesce(F.col("room_known_then"), F.lit(False)))
     blocked = unresolved.select("file_id").distinct()
     ready = known.join(blocked, "file_id", "left_anti")
     still_waiting = known.join(blocked, "file_id", "left_semi").select(*PENDING_SCHEMA.fieldNames())
-    applied = L.last_wins(
+    student_delta = L.last_wins(
         L._provenance(ready).withColumn("room_id", F.col("room_ref").cast("int")), "id",
         ["name", "birthday", "sex", "room_id"])
-    new_students = L.merge_tables(students, applied, "id", ["name", "birthday", "sex", "room_id"])
-    state.commit(epoch, new_rooms, new_students, still_waiting)
+    state.commit(epoch, room_delta, student_delta, still_waiting)
 
 
 def start_feed_stream(spark: SparkSession, rooms_landing: str, students_landing: str, state_root: str,
@@ -144,5 +174,5 @@ def room_occupancy(rooms: DataFrame, students: DataFrame) -> DataFrame:
 
 
 def final_occupancy(spark: SparkSession, state_root: str) -> DataFrame:
-    rooms, students, _ = StreamState(spark, state_root).tables()
-    return room_occupancy(rooms, students)
+    state = StreamState(spark, state_root)
+    return room_occupancy(state.rooms(), state.students())
