@@ -61,6 +61,7 @@ def test_percentiles_independent_of_partitions(spark):
 
 def test_scan_sets_aside_non_numbers(spark):
     from tabulon.sources.calories import scan_numbers
+    # Made-up lines with stray spaces, empty and non-numeric fields.
     lines = spark.createDataFrame(
         [(1, "110, 120 ,n/a,,1e2"), (2, ""), (3, " -5.5,.5,abc")], "line_id bigint, line string")
     values, rejects = scan_numbers(lines)

@@ -134,6 +134,7 @@ def test_hand_made_reports(spark):
 
 
 def test_bad_records_reject_whole_file(spark):
+    # Deliberately broken bodies, made up for this test.
     good = [{"id": 1, "name": "r1"}]
     bad_bodies = [
         '[{"id": "2", "name": "x"}]', '[{"id": 3.0, "name": "x"}]', '[{"id": true, "name": "x"}]',
@@ -141,7 +142,7 @@ def test_bad_records_reject_whole_file(spark):
         json.dumps([{"id": 6, "name": "n" * 256}]), '[{"id": 7}]', "[1, 2", "[5]", '{"id": 1}',
     ]
     rooms = _feed(spark, [(1, json.dumps(good))] + [(2, b) for b in bad_bodies], 0, "rooms")
-    d = L.load(rooms, _feed(spark, [], 100, "students") if False else rooms.limit(0))
+    d = L.load(rooms, rooms.limit(0))
     assert rows_of(d.rooms.select("id", "name")) == [(1, "r1")]
     audit = {r["file_id"]: r["rule"] for r in d.room_audit.collect()}
     assert audit == {0: None, 1: "bad_id", 2: "bad_id", 3: "bad_id", 4: "bad_id", 5: "bad_id", 6: "bad_name",
@@ -149,6 +150,7 @@ def test_bad_records_reject_whole_file(spark):
 
 
 def test_student_rules(spark):
+    # Made-up student records, each breaking one rule.
     rooms = _feed(spark, [(1, json.dumps(HAND_ROOMS))], 0, "rooms")
     base = {"id": 10, "name": "x", "birthday": "2004-01-07", "sex": "M", "room": 1}
     cases = {

@@ -41,6 +41,7 @@ def test_read_lines_in_order(spark, scratch):
 
 
 def test_table_constraints(spark):
+    # Made-up rows, each breaking one declared rule.
     students = spark.createDataFrame(
         [(1, "a", "M", 1), (1, "b", "F", None), (2, None, "m", 9), (3, "n" * 256, "F", 2)],
         "id int, name string, sex string, room_id int").withColumn("birthday", F.current_timestamp())
