@@ -10,12 +10,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANGE = "_range_id"
 
 
+def tag_ranges(df: DataFrame, order: Sequence[Column], ranges: int) -> DataFrame:
+    """Range-partition ``df`` on ``order`` and record each row's range number.
+
+    The tagged rows are persisted: every later branch (range counts, offsets, the rows
+    themselves) then reads one materialization, so all branches agree on which range a row
+    is in. Two independent range exchanges could sample different bounds.
+    """
+    tagged = df.repartitionByRange(ranges, *order).withColumn(_RANGE, F.spark_partition_id())
+    return tagged.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def dense_positions(df: DataFrame, order: Sequence[Column], name: str = "rank",
                     start: int = 1, ranges: int | None = None) -> DataFrame:
     """Add ``name`` = position of each row in ``order`` (ties must already be broken).
@@ -23,7 +35,7 @@ def dense_positions(df: DataFrame, order: Sequence[Column], name: str = "rank",
     ``order`` must be a total order on the rows (add a unique key as the last term).
     """
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn(_RANGE, F.spark_partition_id())
+    ranged = tag_ranges(df, order, n)
     sizes = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_size"))
     # One row per range: a bounded table of at most ``n`` rows.
     offsets = sizes.select(
@@ -62,7 +74,7 @@ def running_total(df: DataFrame, order: Sequence[Column], weight: str, name: str
     """Add ``name`` = sum of ``weight`` over all rows up to and including this one in ``order``
     (a total order), computed per range partition plus the totals of earlier ranges."""
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn(_RANGE, F.spark_partition_id())
+    ranged = tag_ranges(df, order, n)
     sizes = ranged.groupBy(_RANGE).agg(F.sum(weight).alias("_size"))
     offsets = sizes.select(
         _RANGE,

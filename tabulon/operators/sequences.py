@@ -14,6 +14,7 @@ third of all rows) to one task, so the operators here cut every series into bloc
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,12 +128,14 @@ def sort_positions(df: DataFrame, ranges: int | None = None) -> DataFrame:
         .sortWithinPartitions(KEY, X, POS)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("bigint"), 33))
+        # Persisted so that the per-range counts and the rows read one materialization and
+        # agree on range numbers and local positions.
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     per_range = ordered.groupBy("_range", KEY).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(KEY).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(
         "_range", KEY, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    # Both sides read the same range exchange within one query, so range ids agree.
     return ordered.join(offsets, ["_range", KEY]).select(
         KEY, (F.col("_local") - F.col("_first") + F.col("_offset")).alias("new_pos"), X, POS)
 
