@@ -19,7 +19,7 @@ from tabulon.plans import dorm_load as L
 from tabulon.plans import dorm_reports as R
 from tabulon.plans import layout as Y
 from tabulon.plans.dorm_store import DormStore
-from tabulon.session import new_work_dir
+from tabulon.session import materialize, new_work_dir
 from tabulon.sources.feeds import parse_elements
 from tabulon.sources.tables import read_table
 
@@ -183,7 +183,7 @@ def delete_rooms_set_null(spark: SparkSession, data_dir: str, every: int = 7) ->
 def _profile(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     d = loaded(spark, data_dir)
     # Read by all four reports.
-    return R.room_profile(d.rooms, d.students, as_of).checkpoint()
+    return materialize(R.room_profile(d.rooms, d.students, as_of), "room-profile")
 
 
 def room_student_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +250,7 @@ def run_report_job(spark: SparkSession, room_files: DataFrame, student_files: Da
     store = DormStore(spark, f"{root}/tables")
     store.ensure_tables()
     apply_batches(store, room_files, student_files, students_writer=Y.write_clustered)
-    profile = R.room_profile(store.rooms(), store.students(), as_of).checkpoint()
+    profile = materialize(R.room_profile(store.rooms(), store.students(), as_of), "room-profile")
     bundle = R.report_bundle(profile)
     E.write_document(bundle, f"{root}/reports.{fmt}", fmt)
     summary = R.report_summary(bundle)

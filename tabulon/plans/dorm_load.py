@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions import jsonvalues as J
 from tabulon.functions.timestamps import parse_iso_timestamp
-from tabulon.session import shared_dir
+from tabulon.session import materialize
 from tabulon.sources.feeds import file_rows, parse_elements
 
 ROOM_KEYS = ("id", "name")
@@ -202,11 +202,10 @@ def load(room_files: DataFrame, student_files: DataFrame, known_rooms: DataFrame
     ``known_rooms`` (``id``, ``first_batch``) adds rooms loaded before these files, as on a
     restart; they count as existing for every batch given here.
     """
-    shared_dir(room_files.sparkSession)
     # Each body is parsed once. The typed, checked elements are stored in the shared
     # checkpoint folder because the audit, the violations, the room existence join and the
     # upsert all read them.
-    rchecked = checked_rooms(parse_elements(room_files, "rooms")).checkpoint()
+    rchecked = materialize(checked_rooms(parse_elements(room_files, "rooms")), "rooms-checked")
     rparsed = file_rows(rchecked)
     rchecked = rchecked.filter(F.col("pos").isNotNull())
     raudit = file_audit(rparsed, rchecked)
@@ -216,9 +215,10 @@ def load(room_files: DataFrame, student_files: DataFrame, known_rooms: DataFrame
     if known_rooms is not None:
         first = first.unionByName(known_rooms.select("id", "first_batch")).groupBy("id").agg(
             F.min("first_batch").alias("first_batch"))
-    sbase = with_room_existence(checked_students_base(parse_elements(student_files, "students")), first)
+    typed = materialize(checked_students_base(parse_elements(student_files, "students")), "students-typed")
+    sbase = with_room_existence(typed, first)
     schecked = sbase.withColumn("rules", student_rules(sbase, as_loaded=True)).withColumn(
-        "final_rules", student_rules(sbase, as_loaded=False)).checkpoint()
+        "final_rules", student_rules(sbase, as_loaded=False))
     sparsed = file_rows(schecked)
     schecked = schecked.filter(F.col("pos").isNotNull())
     saudit = file_audit(sparsed, schecked)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -62,3 +62,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     base = shared_dir(spark)
     path = os.path.join(base, "tabulon", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the rows once (an RDD checkpoint runs
+    the plan a second time to write its files) and stores them columnar, so later readers
+    prune columns and push filters into the scan.
+    """
+    path = new_work_dir(df.sparkSession, f"stage-{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

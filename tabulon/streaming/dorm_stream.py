@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from tabulon.plans import dorm_load as L
 from tabulon.plans.dorm_store import ROOMS_SCHEMA, STUDENTS_SCHEMA
+from tabulon.session import materialize
 from tabulon.sources.feeds import file_rows, parse_elements
 
 FILE_SCHEMA = T.StructType([
@@ -113,11 +114,11 @@ class StreamState:
 def apply_arrivals(state: StreamState, arrived: DataFrame, epoch: int) -> None:
     """Validate one micro-batch of arrived files (both feeds, column ``kind``) and commit its
     deltas: newly applied rooms and students, and the student files still waiting."""
-    rooms, pending = state.rooms().checkpoint(), state.pending()
+    rooms, pending = materialize(state.rooms(), "stream-rooms"), state.pending()
     room_files = arrived.filter(F.col("kind") == "rooms").drop("kind")
     student_files = arrived.filter(F.col("kind") == "students").drop("kind")
 
-    rall = L.checked_rooms(parse_elements(room_files, "rooms")).checkpoint()
+    rall = materialize(L.checked_rooms(parse_elements(room_files, "rooms")), "stream-rooms-checked")
     rchecked = rall.filter(F.col("pos").isNotNull())
     raudit = L.file_audit(file_rows(rall), rchecked)
     raccepted = rchecked.join(raudit.filter("accepted").select("file_id"), "file_id", "left_semi")
@@ -126,7 +127,7 @@ def apply_arrivals(state: StreamState, arrived: DataFrame, epoch: int) -> None:
     first = rooms.select("id", "first_batch").unionByName(new_first).groupBy("id").agg(
         F.min("first_batch").alias("first_batch"))
 
-    sall = L.checked_students_base(parse_elements(student_files, "students")).checkpoint()
+    sall = materialize(L.checked_students_base(parse_elements(student_files, "students")), "stream-students-checked")
     sparsed = file_rows(sall)
     sbase = sall.filter(F.col("pos").isNotNull())
     own_rules = sbase.withColumn("_fail", F.col("f_missing_key") | F.col("f_bad_id") | F.col("f_bad_sex")
@@ -136,7 +137,7 @@ def apply_arrivals(state: StreamState, arrived: DataFrame, epoch: int) -> None:
     self_valid = own_rules.join(parsed_ok, "file_id", "left_semi").join(failing_files, "file_id", "left_anti")
     waiting = pending.unionByName(self_valid.select(*PENDING_SCHEMA.fieldNames()))
 
-    known = L.with_room_existence(waiting, first).checkpoint()
+    known = materialize(L.with_room_existence(waiting, first), "stream-waiting")
     unresolved = known.filter(F.col("room_ref").isNotNull() & ~F.coalesce(F.col("room_known_then"), F.lit(False)))
     blocked = unresolved.select("file_id").distinct()
     ready = known.join(blocked, "file_id", "left_anti")
