@@ -51,9 +51,9 @@ def exact_percentiles(values: DataFrame, col: str = "x", percents: Sequence[int]
 
 
 def exact_median(values: DataFrame, col: str = "x") -> DataFrame:
-    out = exact_percentiles(values, col, [50]).select(F.col("value").alias("median"))
+    out = exact_percentiles(values, col, [50])
     # One row even without values.
-    return values.sparkSession.range(1).join(out, how="left").select("median")
+    return values.sparkSession.range(1).select(out.agg(F.max("value")).scalar().alias("median"))
 
 
 def first_percent_above(table: DataFrame, threshold: float) -> DataFrame:

@@ -16,6 +16,21 @@ def euclidean(a: Column, b: Column) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, y: acc + y))
 
 
+def euclidean_unrolled(a: Column, b: Column, dims: int) -> Column:
+    """The same sum as ``euclidean``, in the same order, written out for vectors of up to
+    ``dims`` elements so that it compiles into whole-stage code instead of lambda calls.
+    Both vectors must have the same length."""
+    total = F.lit(0.0)
+    for i in range(dims):
+        term = F.pow(F.get(a, i).cast("double") - F.get(b, i).cast("double"), 2)
+        total = total + F.when(F.lit(i) < F.size(a), term).otherwise(F.lit(0.0))
+    return F.sqrt(total)
+
+
+# Longest vector written out term by term; longer ones use the lambda form.
+UNROLL_LIMIT = 256
+
+
 def pairwise_distance(probes: DataFrame, base: DataFrame, probe_rows_limit: int = BROADCAST_ROW_LIMIT,
                       salts: int = 64) -> DataFrame:
     """``(probe_id, base_id, distance)`` for every pair whose vectors have equal length.
@@ -30,7 +45,12 @@ def pairwise_distance(probes: DataFrame, base: DataFrame, probe_rows_limit: int
         pairs = b.join(F.broadcast(p), "_dim")
     else:
         pairs = salted_equi_join(b, p, ["_dim"], salts, salt_of=["base_id"])
-    return pairs.select("probe_id", "base_id", euclidean(F.col("_pv"), F.col("_bv")).alias("distance"))
+    dims = p.agg(F.max("_dim")).collect()[0][0] or 0
+    if dims <= UNROLL_LIMIT:
+        distance = euclidean_unrolled(F.col("_pv"), F.col("_bv"), dims)
+    else:
+        distance = euclidean(F.col("_pv"), F.col("_bv"))
+    return pairs.select("probe_id", "base_id", distance.alias("distance"))
 
 
 def nearest(pairs: DataFrame, k: int = 5) -> DataFrame:

@@ -59,12 +59,12 @@ def population_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
 def calorie_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     values = calorie_scan(spark, data_dir)
     stats = D.moments(values, "x", BASELINE, THRESHOLD)
-    median = D.exact_median(values, "x")
-    first_p = D.first_percent_above(D.exact_percentiles(values, "x"), THRESHOLD).select(
-        F.col("p").alias("first_p"))
-    # Three one-row results side by side.
-    return stats.join(median, how="cross").join(first_p, how="cross").select(
-        "n", "mean", "mean_gap", "median", "first_p", "share", "stddev")
+    table = D.exact_percentiles(values, "x")
+    # The median is the 50th percentile of the same table (rank (n - 1) / 2, interpolated).
+    median = table.agg(F.max(F.when(F.col("p") == 50, F.col("value")))).scalar()
+    first_p = table.agg(F.coalesce(F.min(F.when(F.col("value") > THRESHOLD, F.col("p"))), F.lit(0))).scalar()
+    return stats.select("n", "mean", "mean_gap", median.alias("median"), first_p.cast("int").alias("first_p"),
+                        "share", "stddev")
 
 
 def approx_calorie_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
