@@ -28,6 +28,22 @@ def tag_ranges(df: DataFrame, order: Sequence[Column], ranges: int) -> DataFrame
     return tagged.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def prefix_offsets(sizes: DataFrame, key: str, size: str, name: str = "_offset") -> DataFrame:
+    """``(key, name)``: for each row of a small table, the sum of ``size`` over rows with a
+    smaller ``key``.
+
+    The table has one row per range or file (bounded by the partition count), so it is
+    gathered into one sorted array and summed there, without a window over a single partition.
+    """
+    entries = sizes.agg(F.sort_array(F.collect_list(F.struct(F.col(key).alias("k"), F.col(size).alias("s"))))
+                        .alias("_a"))
+    before = F.transform(
+        "_a", lambda e, i: F.struct(
+            e["k"].alias(key),
+            F.aggregate(F.slice("_a", 1, i), F.lit(0).cast("bigint"), lambda acc, y: acc + y["s"]).alias(name)))
+    return entries.select(F.inline(before))
+
+
 def dense_positions(df: DataFrame, order: Sequence[Column], name: str = "rank",
                     start: int = 1, ranges: int | None = None) -> DataFrame:
     """Add ``name`` = position of each row in ``order`` (ties must already be broken).
@@ -37,12 +53,7 @@ def dense_positions(df: DataFrame, order: Sequence[Column], name: str = "rank",
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = tag_ranges(df, order, n)
     sizes = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_size"))
-    # One row per range: a bounded table of at most ``n`` rows.
-    offsets = sizes.select(
-        _RANGE,
-        (F.sum("_size").over(Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, subset=["_offset"])
+    offsets = prefix_offsets(sizes, _RANGE, "_size")
     within = Window.partitionBy(_RANGE).orderBy(*order)
     return (
         ranged.join(F.broadcast(offsets), _RANGE)
@@ -51,10 +62,18 @@ def dense_positions(df: DataFrame, order: Sequence[Column], name: str = "rank",
     )
 
 
-def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
-    """The first ``k`` rows in ``order`` with 1-based ``name``; planned as TakeOrderedAndProject."""
-    head = df.orderBy(*order).limit(k)
-    return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+def top_k(df: DataFrame, sort_key: Column, k: int, name: str = "rank") -> DataFrame:
+    """The first ``k`` rows by ``sort_key`` (a struct compared field by field, ascending;
+    negate a numeric field to order it descending), with 1-based ``name``.
+
+    Planned as TakeOrderedAndProject (each task keeps its own best ``k``); the at most ``k``
+    survivors are then numbered by sorting them as one array.
+    """
+    head = df.withColumn("_key", sort_key).orderBy("_key").limit(k)
+    gathered = head.agg(F.sort_array(F.collect_list(F.struct(F.col("_key"), F.struct(*df.columns).alias("_row"))))
+                        .alias("_top"))
+    ranked = gathered.select(F.posexplode("_top").alias("_i", "_e"))
+    return ranked.select("_e._row.*", (F.col("_i") + 1).cast("int").alias(name))
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
@@ -75,12 +94,8 @@ def running_total(df: DataFrame, order: Sequence[Column], weight: str, name: str
     (a total order), computed per range partition plus the totals of earlier ranges."""
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = tag_ranges(df, order, n)
-    sizes = ranged.groupBy(_RANGE).agg(F.sum(weight).alias("_size"))
-    offsets = sizes.select(
-        _RANGE,
-        (F.sum("_size").over(Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, subset=["_offset"])
+    sizes = ranged.groupBy(_RANGE).agg(F.sum(weight).cast("bigint").alias("_size"))
+    offsets = prefix_offsets(sizes, _RANGE, "_size")
     within = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         ranged.join(F.broadcast(offsets), _RANGE)
