@@ -7,6 +7,8 @@ table versions. The other jobs are views of one load.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -252,10 +254,10 @@ def run_report_job(spark: SparkSession, room_files: DataFrame, student_files: Da
     apply_batches(store, room_files, student_files, students_writer=Y.write_clustered)
     profile = materialize(R.room_profile(store.rooms(), store.students(), as_of), "room-profile")
     bundle = R.report_bundle(profile)
-    E.write_document(bundle, f"{root}/reports.{fmt}", fmt)
+    E.write_document(bundle, f"{root}/reports", fmt)
     summary = R.report_summary(bundle)
-    summary.write.mode("overwrite").json(f"{root}/summary")
-    return {"bundle": E.read_document(spark, f"{root}/reports.{fmt}", fmt), "summary": summary}
+    summary.write.mode("errorifexists").json(f"{root}/summary/{uuid.uuid4().hex[:12]}")
+    return {"bundle": E.read_document(spark, f"{root}/reports", fmt), "summary": summary}
 
 
 def dorm_report_job(spark: SparkSession, data_dir: str, fmt: str = "json") -> DataFrame:

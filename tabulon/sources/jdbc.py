@@ -8,6 +8,8 @@ readers see the previous table or the complete new one.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,17 +31,19 @@ def write_replacing(df: DataFrame, url: str, table: str, properties: dict, batch
                     catalog: str = "tabulon_jdbc") -> None:
     """Write ``df`` into ``table`` through a staging table.
 
-    The staging table is written in pages of ``batch_size`` rows; once complete it replaces
-    the target by drop-and-rename through Spark's JDBC table catalog.
+    The staging table (a fresh name) is written in pages of ``batch_size`` rows; once
+    complete, the current target is renamed aside as ``<table>_previous_<n>`` and the staging
+    table takes its name, through Spark's JDBC table catalog. No table is dropped.
     """
     spark = df.sparkSession
-    staging = f"{table}_staging"
-    (df.write.mode("overwrite").option("batchsize", batch_size).option("truncate", "false")
-     .jdbc(url, staging, properties=properties))
+    stamp = time.time_ns()
+    staging = f"{table}_staging_{stamp}"
+    df.write.mode("errorifexists").option("batchsize", batch_size).jdbc(url, staging, properties=properties)
     spark.conf.set(f"spark.sql.catalog.{catalog}",
                    "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
     spark.conf.set(f"spark.sql.catalog.{catalog}.url", url)
     for key, value in properties.items():
         spark.conf.set(f"spark.sql.catalog.{catalog}.{key}", value)
-    spark.sql(f"DROP TABLE IF EXISTS {catalog}.{table}")
+    if spark.catalog.tableExists(f"{catalog}.{table}"):
+        spark.sql(f"ALTER TABLE {catalog}.{table} RENAME TO {table}_previous_{stamp}")
     spark.sql(f"ALTER TABLE {catalog}.{staging} RENAME TO {table}")

@@ -18,6 +18,7 @@ the cost of an epoch follows what arrived rather than the size of the tables.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,29 +42,32 @@ PENDING_SCHEMA = T.StructType([
     T.StructField("birthday", T.TimestampNTZType()), T.StructField("sex", T.StringType()),
     T.StructField("room_ref", T.LongType()),
 ])
-COMMIT_SCHEMA = "epoch BIGINT, path STRING"
+COMMIT_SCHEMA = "epoch BIGINT, attempt STRING"
 
 
 class StreamState:
-    """Append-only state under ``root``: per epoch, the applied room and student records
-    (``rooms/epoch=N``, ``students/epoch=N``) and the student files still waiting
-    (``pending/epoch=N``), then a commit record for N.
+    """Append-only state under ``root``. Each attempt at an epoch writes the applied room and
+    student records and the student files still waiting to its own folders
+    (``<table>/epoch=N/attempt=A``) and then a commit record naming (N, A).
 
     The current tables are the last-wins merge of all committed deltas (merge on read), so an
-    epoch writes only what arrived, not the whole table; ``compact`` folds the deltas into one
-    version when they pile up.
+    epoch writes only what arrived, not the whole table; an attempt that failed before its
+    commit is never read, and nothing is deleted. ``compact`` folds the deltas into one
+    epoch when they pile up.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def _path(self, name: str, epoch: int | None = None) -> str:
+    def _path(self, name: str, epoch: int | None = None, attempt: str | None = None) -> str:
         base = os.path.join(self.root, name)
-        return base if epoch is None else os.path.join(base, f"epoch={epoch}")
+        if epoch is None:
+            return base
+        return os.path.join(base, f"epoch={epoch}", f"attempt={attempt}")
 
     def committed(self) -> DataFrame:
-        """One row per committed epoch."""
+        """``(epoch, attempt)`` of every committed attempt."""
         try:
             commits = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
                        .json(self._path("_commits")))
@@ -73,15 +77,16 @@ class StreamState:
             if "PATH_NOT_FOUND" in str(exc):
                 return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
-        return commits.select("epoch").distinct()
+        return commits.select("epoch", "attempt").distinct()
 
     def _deltas(self, name: str, schema: T.StructType) -> DataFrame:
-        epochs = self.committed()
-        if not epochs.limit(1).collect():
-            return self.spark.createDataFrame([], schema).withColumn("epoch", F.lit(0).cast("bigint"))
-        with_epoch = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
-        deltas = self.spark.read.schema(with_epoch).option("basePath", self._path(name)).parquet(self._path(name))
-        return deltas.join(F.broadcast(epochs), "epoch", "left_semi")
+        done = self.committed()
+        with_keys = T.StructType(schema.fields + [T.StructField("epoch", T.LongType()),
+                                                  T.StructField("attempt", T.StringType())])
+        if not done.limit(1).collect():
+            return self.spark.createDataFrame([], with_keys)
+        deltas = self.spark.read.schema(with_keys).option("basePath", self._path(name)).parquet(self._path(name))
+        return deltas.join(F.broadcast(done), ["epoch", "attempt"], "left_semi")
 
     def rooms(self) -> DataFrame:
         deltas = self._deltas("rooms", ROOMS_SCHEMA)
@@ -92,22 +97,27 @@ class StreamState:
         return L.last_wins(self._deltas("students", STUDENTS_SCHEMA), "id", ["name", "birthday", "sex", "room_id"])
 
     def pending(self) -> DataFrame:
-        latest = self.committed().agg(F.max("epoch")).collect()[0][0]
-        if latest is None:
+        latest = self.committed().orderBy(F.desc("epoch"), F.desc("attempt")).limit(1).collect()
+        if not latest:
             return self.spark.createDataFrame([], PENDING_SCHEMA)
-        return self.spark.read.schema(PENDING_SCHEMA).parquet(self._path("pending", latest))
+        return self.spark.read.schema(PENDING_SCHEMA).parquet(
+            self._path("pending", latest[0]["epoch"], latest[0]["attempt"]))
 
     def commit(self, epoch: int, rooms: DataFrame, students: DataFrame, pending: DataFrame) -> None:
-        """Write this epoch's deltas (replacing a failed attempt of the same epoch), then commit."""
-        rooms.select(*ROOMS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self._path("rooms", epoch))
-        students.select(*STUDENTS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self._path("students", epoch))
-        pending.select(*PENDING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self._path("pending", epoch))
-        self.spark.createDataFrame([(epoch, self.root)], COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").json(
-            os.path.join(self._path("_commits"), f"epoch={epoch}"))
+        """Write this attempt's deltas to fresh folders, then the commit record."""
+        attempt = uuid.uuid4().hex[:12]
+        rooms.select(*ROOMS_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
+            self._path("rooms", epoch, attempt))
+        students.select(*STUDENTS_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
+            self._path("students", epoch, attempt))
+        pending.select(*PENDING_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
+            self._path("pending", epoch, attempt))
+        self.spark.createDataFrame([(epoch, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+            os.path.join(self._path("_commits"), f"epoch={epoch}-{attempt}"))
 
     def compact(self, epoch: int) -> None:
-        """Fold all committed deltas into epoch ``epoch`` and commit it; older deltas stay
-        readable but no longer change the merge result."""
+        """Fold all committed deltas into one attempt of ``epoch`` and commit it; older deltas
+        stay readable but no longer change the merge result."""
         self.commit(epoch, self.rooms(), self.students(), self.pending())
 
 

@@ -73,11 +73,11 @@ def test_exports_read_back_equal(spark, case, scratch):
     want = rows_of(bundle)
     for fmt in ("json", "XML"):
         path = os.path.join(scratch, fmt)
-        E.write_document(bundle, path, fmt)
-        E.write_document(bundle, path, fmt)  # an existing output is replaced
+        E.write_document(bundle.filter("report = 'mixed_gender_rooms'"), path, fmt)
+        target = E.write_document(bundle, path, fmt)  # replaces the earlier output
         assert rows_of(E.read_document(spark, path, fmt)) == want
-        text = "".join(open(os.path.join(path, f), encoding="utf-8").read()
-                       for f in sorted(os.listdir(path)) if f.startswith("part-"))
+        text = "".join(open(os.path.join(target, f), encoding="utf-8").read()
+                       for f in sorted(os.listdir(target)) if f.startswith("part-"))
         if fmt == "json":
             doc = json.loads(text)
             assert list(doc) == list(R.REPORTS)
