@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabulon.operators import distribution as D
 from tabulon.sources.calories import scan_numbers
+from tabulon.session import new_work_dir
 from tabulon.sources.tables import read_table
 
 BASELINE = 60.0
@@ -21,11 +22,22 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "calorie_lines").select("line_id", "line")
 
 
-def calorie_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def calorie_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric fields as ``(line_id, idx, x)``, without side effects."""
     values, _ = scan_numbers(_lines(spark, data_dir))
     return values
 
 
+def calorie_scan(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Parse every line; write the fields that are not numbers (``line_id, idx, text``) to a
+    quarantine table (a new folder under the shared folder unless given) and return the
+    numbers as ``(line_id, idx, x)``."""
+    values, rejects = scan_numbers(_lines(spark, data_dir))
+    target = quarantine or new_work_dir(spark, "calorie-quarantine")
+    rejects.write.mode("errorifexists").parquet(target)
+    return values
+
+
 def calorie_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields that are not numbers: ``(line_id, idx, text)``."""
     _, rejects = scan_numbers(_lines(spark, data_dir))
@@ -33,15 +45,15 @@ def calorie_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.moments(calorie_scan(spark, data_dir), "x", BASELINE, THRESHOLD).select("mean", "mean_gap")
+    return D.moments(calorie_vector(spark, data_dir), "x", BASELINE, THRESHOLD).select("mean", "mean_gap")
 
 
 def exact_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.exact_median(calorie_scan(spark, data_dir), "x")
+    return D.exact_median(calorie_vector(spark, data_dir), "x")
 
 
 def percentile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.exact_percentiles(calorie_scan(spark, data_dir), "x")
+    return D.exact_percentiles(calorie_vector(spark, data_dir), "x")
 
 
 def first_percentile_above(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +61,15 @@ def first_percentile_above(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def share_above(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.moments(calorie_scan(spark, data_dir), "x", BASELINE, THRESHOLD).select("share")
+    return D.moments(calorie_vector(spark, data_dir), "x", BASELINE, THRESHOLD).select("share")
 
 
 def population_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.moments(calorie_scan(spark, data_dir), "x", BASELINE, THRESHOLD).select("stddev")
+    return D.moments(calorie_vector(spark, data_dir), "x", BASELINE, THRESHOLD).select("stddev")
 
 
 def calorie_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    values = calorie_scan(spark, data_dir)
+    values = calorie_vector(spark, data_dir)
     stats = D.moments(values, "x", BASELINE, THRESHOLD)
     table = D.exact_percentiles(values, "x")
     # The median is the 50th percentile of the same table (rank (n - 1) / 2, interpolated).
@@ -68,7 +80,7 @@ def calorie_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_calorie_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.approx_percentiles(calorie_scan(spark, data_dir), "x", D.PERCENTS, 0.001)
+    return D.approx_percentiles(calorie_vector(spark, data_dir), "x", D.PERCENTS, 0.001)
 
 
 _VECTOR = r"""(SELECT line_id, idx, TRIM(field, ' ')::DOUBLE AS x FROM (

@@ -72,7 +72,7 @@ def test_scan_sets_aside_non_numbers(spark):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_approx_percentiles_rank_error(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    xs = sorted(r["x"] for r in K.calorie_scan(spark, data_dir).collect())
+    xs = sorted(r["x"] for r in K.calorie_vector(spark, data_dir).collect())
     n = len(xs)
     got = sorted(rows_of(K.approx_calorie_percentiles(spark, data_dir)))
     assert [p for p, _ in got] == list(range(1, 101))
@@ -84,3 +84,14 @@ def test_approx_percentiles_rank_error(spark, request, which):
         assert lo <= hi
         dist = 0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
         assert dist <= max(0.001 * n, 0.5)
+
+
+def test_scan_writes_quarantine(spark, odd, scratch):
+    import os
+    target = os.path.join(scratch, "quarantine")
+    values = K.calorie_scan(spark, odd, quarantine=target)
+    kept = spark.read.parquet(target)
+    assert rows_of(kept) == rows_of(K.calorie_rejects(spark, odd))
+    lines = spark.read.parquet(os.path.join(odd, "calorie_lines.parquet")).filter("line <> ''")
+    fields = sum(len(r["line"].split(",")) for r in lines.collect())
+    assert values.count() + kept.count() == fields
