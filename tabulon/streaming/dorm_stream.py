@@ -42,7 +42,10 @@ PENDING_SCHEMA = T.StructType([
     T.StructField("birthday", T.TimestampNTZType()), T.StructField("sex", T.StringType()),
     T.StructField("room_ref", T.LongType()),
 ])
-COMMIT_SCHEMA = "epoch BIGINT, attempt STRING"
+COMMIT_SCHEMA = "epoch BIGINT, attempt STRING, base BOOLEAN"
+
+# Epochs between compactions of the stream state.
+COMPACT_EVERY = 16
 
 
 class StreamState:
@@ -67,7 +70,8 @@ class StreamState:
         return os.path.join(base, f"epoch={epoch}", f"attempt={attempt}")
 
     def committed(self) -> DataFrame:
-        """``(epoch, attempt)`` of every committed attempt."""
+        """``(epoch, attempt, base)`` of the committed attempts that make up the tables: the
+        newest compacted base and every attempt of a later epoch."""
         try:
             commits = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
                        .json(self._path("_commits")))
@@ -77,7 +81,12 @@ class StreamState:
             if "PATH_NOT_FOUND" in str(exc):
                 return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
-        return commits.select("epoch", "attempt").distinct()
+        commits = commits.select("epoch", "attempt", F.coalesce("base", F.lit(False)).alias("base")).distinct()
+        newest = commits.filter("base").orderBy(F.desc("epoch"), F.desc("attempt")).limit(1).collect()
+        if not newest:
+            return commits
+        epoch, attempt = newest[0]["epoch"], newest[0]["attempt"]
+        return commits.filter((F.col("epoch") > epoch) | ((F.col("epoch") == epoch) & (F.col("attempt") == attempt)))
 
     def _deltas(self, name: str, schema: T.StructType) -> DataFrame:
         done = self.committed()
@@ -86,7 +95,7 @@ class StreamState:
         if not done.limit(1).collect():
             return self.spark.createDataFrame([], with_keys)
         deltas = self.spark.read.schema(with_keys).option("basePath", self._path(name)).parquet(self._path(name))
-        return deltas.join(F.broadcast(done), ["epoch", "attempt"], "left_semi")
+        return deltas.join(F.broadcast(done.select("epoch", "attempt")), ["epoch", "attempt"], "left_semi")
 
     def rooms(self) -> DataFrame:
         deltas = self._deltas("rooms", ROOMS_SCHEMA)
@@ -97,14 +106,16 @@ class StreamState:
         return L.last_wins(self._deltas("students", STUDENTS_SCHEMA), "id", ["name", "birthday", "sex", "room_id"])
 
     def pending(self) -> DataFrame:
-        latest = self.committed().orderBy(F.desc("epoch"), F.desc("attempt")).limit(1).collect()
+        latest = self.committed().orderBy(F.desc("epoch"), F.desc("base"), F.desc("attempt")).limit(1).collect()
         if not latest:
             return self.spark.createDataFrame([], PENDING_SCHEMA)
         return self.spark.read.schema(PENDING_SCHEMA).parquet(
             self._path("pending", latest[0]["epoch"], latest[0]["attempt"]))
 
-    def commit(self, epoch: int, rooms: DataFrame, students: DataFrame, pending: DataFrame) -> None:
-        """Write this attempt's deltas to fresh folders, then the commit record."""
+    def commit(self, epoch: int, rooms: DataFrame, students: DataFrame, pending: DataFrame,
+               base: bool = False) -> None:
+        """Write this attempt's deltas to fresh folders, then the commit record. A ``base``
+        commit holds the whole tables and hides every earlier commit from readers."""
         attempt = uuid.uuid4().hex[:12]
         rooms.select(*ROOMS_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
             self._path("rooms", epoch, attempt))
@@ -112,16 +123,19 @@ class StreamState:
             self._path("students", epoch, attempt))
         pending.select(*PENDING_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(
             self._path("pending", epoch, attempt))
-        self.spark.createDataFrame([(epoch, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+        self.spark.createDataFrame([(epoch, attempt, base)], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
             os.path.join(self._path("_commits"), f"epoch={epoch}-{attempt}"))
 
     def compact(self, epoch: int) -> None:
-        """Fold all committed deltas into one attempt of ``epoch`` and commit it; older deltas
-        stay readable but no longer change the merge result."""
-        self.commit(epoch, self.rooms(), self.students(), self.pending())
+        """Fold the current tables into one base commit at ``epoch``; readers then skip every
+        earlier delta. Nothing is deleted."""
+        rooms = materialize(self.rooms(), "stream-compact-rooms")
+        students = materialize(self.students(), "stream-compact-students")
+        self.commit(epoch, rooms, students, self.pending(), base=True)
 
 
-def apply_arrivals(state: StreamState, arrived: DataFrame, epoch: int) -> None:
+def apply_arrivals(state: StreamState, arrived: DataFrame, epoch: int,
+                   compact_every: int = COMPACT_EVERY) -> None:
     """Validate one micro-batch of arrived files (both feeds, column ``kind``) and commit its
     deltas: newly applied rooms and students, and the student files still waiting."""
     rooms, pending = materialize(state.rooms(), "stream-rooms"), state.pending()
@@ -156,6 +170,8 @@ def apply_arrivals(state: StreamState, arrived: DataFrame, epoch: int) -> None:
         L._provenance(ready).withColumn("room_id", F.col("room_ref").cast("int")), "id",
         ["name", "birthday", "sex", "room_id"])
     state.commit(epoch, room_delta, student_delta, still_waiting)
+    if compact_every and epoch > 0 and epoch % compact_every == 0:
+        state.compact(epoch)
 
 
 def start_feed_stream(spark: SparkSession, rooms_landing: str, students_landing: str, state_root: str,

@@ -13,7 +13,11 @@ def _file(file_id, kind, batch, body):
     return (file_id, f"{kind}/b{batch:02d}/{file_id}.json", batch, dt.datetime(2024, 9, batch), json.dumps(body))
 
 
-def test_late_room_file_and_pending_student_file(spark, scratch):
+import pytest
+
+
+@pytest.mark.parametrize("compact_every", [0, 1, 2])
+def test_late_room_file_and_pending_student_file(spark, scratch, compact_every):
     # Made-up feed: the room of student 2 is created by a batch-2 room file that arrives last.
     rooms_b1 = _file(1, "rooms", 1, [{"id": 1, "name": "One"}])
     rooms_b2 = _file(2, "rooms", 2, [{"id": 2, "name": "Two"}, {"id": 1, "name": "One renamed"}])
@@ -25,12 +29,12 @@ def test_late_room_file_and_pending_student_file(spark, scratch):
     students_b2_bad = _file(6, "students", 2, [{"id": 9, "name": "x", "birthday": "2004", "sex": "M", "room": 1}])
     arrivals = [[rooms_b1], [students_b3, students_b1], [rooms_b4, students_b2_bad], [rooms_b2]]
 
-    state = StreamState(spark, os.path.join(scratch, "state"))
+    state = StreamState(spark, os.path.join(scratch, f"state-{compact_every}"))
     for epoch, files in enumerate(arrivals):
         kinds = [("rooms" if f[1].startswith("rooms") else "students",) + f for f in files]
         with_kind = T.StructType(FILE_SCHEMA.fields + [T.StructField("kind", T.StringType())])
         df = spark.createDataFrame([f[1:] + (f[0],) for f in kinds], with_kind)
-        apply_arrivals(state, df, epoch)
+        apply_arrivals(state, df, epoch, compact_every)
 
     everything = [f for files in arrivals for f in files]
     schema = FILE_SCHEMA
