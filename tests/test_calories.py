@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tabulon.operators import distribution as D
 from tabulon.plans import calories as K
