@@ -48,17 +48,26 @@ def dense_positions(df: DataFrame, order: Sequence[Column], name: str = "rank",
                     start: int = 1, ranges: int | None = None) -> DataFrame:
     """Add ``name`` = position of each row in ``order`` (ties must already be broken).
 
-    ``order`` must be a total order on the rows (add a unique key as the last term).
+    ``order`` must be a total order on the rows (add a unique key as the last term). Rows are
+    range-partitioned and sorted inside each range; ``monotonically_increasing_id`` is then
+    consecutive within a partition and gives the place inside the range with no further
+    shuffle, and the sizes of earlier ranges give the offset.
     """
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = tag_ranges(df, order, n)
+    ranged = (
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        .withColumn(_RANGE, F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col(_RANGE).cast("bigint"), 33))
+        # Persisted so that the range sizes and the rows read one materialization.
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     sizes = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_size"))
     offsets = prefix_offsets(sizes, _RANGE, "_size")
-    within = Window.partitionBy(_RANGE).orderBy(*order)
+    # ``offsets`` has one row per range: a table bounded by the partition count.
     return (
         ranged.join(F.broadcast(offsets), _RANGE)
-        .withColumn(name, (F.row_number().over(within) + F.col("_offset") + (start - 1)).cast("int"))
-        .drop(_RANGE, "_offset")
+        .withColumn(name, (F.col("_local") + F.col("_offset") + start).cast("int"))
+        .drop(_RANGE, "_offset", "_local")
     )
 
 
