@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.jsonvalues import as_array
+from tabulon.session import prepare_session
 
 FILE_COLS = ["file_id", "kind", "batch_no", "file_name"]
 
@@ -36,6 +37,9 @@ def parse_elements(files: DataFrame, kind: str) -> DataFrame:
     A file whose body is not a JSON array, or is an empty array, keeps one row with ``pos``
     NULL, so every file appears; a file's first row is the one with pos 0 or pos NULL.
     """
+    # Settings the parse relies on (repeated keys keep the last value) are fixed into the
+    # expression when it is built, so they are applied first.
+    prepare_session(files.sparkSession)
     arr = as_array(F.try_parse_json(F.col("body")))
     parsed = spread(files).select("file_id", F.lit(kind).alias("kind"), "batch_no", "file_name", arr.alias("_arr"))
     return parsed.select(
