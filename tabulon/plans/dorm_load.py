@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions import jsonvalues as J
 from tabulon.functions.timestamps import parse_iso_timestamp
+from tabulon.operators.joins import checked_broadcast
 from tabulon.session import materialize
 from tabulon.sources.feeds import file_rows, parse_elements
 
@@ -118,16 +119,25 @@ def with_room_existence(students: DataFrame, first_batches: DataFrame) -> DataFr
     """Add ``room_known`` (the room exists in the final rooms) and ``room_known_then`` (it
     exists once the room files of the student's batch and earlier ones are applied).
 
-    Joins the distinct (file, room) references, not the records, with the rooms; the result
-    comes back on (file_id, room_ref), a key no larger than one file.
+    The distinct (file, batch, room) references, not the records, are checked against the
+    rooms; a room that a tenth of all students name appears once per file there. Only the
+    references that fail (few) go back to the records, as a broadcast after a size check, so
+    the records themselves are not shuffled for this test.
     """
     refs = students.filter(F.col("room_ref").isNotNull()).select("file_id", "batch_no", "room_ref").distinct()
-    known = refs.join(first_batches, refs["room_ref"] == first_batches["id"], "left").select(
+    flags = refs.join(first_batches, refs["room_ref"] == first_batches["id"], "left").select(
         "file_id", "room_ref",
-        F.col("first_batch").isNotNull().alias("room_known"),
-        F.coalesce(F.col("first_batch") <= F.col("batch_no"), F.lit(False)).alias("room_known_then"),
+        F.col("first_batch").isNotNull().alias("_known"),
+        F.coalesce(F.col("first_batch") <= F.col("batch_no"), F.lit(False)).alias("_known_then"),
+    )
+    suspects = checked_broadcast(flags.filter(~F.col("_known_then")))
+    has_ref = F.col("room_ref").isNotNull()
+    return (
+        students.join(suspects, ["file_id", "room_ref"], "left")
+        .withColumn("room_known", F.when(has_ref, F.coalesce(F.col("_known"), F.lit(True))))
+        .withColumn("room_known_then", F.when(has_ref, F.coalesce(F.col("_known_then"), F.lit(True))))
+        .drop("_known", "_known_then")
     )
-    return students.join(known, ["file_id", "room_ref"], "left")
 
 
 def student_rules(students: DataFrame, as_loaded: bool) -> Column:
