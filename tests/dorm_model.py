@@ -131,3 +131,63 @@ def age(b, as_of):
         fmt = "%m%d%H%M%S%f"
         return later.year - earlier.year - (later.strftime(fmt) < earlier.strftime(fmt))
     return fwd(as_of, b) if b <= as_of else -fwd(b, as_of)
+
+
+def is_int64(v):
+    return type(v) is int and -(2 ** 63) <= v < 2 ** 63
+
+
+def violations(files, kind, final_rooms=None):
+    out = set()
+    for f in files:
+        doc = parse(f["body"])
+        if doc is None:
+            out.add((f["file_id"], None, "malformed"))
+            continue
+        for pos, el in enumerate(doc):
+            rules = room_rules(el) if kind == "rooms" else student_rules(el, lambda ref: ref in final_rooms)
+            out.update((f["file_id"], pos, r) for r in rules)
+    return out
+
+
+def birthdays(files):
+    out = set()
+    for f in files:
+        doc = parse(f["body"])
+        for pos, el in enumerate(doc or []):
+            if isinstance(el, dict) and "birthday" in el:
+                raw = el["birthday"] if isinstance(el["birthday"], str) else None
+                t = parse_birthday(raw)
+                out.add((f["file_id"], pos, raw, t, t is not None))
+    return out
+
+
+def duplicate_ids(files, kind):
+    out = set()
+    for f in files:
+        doc = parse(f["body"])
+        if doc is None:
+            continue
+        counts, bad = {}, 0
+        for el in doc:
+            v = el.get("id") if isinstance(el, dict) else None
+            if is_int64(v):
+                counts[v] = counts.get(v, 0) + 1
+            else:
+                bad += 1
+        out.update((f["file_id"], kind, k, n) for k, n in counts.items() if n >= 2)
+        if bad:
+            out.add((f["file_id"], kind, None, bad))
+    return out
+
+
+def orphans(files, final_rooms):
+    out = set()
+    for f in files:
+        for pos, el in enumerate(parse(f["body"]) or []):
+            if isinstance(el, dict) and "room" in el and el["room"] is not None:
+                ref = room_ref(el["room"])
+                if ref is not None and ref not in final_rooms:
+                    sid = el.get("id") if is_int64(el.get("id")) else None
+                    out.add((f["file_id"], pos, sid, ref))
+    return out
