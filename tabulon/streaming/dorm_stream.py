@@ -175,11 +175,12 @@ def apply_arrivals(state: StreamState, arrived: DataFrame, epoch: int,
 
 
 def start_feed_stream(spark: SparkSession, rooms_landing: str, students_landing: str, state_root: str,
-                      checkpoint: str, files_per_trigger: int = 1):
+                      checkpoint: str, files_per_trigger: int = 1, every: str | None = None,
+                      compact_every: int = COMPACT_EVERY):
     """Start the stream over two landing folders of Parquet feed files; returns the query.
 
-    ``trigger(availableNow=True)`` processes what has landed and stops; a long-running
-    deployment would use a processing-time trigger instead.
+    Without ``every`` the query processes what has landed and stops (``availableNow``);
+    with ``every`` (such as ``"5 minutes"``) it keeps running on that processing-time trigger.
     """
     def stream(path: str, kind: str) -> DataFrame:
         return (spark.readStream.schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
@@ -187,8 +188,10 @@ def start_feed_stream(spark: SparkSession, rooms_landing: str, students_landing:
 
     state = StreamState(spark, state_root)
     arrivals = stream(rooms_landing, "rooms").unionByName(stream(students_landing, "students"))
-    return (arrivals.writeStream.foreachBatch(lambda df, epoch: apply_arrivals(state, df, epoch))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (arrivals.writeStream.foreachBatch(lambda df, epoch: apply_arrivals(state, df, epoch, compact_every))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def room_occupancy(rooms: DataFrame, students: DataFrame) -> DataFrame:
