@@ -18,6 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulon.operators.joins import checked_broadcast
+
 KEY, POS, X = "series_id", "pos", "x"
 BLOCK = "_block"
 
@@ -136,7 +138,8 @@ def sort_positions(df: DataFrame, ranges: int | None = None) -> DataFrame:
     earlier = Window.partitionBy(KEY).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(
         "_range", KEY, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return ordered.join(offsets, ["_range", KEY]).select(
+    # One row per (range, series): broadcast when its checked size allows, so the rows stay put.
+    return ordered.join(checked_broadcast(offsets), ["_range", KEY]).select(
         KEY, (F.col("_local") - F.col("_first") + F.col("_offset")).alias("new_pos"), X, POS)
 
 
