@@ -6,12 +6,13 @@ keys are left out; NULL outcomes of comparisons count as failures.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.labels import DEGREES, HIGH_SALARY, LOW_SALARY, age_band, marital_class, percent_label
 from tabulon.operators import profiling as P
 from tabulon.operators.ranking import dense_positions
+from tabulon.session import materialize
 from tabulon.sources.tables import read_table
 
 TABLE = "census_people"
@@ -252,64 +253,122 @@ ROWS_AT_MAX_HOURS_SQL = """SELECT row_no, hours_per_week, salary FROM census_peo
 WHERE hours_per_week = (SELECT MAX(hours_per_week) FROM census_people)"""
 
 
-def _answers(question: int, part: str, df: DataFrame, key_cols: list[str] | None, value: str | None,
+def _answers(question: int, part: str, df: DataFrame, key_cols: list[str] | None, value: str | Column | None,
              text: str | None = None) -> DataFrame:
     key = F.concat_ws("|", *[F.col(k).cast("string") for k in key_cols]) if key_cols else F.lit(None).cast("string")
+    if isinstance(value, str):
+        value = F.col(value)
     return df.select(
         F.lit(question).alias("question"), F.lit(part).alias("part"), key.alias("key"),
-        (F.col(value).cast("double") if value else F.lit(None).cast("double")).alias("value"),
+        (value.cast("double") if value is not None else F.lit(None).cast("double")).alias("value"),
         (F.col(text).cast("string") if text else F.lit(None).cast("string")).alias("text"))
 
 
-def answer_question_set(df: DataFrame) -> DataFrame:
-    """The fourteen numbered census questions over one table, as long rows:
-    (question, part, key, value, text). Keys of two-level groups are joined with '|'."""
-    men = with_derived_columns(df.filter(F.col("sex") == "Male"))
+# Group keys of the question set, one grouping set each (the empty set is the whole table).
+_SETS = [(), ("sex",), ("salary",), ("education",), ("race", "sex"), ("married_status", "salary"),
+         ("married_status",), ("hours_per_week",), ("native_country",), ("age_group",), ("occupation",)]
+_KEYS = ["sex", "salary", "education", "race", "married_status", "hours_per_week", "native_country", "age_group",
+         "occupation"]
+
+
+def question_aggregates(df: DataFrame) -> DataFrame:
+    """Every statistic the fourteen questions need, from one scan and one shuffle.
+
+    One aggregate over GROUPING SETS: each row of the input is counted once per grouping set
+    (map-side partial aggregation keeps the shuffle to one partial row per group and task),
+    and conditional aggregates stand in for the per-question filters (men, high earners).
+    ``_set`` names the grouping set of each output row.
+    """
     derived = with_derived_columns(df)
+    male = F.col("sex") == "Male"
     high = F.col("salary") == HIGH_SALARY
     degreed = F.coalesce(F.col("education").isin(*DEGREES), F.lit(False))
-    stats = df.filter(F.col("salary").isNotNull()).groupBy("salary").agg(
-        F.avg("age").alias("mean_age"), F.stddev_samp("age").alias("std_age"))
-    indicator = P.indicator_stats(df, "salary")
-    ranges = df.filter(F.col("race").isNotNull() & F.col("sex").isNotNull()).groupBy("race", "sex").agg(
-        F.min("age").alias("min_age"), F.max("age").alias("max_age"))
-    asian_men = ranges.filter((F.col("race") == "Asian-Pac-Islander") & (F.col("sex") == "Male"))
-    hours = df.filter(F.col("hours_per_week").isNotNull()).groupBy("hours_per_week").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.coalesce(high, F.lit(False)).cast("int")).alias("share"))
-    top_hours = hours.orderBy(F.desc("hours_per_week")).limit(1).withColumn("label", percent_label(F.col("share")))
-    pivot = P.pivot_mean(df, "native_country", "salary", [LOW_SALARY, HIGH_SALARY], "hours_per_week",
-                         ["le_50k", "gt_50k"])
-    bands = P.frequency(derived.filter(high), ["age_group"])
-    occupations = P.frequency(df, ["occupation"])
-    passing = _occupation_filter(df.select("row_no", "occupation", "age", "hours_per_week")).groupBy(
-        "occupation").agg(F.min("row_no").alias("first_row_no"))
+    aggs = [
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.coalesce(male, F.lit(False))).alias("n_male"),
+        F.count_if(F.coalesce(high, F.lit(False))).alias("n_high"),
+        F.count_if(F.coalesce(male & high, F.lit(False))).alias("n_male_high"),
+        F.count_if(F.coalesce(F.col("native_country") == "United-States", F.lit(False))).alias("n_us"),
+        F.avg("age").alias("mean_age"), F.stddev_samp("age").alias("std_age"),
+        F.min("age").alias("min_age"), F.max("age").alias("max_age"),
+        F.avg(F.when(male, F.col("age"))).alias("mean_age_male"),
+        F.bool_and(F.when(high, degreed)).alias("all_degreed"),
+        F.avg(F.when(F.col("salary") == LOW_SALARY, F.col("hours_per_week"))).alias("le_50k"),
+        F.avg(F.when(high, F.col("hours_per_week"))).alias("gt_50k"),
+        F.bool_and(F.coalesce(F.col("hours_per_week") > 5, F.lit(False))).alias("hours_ok"),
+        F.max("hours_per_week").alias("max_hours"),
+        F.min("row_no").alias("first_row_no"),
+        F.grouping_id(*_KEYS).alias("_gid"),
+    ]
+    sets = [[F.col(c) for c in group] for group in _SETS]
+    out = derived.groupingSets(sets, *[F.col(c) for c in _KEYS]).agg(*aggs)
+    full = (1 << len(_KEYS)) - 1
+    names = F.create_map(*[x for group in _SETS for x in (
+        F.lit(full - sum(1 << (len(_KEYS) - 1 - _KEYS.index(c)) for c in group)), F.lit("|".join(group)))])
+    return out.withColumn("_set", names[F.col("_gid")]).drop("_gid")
+
+
+def answer_question_set(df: DataFrame) -> DataFrame:
+    """The fourteen numbered census questions over one table, as long rows:
+    (question, part, key, value, text). Keys of two-level groups are joined with '|'."""
+    stats = materialize(question_aggregates(df), "census-question-aggregates")
+
+    def grouped(name: str) -> DataFrame:
+        keys = name.split("|") if name else []
+        rows = stats.filter(F.col("_set") == name)
+        for k in keys:
+            rows = rows.filter(F.col(k).isNotNull())
+        return rows
+
+    whole = grouped("")
+    total = whole.select("n").scalar()
+    salaries = grouped("salary")
+    k = F.col("n").cast("double")
+    n_all = total.cast("double")
+    ranges = grouped("race|sex")
+    men_classes = grouped("married_status").filter(F.col("n_male") > 0).withColumn(
+        "rate", F.col("n_male_high") / F.col("n_male"))
+    men_pairs = grouped("married_status|salary").filter(F.col("n_male") > 0)
+    # Shares are within the men of each class whose salary is known.
+    class_totals = men_pairs.groupBy(F.col("married_status").alias("_ms")).agg(F.sum("n_male").alias("_class_n"))
+    proportions = men_pairs.join(F.broadcast(class_totals), F.col("married_status") == F.col("_ms")).withColumn(
+        "proportion", F.col("n_male") / F.col("_class_n"))
+    max_hours = whole.select("max_hours").scalar()
+    top_hours = grouped("hours_per_week").filter(F.col("hours_per_week") == max_hours).withColumn(
+        "share", F.col("n_high") / F.col("n")).withColumn("label", percent_label(F.col("share")))
+    bands = grouped("age_group")
+    high_bands = bands.filter(F.col("n_high") > 0)
+    occupations = grouped("occupation")
+    passing = occupations.filter((F.col("mean_age") <= 40) & F.col("hours_ok"))
     parts = [
-        _answers(1, "count", P.frequency(df, ["sex"]), ["sex"], "n"),
-        _answers(2, "mean_age", men.agg(F.avg("age").alias("v")), None, "v"),
-        _answers(3, "share", P.share(df, F.col("native_country") == "United-States"), None, "share"),
-        _answers(4, "mean_age", stats, ["salary"], "mean_age"),
-        _answers(4, "indicator_mean", indicator, ["salary"], "mean"),
-        _answers(5, "std_age", stats, ["salary"], "std_age"),
-        _answers(5, "indicator_std", indicator, ["salary"], "std"),
-        _answers(6, "all_degreed", df.filter(high).agg(
-            F.coalesce(F.bool_and(degreed), F.lit(True)).cast("int").alias("v")), None, "v"),
-        _answers(6, "high_earner_education", P.frequency(df.filter(high), ["education"]), ["education"], "n"),
+        _answers(1, "count", grouped("sex"), ["sex"], "n"),
+        _answers(2, "mean_age", whole, None, "mean_age_male"),
+        _answers(3, "share", whole, None, F.col("n_us") / F.col("n")),
+        _answers(4, "mean_age", salaries, ["salary"], "mean_age"),
+        _answers(4, "indicator_mean", salaries, ["salary"], k / n_all),
+        _answers(5, "std_age", salaries, ["salary"], "std_age"),
+        _answers(5, "indicator_std", salaries, ["salary"],
+                 F.sqrt(F.greatest(F.when(n_all > 1, k * (n_all - k) / (n_all * (n_all - 1))), F.lit(0.0)))),
+        _answers(6, "all_degreed", whole, None, F.coalesce(F.col("all_degreed"), F.lit(True)).cast("int")),
+        _answers(6, "high_earner_education", grouped("education").filter(F.col("n_high") > 0), ["education"], "n_high"),
         _answers(7, "min_age", ranges, ["race", "sex"], "min_age"),
         _answers(7, "max_age", ranges, ["race", "sex"], "max_age"),
-        _answers(7, "max_age_asian_pac_islander_men", asian_men, None, "max_age"),
-        _answers(8, "proportion", P.shares_within(men.filter(F.col("salary").isNotNull()), "married_status", "salary"),
-                 ["married_status", "salary"], "proportion"),
-        _answers(8, "top_class", P.top_rate(men, "married_status", high), None, "rate", "married_status"),
+        _answers(7, "max_age_asian_pac_islander_men",
+                 ranges.filter((F.col("race") == "Asian-Pac-Islander") & (F.col("sex") == "Male")), None, "max_age"),
+        _answers(8, "proportion", proportions, ["married_status", "salary"], "proportion"),
+        _answers(8, "top_class", men_classes.orderBy(F.desc("rate"), F.asc("married_status")).limit(1), None, "rate",
+                 "married_status"),
         _answers(9, "max_hours", top_hours, None, "hours_per_week"),
         _answers(9, "people", top_hours, None, "n"),
         _answers(9, "high_earner_share", top_hours, None, "share", "label"),
-        _answers(10, "mean_hours_le_50k", pivot, ["native_country"], "le_50k"),
-        _answers(10, "mean_hours_gt_50k", pivot, ["native_country"], "gt_50k"),
-        _answers(11, "rows", P.frequency(derived, ["age_group"]), ["age_group"], "n"),
-        _answers(12, "high_earners", bands, ["age_group"], "n"),
-        _answers(13, "top_band_by_count", bands.orderBy(F.desc("n"), F.asc("age_group")).limit(1), None, "n",
-                 "age_group"),
-        _answers(13, "top_band_by_rate", P.top_rate(derived, "age_group", high), None, "rate", "age_group"),
+        _answers(10, "mean_hours_le_50k", grouped("native_country"), ["native_country"], "le_50k"),
+        _answers(10, "mean_hours_gt_50k", grouped("native_country"), ["native_country"], "gt_50k"),
+        _answers(11, "rows", bands, ["age_group"], "n"),
+        _answers(12, "high_earners", high_bands, ["age_group"], "n_high"),
+        _answers(13, "top_band_by_count", high_bands.orderBy(F.desc("n_high"), F.asc("age_group")).limit(1), None,
+                 "n_high", "age_group"),
+        _answers(13, "top_band_by_rate", bands.withColumn("rate", F.col("n_high") / F.col("n")).orderBy(
+            F.desc("rate"), F.asc("age_group")).limit(1), None, "rate", "age_group"),
         _answers(14, "count", occupations, ["occupation"], "n"),
         _answers(14, "passing_first_row", passing, ["occupation"], "first_row_no"),
     ]
@@ -320,8 +379,5 @@ def answer_question_set(df: DataFrame) -> DataFrame:
 
 
 def census_question_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All fourteen census answers in one run over one cached projection of the table."""
-    cols = ["row_no", "age", "education", "marital_status", "occupation", "race", "sex", "hours_per_week",
-            "native_country", "salary"]
-    df = census(spark, data_dir).select(*cols).persist()
-    return answer_question_set(df)
+    """All fourteen census answers from one grouping-sets aggregate over the table."""
+    return answer_question_set(census(spark, data_dir))

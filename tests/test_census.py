@@ -69,12 +69,60 @@ def test_age_band_edges(spark):
     assert got == ["retiree", "young", "young", "adult", "adult", "retiree", "retiree"]
 
 
-def test_question_set_agrees_with_single_answers(spark, sf001):
-    got = C.census_question_set(spark, sf001)
-    rows = {(r["question"], r["part"], r["key"]): r for r in got.collect()}
-    assert {q for q, _, _ in rows} == set(range(1, 15))
-    for sex, n in C.count_by_sex(spark, sf001).collect():
-        assert rows[(1, "count", sex)]["value"] == n
-    assert round(rows[(2, "mean_age", None)]["value"], 6) == round(C.mean_age_men(spark, sf001).collect()[0][0], 6)
-    top = C.max_hours_profile(spark, sf001).collect()[0]
-    assert rows[(9, "high_earner_share", None)]["text"] == top["share_label"]
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_question_set_agrees_with_single_answers(spark, request, which):
+    d = request.getfixturevalue(which)
+    got = {}
+    for r in C.census_question_set(spark, d).collect():
+        got.setdefault((r["question"], r["part"]), {})[r["key"]] = (
+            None if r["value"] is None else round(r["value"], 6), r["text"])
+
+    def part(q, name):
+        return {k: v[0] for k, v in got.get((q, name), {}).items()}
+
+    def single(df, keys, value):
+        out = {}
+        for r in df.collect():
+            key = "|".join(str(r[k]) for k in keys) if keys else None
+            out[key] = None if r[value] is None else round(float(r[value]), 6)
+        return out
+
+    assert part(1, "count") == single(C.count_by_sex(spark, d), ["sex"], "n")
+    assert part(2, "mean_age") == single(C.mean_age_men(spark, d), [], "mean_age")
+    assert part(3, "share") == single(C.us_share(spark, d), [], "share")
+    assert part(4, "mean_age") == single(C.age_stats_by_salary(spark, d), ["salary"], "mean_age")
+    assert part(5, "std_age") == single(C.age_stats_by_salary(spark, d), ["salary"], "std_age")
+    assert part(4, "indicator_mean") == single(C.salary_indicator_stats(spark, d), ["salary"], "mean")
+    assert part(5, "indicator_std") == single(C.salary_indicator_stats(spark, d), ["salary"], "std")
+    degreed = C.high_earners_all_degreed(spark, d).collect()[0][0]
+    assert part(6, "all_degreed") == {None: float(int(degreed))}
+    assert part(6, "high_earner_education") == single(C.high_earner_education(spark, d), ["education"], "n")
+    assert part(7, "min_age") == single(C.age_range_by_race_sex(spark, d), ["race", "sex"], "min_age")
+    assert part(7, "max_age") == single(C.age_range_by_race_sex(spark, d), ["race", "sex"], "max_age")
+    assert part(8, "proportion") == single(C.salary_share_by_marital(spark, d), ["married_status", "salary"],
+                                           "proportion")
+    top = C.top_marital_class_by_rate(spark, d).collect()[0]
+    assert got[(8, "top_class")][None] == (round(top["rate"], 6), top["married_status"])
+    prof = C.max_hours_profile(spark, d).collect()[0]
+    assert part(9, "max_hours") == {None: prof["max_hours"]} and part(9, "people") == {None: prof["n"]}
+    assert got[(9, "high_earner_share")][None] == (round(prof["high_earner_share"], 6), prof["share_label"])
+    assert part(10, "mean_hours_le_50k") == single(C.hours_pivot(spark, d), ["native_country"], "le_50k")
+    assert part(10, "mean_hours_gt_50k") == single(C.hours_pivot(spark, d), ["native_country"], "gt_50k")
+    bands = C.census_derived_columns(spark, d).groupBy("age_group").count()
+    assert part(11, "rows") == single(bands, ["age_group"], "count")
+    assert part(12, "high_earners") == single(C.high_earners_by_band(spark, d), ["age_group"], "n")
+    by_count = C.top_band_by_count(spark, d).collect()
+    assert got.get((13, "top_band_by_count"), {}) == {
+        None: (float(r["n"]), r["age_group"]) for r in by_count}
+    by_rate = C.top_age_band_by_rate(spark, d).collect()[0]
+    assert got[(13, "top_band_by_rate")][None] == (round(by_rate["rate"], 6), by_rate["age_group"])
+    assert part(14, "count") == single(C.occupation_counts(spark, d), ["occupation"], "n")
+    assert part(14, "passing_first_row") == single(C.distinct_occupations_in_order(spark, d), ["occupation"],
+                                                   "first_row_no")
+
+
+def test_question_set_is_one_scan(spark, sf0001):
+    stats = C.question_aggregates(C.census(spark, sf0001))
+    stats.collect()
+    plan = stats._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1 and "Expand" in plan
