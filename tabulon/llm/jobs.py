@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabulon.llm.html_text import extract_text
 from tabulon.llm.mixing import mix_sources
 from tabulon.llm.packing import pack
+from tabulon.llm.quality import apply_rules
 from tabulon.llm.tokens import count_tokens
 from tabulon.llm.vectors import link_vectors
 from tabulon.llm.words import n_words
@@ -53,3 +54,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences; a token is a word."""
     docs = read_table(spark, data_dir, "documents")
     return pack(materialize(docs.select("doc_id", n_words(F.col("text")).alias("length")), "document-lengths"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document's whole text and whether the quality rules keep it."""
+    found = apply_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        "base_failed", "kept")
