@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm.html_text import extract_text
 from tabulon.llm.mixing import mix_sources
 from tabulon.llm.packing import pack
+from tabulon.llm.private import STRICT, find_private, joined
 from tabulon.llm.quality import apply_rules
 from tabulon.llm.tokens import count_tokens
 from tabulon.llm.vectors import link_vectors
@@ -61,3 +62,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     found = apply_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         "base_failed", "kept")
+
+
+def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: how much of each kind, and where."""
+    docs = read_table(spark, data_dir, "documents").withColumn("row", F.monotonically_increasing_id())
+    found = find_private(docs)
+    none = F.array().cast(found.schema["base"].dataType)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return (docs.select("row", "doc_id").join(found, "row", "left")
+            .select("doc_id", F.coalesce("base", none).alias("base"), F.coalesce("spans", none).alias("spans"))
+            .select("doc_id", *[count(kind) for kind in STRICT],
+                    F.sha2(joined(F.col("base")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")))
