@@ -12,7 +12,9 @@ from tabulon.llm.mixing import mix_sources
 from tabulon.llm.packing import pack
 from tabulon.llm.private import STRICT, find_private, joined
 from tabulon.llm.quality import apply_rules
+from tabulon.llm.shingles import link_texts
 from tabulon.llm.tokens import count_tokens
+from tabulon.llm.toxicity import score_toxicity, train
 from tabulon.llm.vectors import link_vectors
 from tabulon.llm.words import n_words
 from tabulon.session import materialize
@@ -77,3 +79,17 @@ def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", F.coalesce("base", none).alias("base"), F.coalesce("spans", none).alias("spans"))
             .select("doc_id", *[count(kind) for kind in STRICT],
                     F.sha2(joined(F.col("base")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document. A fifth of the ids is held out: its labels are not learnt from."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scorer = train(docs, labels.where(~held_out))
+    return score_toxicity(docs, scorer).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return link_texts(read_table(spark, data_dir, "documents"))
