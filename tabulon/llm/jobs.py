@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm.html_text import extract_text
+from tabulon.llm.markov import score_texts
 from tabulon.llm.mixing import mix_sources
 from tabulon.llm.packing import pack
 from tabulon.llm.private import STRICT, find_private, joined
@@ -93,3 +94,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
     return link_texts(read_table(spark, data_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood of every document; a fifth of the ids is held out and not learnt from."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
