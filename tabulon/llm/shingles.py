@@ -8,8 +8,8 @@ joined, the rare ones first. Products are taken column by column in sorted block
 1. Texts with equal sets become one.
 2. In every column each text is paired with the column's smallest id, which finds most groups at
    a cost that grows with the column, not with its square. Sets of these pairs are compared.
-3. Pairs between groups that are still apart are formed for all columns. Their shared counts are
-   summed, pairs that cannot reach the threshold any more are dropped, and the rest are compared.
+3. Pairs between groups that are still apart are formed for all columns, except where too few
+   elements follow in either set to reach the threshold, and compared.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from tabulon.session import materialize
 WORDS = 5
 
 # Counters in which shingles are counted roughly; they only settle which columns come first.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 21
+COUNTER_SHIFT = np.uint64(43)
 PART = 1 << 16
 
 # Bits that tell which texts a pass may skip. Bits shared by chance only cost time.
@@ -73,7 +74,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles(x) for x in utf8(batch.column("text"))]
         if sets:
-            counts += np.bincount(np.concatenate(sets) >> np.uint64(44), minlength=COUNTERS)
+            counts += np.bincount(np.concatenate(sets) >> COUNTER_SHIFT, minlength=COUNTERS)
         rows = len(sets)
         with np.errstate(over="ignore"):
             sums = [np.array([s.sum(dtype=np.uint64) for s in x], np.uint64).view(np.int64)
@@ -82,7 +83,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[0]), pa.array(sums[1]),
              pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())], names)
     parts = COUNTERS // PART
-    whole = np.minimum(counts, 65535).astype(np.uint16).reshape(parts, PART)
+    whole = np.minimum(counts, 255).astype(np.uint8).reshape(parts, PART)
     yield pa.RecordBatch.from_arrays(
         [pa.nulls(parts, pa.int64())] * 4 + [pa.array(range(parts), pa.int32()), pa.array([x.tobytes() for x in whole])], names)
 
@@ -100,7 +101,7 @@ def _add_counts(kind: type, out: type):
 def _column_ranks(parts: DataFrame) -> np.ndarray:
     """How common the shingles of each counter are, in steps of half a power of two."""
     some = parts.withColumn("salt", F.pmod(F.xxhash64("counts"), F.lit(32))).groupBy("part", "salt").applyInArrow(
-        _add_counts(np.uint16, np.int64), "part int, counts binary")
+        _add_counts(np.uint8, np.int64), "part int, counts binary")
     rows = some.groupBy("part").applyInArrow(_add_counts(np.int64, np.int64), "part int, counts binary").collect()
     counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows, key=lambda r: r["part"])])
     return np.floor(2 * np.log2(counts + 1)).astype(np.uint8)
@@ -137,22 +138,24 @@ def _per_text(docs: DataFrame, ids: DataFrame, name: str, schema: str, make) ->
 
 
 def _columns(docs: DataFrame, ids: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """``(shingle, doc_id, n)`` of the columns in which similar texts must meet."""
+    """``(shingle, doc_id, n, place)`` of the columns in which similar texts must meet; ``place`` counts the
+    text's elements before this one."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def make(ids: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
         rank, first = shared.value, []
         for s in sets:
-            order = (rank[s >> np.uint64(44)].astype(np.uint64) << np.uint64(56)) | (s >> np.uint64(8))
+            order = (rank[s >> COUNTER_SHIFT].astype(np.uint64) << np.uint64(56)) | (s >> np.uint64(8))
             most = len(s) // 4 + 1
-            first.append(np.partition(order, most - 1)[:most] if len(s) > 1 else order)
+            first.append(np.sort(np.partition(order, most - 1)[:most]) if len(s) > 1 else order)
         sizes = np.array([len(s) for s in sets])
         times = np.array([len(x) for x in first])
         return pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate(first).view(np.int64)), pa.array(np.repeat(ids, times)),
-             pa.array(np.repeat(sizes, times), pa.int64())], ["shingle", "doc_id", "n"])
+             pa.array(np.repeat(sizes, times), pa.int64()),
+             pa.array(np.concatenate([np.arange(t) for t in times]), pa.int64())], ["shingle", "doc_id", "n", "place"])
 
-    return _per_text(docs, ids, "doc_id", "shingle bigint, doc_id bigint, n bigint", make)
+    return _per_text(docs, ids, "doc_id", "shingle bigint, doc_id bigint, n bigint, place bigint", make)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +163,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = None  # the last row: whether it stands alone shows in the next batch
     last_key = hub = hub_n = None
     for batch in batches:
-        rows = [batch.column(c).to_numpy() for c in ("shingle", "doc_id", "n")]
+        rows = [batch.column(c).to_numpy() for c in ("shingle", "doc_id", "n", "place")]
         if held:
             rows = [np.concatenate([h, x]) for h, x in zip(held, rows)]
         if len(rows[0]) < 2:
@@ -174,7 +177,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _mark_runs(rows, last_key, hub, hub_n, upto: int):
-    key, ids, n = rows
+    key, ids, n, place = rows
     same = np.concatenate([[last_key is not None and key[0] == last_key], key[1:] == key[:-1]])
     start = np.maximum.accumulate(np.where(same, 0, np.arange(len(key))))
     carried = same[0] & (start == 0)
@@ -182,7 +185,8 @@ def _mark_runs(rows, last_key, hub, hub_n, upto: int):
     hub_ns = np.where(carried, hub_n if hub_n is not None else 0, n[start])
     keep = (same | np.concatenate([same[1:], [False]]))[:upto]
     out = pa.RecordBatch.from_arrays(
-        [pa.array(x[:upto][keep]) for x in (key, ids, n, hubs, hub_ns)], ["shingle", "doc_id", "n", "hub", "hub_n"])
+        [pa.array(x[:upto][keep]) for x in (key, ids, n, place, hubs, hub_ns)],
+        ["shingle", "doc_id", "n", "place", "hub", "hub_n"])
     return out, key[upto - 1], hubs[upto - 1], hub_ns[upto - 1]
 
 
@@ -217,11 +221,11 @@ def _compare(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each sorted column whose groups differ and whose sizes allow the threshold."""
+    """Pairs of each sorted column whose groups differ and that can still reach the threshold."""
     rest = None
 
     def out(table):
-        key, ids, n, group = table
+        key, ids, n, place, group = table
         ends = np.concatenate([np.nonzero(key[1:] != key[:-1])[0] + 1, [len(key)]])
         found = []
         # Row i meets the later rows of its column, at distance 1, 2, ...
@@ -229,22 +233,24 @@ def _cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         i, step = np.arange(len(key)), 1
         while len(i := i[i + step < end[i]]):
             j = i + step
-            near = (group[i] != group[j]) & (4 * np.minimum(n[i], n[j]) >= 3 * np.maximum(n[i], n[j]))
+            # So many elements both must share; the first of them has as many behind it in either set.
+            least = (3 * (n[i] + n[j]) + 6) // 7
+            near = (group[i] != group[j]) & (place[i] <= n[i] - least) & (place[j] <= n[j] - least)
             found.append((i[near], j[near]))
             step += 1
             if sum(len(x) for x, _ in found) > 1_000_000:
-                yield batch_of(found, ids, n)
+                yield batch_of(found, ids)
                 found = []
         if found:
-            yield batch_of(found, ids, n)
+            yield batch_of(found, ids)
 
-    def batch_of(found, ids, n):
+    def batch_of(found, ids):
         i, j = (np.concatenate(x) for x in zip(*found))
         i, j = np.where(ids[i] > ids[j], i, j), np.where(ids[i] > ids[j], j, i)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[i], ids[j], n[i], n[j])], ["a", "b", "n_a", "n_b"])
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[i], ids[j])], ["a", "b"])
 
     for batch in batches:
-        rows = [batch.column(c).to_numpy() for c in ("shingle", "doc_id", "n", "group")]
+        rows = [batch.column(c).to_numpy() for c in ("shingle", "doc_id", "n", "place", "group")]
         if rest:
             rows = [np.concatenate([r, x]) for r, x in zip(rest, rows)]
         if not len(rows[0]):
@@ -281,17 +287,14 @@ def link_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     columns = materialize(
         _columns(docs, first, ranks).repartition("shingle").sortWithinPartitions("shingle", "doc_id")
-        .mapInArrow(_runs, "shingle bigint, doc_id bigint, n bigint, hub bigint, hub_n bigint"), "shared-shingles")
+        .mapInArrow(_runs, "shingle bigint, doc_id bigint, n bigint, place bigint, hub bigint, hub_n bigint"), "shared-shingles")
     near = 4 * F.least("n", "hub_n") >= 3 * F.greatest("n", "hub_n")
     links = materialize(_compare(docs, columns.where(near).where("doc_id != hub").select(
         F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()), "shingle-links")
 
-    apart = _grouped(columns.select("shingle", "doc_id", "n"), links)
-    rest = lambda n: n - F.floor(n / 4) - 1
-    enough = F.col("shared") + F.greatest(rest(F.col("n_a")), rest(F.col("n_b"))) >= F.ceil(3 * (F.col("n_a") + F.col("n_b")) / 7)
+    apart = _grouped(columns.select("shingle", "doc_id", "n", "place"), links)
     pairs = (apart.repartition("shingle").sortWithinPartitions("shingle")
-             .mapInArrow(_cross_pairs, "a bigint, b bigint, n_a bigint, n_b bigint")
-             .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared")).where(enough).select("a", "b"))
+             .mapInArrow(_cross_pairs, "a bigint, b bigint").distinct())
     links = links.union(_compare(docs, pairs))
     whole = _grouped(first, links)
     linked = sizes.where("n > 0 AND doc_id IS NOT NULL").join(whole.select(*same, "group"), same)
