@@ -36,8 +36,3 @@ def as_string(value: Column) -> Column:
 def as_json_integer(value: Column, sql_type: str = "bigint") -> Column:
     """The value of a JSON integer (not a boolean, text or 3.0) that fits ``sql_type``."""
     return F.when(json_type(value) == "BIGINT", F.try_variant_get(value, "$", sql_type))
-
-
-def as_array(value: Column) -> Column:
-    """The elements of a JSON array; NULL for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")

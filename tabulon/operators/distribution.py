@@ -9,13 +9,13 @@ counts, and the two neighbours are interpolated.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.labels import flag
+from tabulon.operators.profiling import nearest_quantiles
 from tabulon.operators.ranking import running_total
 
 PERCENTS = list(range(1, 101))
@@ -75,24 +75,9 @@ def moments(values: DataFrame, col: str, baseline: float, threshold: float) -> D
 
 
 def approx_percentiles(values: DataFrame, col: str, percents: Sequence[int], rank_error: float) -> DataFrame:
-    """Percentiles from a bounded-memory sketch; each is an input value whose rank is within
-    ``rank_error * n`` of p/100 * (n - 1). Below ``1 / rank_error`` values, where that error is
-    under one rank, the value at the nearest rank is returned."""
-    small_limit = int(math.ceil(1.0 / rank_error))
-    x = F.col(col)
-    present = values.filter(x.isNotNull())
-    n = present.limit(small_limit).count()
-    spark = values.sparkSession
-    if n < small_limit:
-        hist = histogram(present, col)
-        cum = running_total(hist, [F.col("x")], "c", "_end").withColumn("_start", F.col("_end") - F.col("c"))
-        wanted = spark.createDataFrame([(int(p),) for p in percents], "p int").withColumn(
-            "_k", F.round(F.col("p") * (n - 1) / 100.0, 0).cast("bigint"))
-        hit = F.broadcast(wanted).join(cum, (F.col("_k") >= F.col("_start")) & (F.col("_k") < F.col("_end")))
-        return hit.select(F.col("p").cast("int"), F.col("x").cast("double").alias("value"))
-    sketch = F.percentile_approx(x, [p / 100.0 for p in percents], small_limit * 10)
-    arr = present.agg(sketch.alias("_q"))
-    return arr.select(F.posexplode("_q").alias("_i", "value")).select(
-        (F.col("_i") + 1).cast("int").alias("p") if list(percents) == PERCENTS else
-        F.element_at(F.array(*[F.lit(int(p)) for p in percents]), F.col("_i") + 1).cast("int").alias("p"),
-        F.col("value").cast("double"))
+    """``(p, value)`` for each of ``percents`` by ``nearest_quantiles``: one pass, bounded memory. No rows
+    for an empty column."""
+    picks = nearest_quantiles(F.col(col), [p / 100.0 for p in percents], rank_error)
+    rows = values.filter(F.col(col).isNotNull()).agg(F.array(*[
+        F.struct(F.lit(int(p)).alias("p"), v.cast("double").alias("value")) for p, v in zip(percents, picks)]).alias("_all"))
+    return rows.select(F.inline("_all")).filter(F.col("value").isNotNull())

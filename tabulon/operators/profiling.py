@@ -42,11 +42,12 @@ def indicator_stats(df: DataFrame, key: str) -> DataFrame:
     counts = frequency(df, [key], "_k")
     k = F.col("_k").cast("double")
     n = total.cast("double")
-    variance = F.when(n > 1, k * (n - k) / (n * (n - 1)))
+    # One row has no deviation.
+    deviation = F.when(n > 1, F.sqrt(F.greatest(k * (n - k) / (n * (n - 1)), F.lit(0.0))))
     return counts.select(
         key,
         (k / n).alias("mean"),
-        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("std"),
+        deviation.alias("std"),
     )
 
 
@@ -72,33 +73,27 @@ def describe(df: DataFrame, keys: Sequence[str], value: str,
     return out.select(*keys, "count", "mean", "std", "min", *cols, "max")
 
 
-def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                     quantiles: Sequence[float], rank_error: float) -> DataFrame:
-    """Quantiles in bounded memory; each result is an input value whose 0-based rank is
-    within ``rank_error * n`` of ``q * (n - 1)``.
+def nearest_quantiles(value: Column, quantiles: Sequence[float], rank_error: float) -> list[Column]:
+    """Aggregates that give, for each ``q``, an input value whose 0-based rank lies within ``rank_error * n``
+    of ``q * (n - 1)``, or within half a rank where that is more.
 
-    Groups with at least ``1 / rank_error`` values use a mergeable sketch (``percentile_approx``)
-    whose rank error is ten times smaller than asked. Smaller groups, where the allowed error
-    is below one rank, take the value at the nearest rank from their sorted values, which are
-    fewer than ``1 / rank_error`` by construction.
+    A sketch of bounded size is asked for ``4 / rank_error`` evenly spaced quantiles, and the one
+    nearest to the wanted rank is taken: the same rule for groups of every size.
     """
-    small_limit = int(math.ceil(1.0 / rank_error))
-    accuracy = small_limit * 10
+    steps = math.ceil(4 / rank_error)
+    grid = F.percentile_approx(value, [i / steps for i in range(steps + 1)], math.ceil(10 / rank_error))
+    n = F.count(value)
+    return [F.get(grid, F.round((F.round(F.lit(q) * (n - 1)) + 0.5) * steps / n).cast("int")) for q in quantiles]
+
+
+def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
+                     quantiles: Sequence[float], rank_error: float) -> DataFrame:
+    """``n`` and the ``nearest_quantiles`` of each group, in bounded memory and one pass."""
     v = F.col(value)
     names = [f"p{int(round(x * 100))}" for x in quantiles]
-    base = _non_null(df, keys).filter(v.isNotNull())
-    sketch = F.percentile_approx(v, [float(x) for x in quantiles], accuracy)
-    sized = base.groupBy(*keys).agg(F.count(v).alias("n"), sketch.alias("_q"))
-    large = sized.filter(F.col("n") >= small_limit).select(
-        *keys, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
-    small_keys = checked_broadcast(sized.filter(F.col("n") < small_limit).select(*keys))
-    small = base.join(small_keys, list(keys), "left_semi").groupBy(*keys).agg(
-        F.count(v).alias("n"), F.sort_array(F.collect_list(v)).alias("_sorted"))
-    picks = [
-        F.element_at("_sorted", (F.round(F.lit(q) * (F.col("n") - 1), 0) + 1).cast("int")).alias(nm)
-        for q, nm in zip(quantiles, names)
-    ]
-    return large.unionByName(small.select(*keys, "n", *picks))
+    picks = nearest_quantiles(v, quantiles, rank_error)
+    return _non_null(df, keys).filter(v.isNotNull()).groupBy(*keys).agg(
+        F.count(v).alias("n"), *[p.alias(nm) for p, nm in zip(picks, names)])
 
 
 def shares_within(df: DataFrame, outer: str, inner: str, name: str = "proportion") -> DataFrame:

@@ -66,7 +66,7 @@ def dense_positions(df: DataFrame, order: Sequence[Column], name: str = "rank",
     # ``offsets`` has one row per range: a table bounded by the partition count.
     return (
         ranged.join(F.broadcast(offsets), _RANGE)
-        .withColumn(name, (F.col("_local") + F.col("_offset") + start).cast("int"))
+        .withColumn(name, F.col("_local") + F.col("_offset") + start)
         .drop(_RANGE, "_offset", "_local")
     )
 

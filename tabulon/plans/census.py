@@ -62,7 +62,7 @@ def high_earner_education(spark: SparkSession, data_dir: str) -> DataFrame:
     df = census(spark, data_dir).filter(F.col("salary") == HIGH_SALARY)
     counts = P.frequency(df, ["education"])
     ranked = dense_positions(counts, [F.desc("n"), F.asc("education")])
-    return ranked.select("rank", "education", "n")
+    return ranked.select(F.col("rank").cast("int"), "education", "n")
 
 
 def high_earners_all_degreed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def distinct_occupations_in_order(spark: SparkSession, data_dir: str) -> DataFra
     rows = group_filter_occupations(spark, data_dir)
     firsts = rows.groupBy("occupation").agg(F.min("row_no").alias("first_row_no"))
     ranked = dense_positions(firsts, [F.asc("first_row_no"), F.asc("occupation")])
-    return ranked.select("rank", "occupation", "first_row_no")
+    return ranked.select(F.col("rank").cast("int"), "occupation", "first_row_no")
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +348,7 @@ def answer_question_set(df: DataFrame) -> DataFrame:
         _answers(4, "indicator_mean", salaries, ["salary"], k / n_all),
         _answers(5, "std_age", salaries, ["salary"], "std_age"),
         _answers(5, "indicator_std", salaries, ["salary"],
-                 F.sqrt(F.greatest(F.when(n_all > 1, k * (n_all - k) / (n_all * (n_all - 1))), F.lit(0.0)))),
+                 F.when(n_all > 1, F.sqrt(F.greatest(k * (n_all - k) / (n_all * (n_all - 1)), F.lit(0.0))))),
         _answers(6, "all_degreed", whole, None, F.coalesce(F.col("all_degreed"), F.lit(True)).cast("int")),
         _answers(6, "high_earner_education", grouped("education").filter(F.col("n_high") > 0), ["education"], "n_high"),
         _answers(7, "min_age", ranges, ["race", "sex"], "min_age"),

@@ -22,7 +22,7 @@ from tabulon.plans import dorm_reports as R
 from tabulon.plans import layout as Y
 from tabulon.plans.dorm_store import DormStore
 from tabulon.session import materialize, new_work_dir
-from tabulon.sources.feeds import parse_elements
+from tabulon.sources.feeds import file_rows, parse_elements
 from tabulon.sources.tables import read_table
 
 AS_OF = "2025-02-28 00:00:00"
@@ -112,8 +112,8 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def room_record_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = loaded(spark, data_dir)
-    return L.violations(d.room_files, d.rooms_checked)
+    rooms = materialize(L.checked_rooms(parse_elements(read_table(spark, data_dir, "room_files"), "rooms")), "rooms-checked")
+    return L.violations(file_rows(rooms), rooms.filter(F.col("pos").isNotNull()))
 
 
 def student_record_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +123,8 @@ def student_record_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_birthdays(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = loaded(spark, data_dir)
-    s = d.students_checked.filter(F.col("has_birthday"))
+    students = L.checked_students_base(parse_elements(read_table(spark, data_dir, "student_files"), "students"))
+    s = students.filter(F.col("has_birthday"))
     return s.select("file_id", "pos", F.col("birthday_raw").alias("raw"), "birthday",
                     F.col("birthday").isNotNull().alias("valid"))
 
@@ -267,11 +267,12 @@ def dorm_report_job(spark: SparkSession, data_dir: str, fmt: str = "json") -> Da
 
 
 def student_table_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared rules of the loaded students table that do not hold: ``(id, rule, field)``.
+    """Declared rules of the stored students table that do not hold: ``(id, rule, field)``.
 
     The load only writes valid records, so this is empty unless a table was changed by other
     means; it re-checks NOT NULL, name length, 32-bit ids, the sex domain, the primary key and
     the room reference on the stored rows.
     """
-    d = loaded(spark, data_dir)
-    return K.student_table_violations(d.students.select(*L.STUDENT_COLUMNS), d.rooms.select("id"))
+    store = _fresh_store(spark, "student-table-violations")
+    apply_batches(store, *feeds(spark, data_dir))
+    return K.student_table_violations(store.students().select(*L.STUDENT_COLUMNS), store.rooms().select("id"))

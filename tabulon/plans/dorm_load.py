@@ -74,7 +74,7 @@ def checked_rooms(elements: DataFrame) -> DataFrame:
 
 def _room_ref(room: Column) -> Column:
     text = J.as_string(room)
-    from_text = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    from_text = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
     return F.coalesce(J.as_json_integer(room, "bigint"), from_text)
 
 

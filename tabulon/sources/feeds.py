@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.functions.jsonvalues import as_array
 from tabulon.session import prepare_session
 
 FILE_COLS = ["file_id", "kind", "batch_no", "file_name"]
@@ -40,8 +39,14 @@ def parse_elements(files: DataFrame, kind: str) -> DataFrame:
     # Settings the parse relies on (repeated keys keep the last value) are fixed into the
     # expression when it is built, so they are applied first.
     prepare_session(files.sparkSession)
-    arr = as_array(F.try_parse_json(F.col("body")))
-    parsed = spread(files).select("file_id", F.lit(kind).alias("kind"), "batch_no", "file_name", arr.alias("_arr"))
+    # The body is read as one field of an object that ends with the file's own id: text after the array
+    # or a body cut short never gets there. Bodies and strings may be of any length.
+    whole = F.concat(F.lit('{"d":'), F.col("body"), F.lit(',"end":'), F.col("file_id").cast("string"), F.lit("}"))
+    read = F.from_json(whole, "d array<variant>, end bigint", {"maxStringLen": "2147483647"})
+    parsed = (
+        spread(files).select("file_id", F.lit(kind).alias("kind"), "batch_no", "file_name", read.alias("_read"))
+        .withColumn("_arr", F.when(F.col("_read.end") == F.col("file_id"), F.col("_read.d")))
+    )
     return parsed.select(
         *FILE_COLS, F.when(F.col("_arr").isNotNull(), F.size("_arr").cast("bigint")).alias("records"),
         F.posexplode_outer("_arr").alias("pos", "el"),

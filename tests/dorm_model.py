@@ -15,7 +15,7 @@ STUDENT_RULES = ("missing_key", "bad_id", "bad_sex", "bad_birthday", "bad_name",
 def parse_birthday(raw):
     if not isinstance(raw, str):
         return None
-    m = ISO.match(raw)
+    m = ISO.fullmatch(raw)
     if not m:
         return None
     y, mo, d, h, mi, s, frac, off = m.groups()
@@ -44,7 +44,7 @@ def name_ok(v):
 def room_ref(v):
     if type(v) is int:
         return v
-    if isinstance(v, str) and INT_TEXT.match(v):
+    if isinstance(v, str) and INT_TEXT.fullmatch(v):
         return int(v)
     return None
 

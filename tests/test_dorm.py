@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tabulon.plans import dorm as D
 from tabulon.plans import dorm_export as E
 from tabulon.plans import dorm_load as L
 from tabulon.plans import dorm_reports as R
+from tabulon.sources.feeds import parse_elements
 from tests import dorm_model as M
 from tests.helpers import rows_of
 
@@ -193,3 +195,27 @@ def test_timestamp_and_age_functions(spark):
         row = spark.createDataFrame([(b,)], "b string").select(
             age_years(F.col("b").cast("timestamp_ntz"), as_of_literal(as_of))).collect()[0][0]
         assert row == want, (b, as_of)
+
+
+def test_only_whole_json_arrays_are_read(spark):
+    # Made-up bodies: valid, text after the array, cut short, an object, and one very long string.
+    long = "x" * 25_000_000
+    bodies = ['[{"id": 1}]', '[{"id": 1}] xyz', '[{"id": 1}][{"id": 2}]', '[{"id": 1}]]', '[{"id": 1}', '{"id": 1}', "[]",
+              f'[{{"id": 1, "note": "{long}"}}]']
+    files = spark.createDataFrame([(i, f"f{i}", 1, b) for i, b in enumerate(bodies)],
+                                  "file_id bigint, file_name string, batch_no bigint, body string")
+    got = {r["file_id"]: r["records"] for r in parse_elements(files, "rooms").select("file_id", "records").collect()}
+    assert got == {0: 1, 1: None, 2: None, 3: None, 4: None, 5: None, 6: 0, 7: 1}
+
+
+def test_line_end_is_no_part_of_a_birthday(spark):
+    texts = spark.createDataFrame([("2004-01-07",), ("2004-01-07\n",)], "t string")
+    assert [r[0] is None for r in texts.select(parse_iso_timestamp(F.col("t"))).collect()] == [False, True]
+
+
+def test_single_feed_jobs_need_one_table(spark, sf0001, scratch):
+    for table, job in (("room_files", D.room_record_violations), ("student_files", D.parse_birthdays)):
+        folder = os.path.join(scratch, table)
+        os.makedirs(folder)
+        shutil.copy(os.path.join(sf0001, f"{table}.parquet"), folder)
+        assert rows_of(job(spark, folder)) == rows_of(job(spark, sf0001))

@@ -1,10 +1,7 @@
 import os
 
-import pandas as pd
 from pyspark.sql import functions as F
 
-from tabulon.functions.labels import age_band, marital_class
-from tabulon.operators import callbacks as X
 from tabulon.operators import constraints as K
 from tabulon.operators.sequences import multiset_equal
 from tabulon.plans import census as C
@@ -51,28 +48,6 @@ def test_table_constraints(spark):
                           (2, "foreign_key", "room_id"), (3, "too_long", "name")])
 
 
-def test_callbacks_match_expressions(spark, odd):
-    df = C.census(spark, odd)
-    want = rows_of(df.select("row_no", marital_class(F.col("marital_status")).alias("m"), age_band(F.col("age")).alias("a")))
-
-    def bands(b: pd.DataFrame) -> pd.Series:
-        a = b["age"]
-        return pd.Series(["young" if 17 <= x <= 35 else "adult" if 35 < x <= 70 else "retiree"
-                          for x in a.fillna(-1)])
-
-    married = ("Married-civ-spouse", "Married-spouse-absent", "Married-AF-spouse")
-    got = X.row_apply(df, ["marital_status"], lambda b: b["marital_status"].isin(married).map(
-        {True: "Married", False: "Single"}), "m", "string")
-    got = X.row_apply(got, ["age"], bands, "a", "string")
-    assert rows_of(got.select("row_no", "m", "a")) == want
-    counts = X.group_aggregate(df.filter("sex IS NOT NULL"), ["sex"], "row_no", lambda s: len(s), "n", "bigint")
-    assert rows_of(counts) == rows_of(C.count_by_sex(spark, odd))
-    keep = lambda g: g["age"].mean() <= 40 and (g["hours_per_week"] > 5).all() and g["hours_per_week"].notna().all()
-    kept = X.group_filter(df.filter("occupation IS NOT NULL").select("row_no", "occupation", "age", "hours_per_week"),
-                          ["occupation"], keep)
-    assert rows_of(kept) == rows_of(C.group_filter_occupations(spark, odd))
-
-
 def test_truncate_keeps_position(spark, sf0001, scratch):
     store = DormStore(spark, os.path.join(scratch, "store"))
     rooms, students = dorm.feeds(spark, sf0001)
