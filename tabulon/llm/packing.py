@@ -58,19 +58,20 @@ def pack(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES) -> DataFrame
 
     Returns ``(doc_id, start, length, sequence_id, offset, sequence_length)``: tokens ``start`` to
     ``start + length`` of the document stand at ``offset`` of the sequence. Documents longer than the
-    largest capacity are cut into pieces of it. Pieces are dealt at random to groups of about
-    ``GROUP_PIECES``, and each group is packed on its own. Documents of null or no length take no
-    place and are not returned; repeated rows are packed each time.
+    largest capacity are cut into pieces of it. Pieces are dealt by a hash of their row to groups of about
+    ``GROUP_PIECES``, so an id that fills the table needs no task of its own, and each group is packed
+    by itself. Documents of null or no length take no place and are not returned; repeated rows are
+    packed each time. ``docs`` should be a stored table: its rows must keep their order when read again.
     """
     top = max(capacities)
     n = docs.agg(F.sum(F.ceil(F.col("length") / top))).first()[0] or 0
     groups = max(1, round(n / GROUP_PIECES))
     pieces = (
-        docs.where("length > 0")
-        .select("doc_id", "length", F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / top))).alias("k"))
-        .select("doc_id", (F.col("k") * top).alias("start"),
+        docs.select("doc_id", "length", F.monotonically_increasing_id().alias("row")).where("length > 0")
+        .select("row", "doc_id", "length", F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / top))).alias("k"))
+        .select("row", "doc_id", (F.col("k") * top).alias("start"),
                 F.least(F.col("length") - F.col("k") * top, F.lit(top)).alias("length"))
-        .withColumn("pack", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+        .withColumn("pack", F.pmod(F.xxhash64("row", "start"), F.lit(groups))).drop("row")
     )
 
     def pack_group(table: pa.Table) -> pa.Table:
