@@ -144,7 +144,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Callable[[list[str | None]], np
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20))
     most = F.when(F.col("toxic") == 1, CLASS_DOCUMENTS / size[1]).otherwise(CLASS_DOCUMENTS / size.get(0, 1))
     chosen = materialize(
-        docs.select("doc_id", "text").join(labels.where(drawn < most * (1 << 20)), "doc_id")
+        # CLASS_DOCUMENTS bounds the labels drawn, so the texts stay where they are.
+        docs.select("doc_id", "text").join(F.broadcast(labels.where(drawn < most * (1 << 20))), "doc_id")
         # One document in five tells where to cut, on words that the models have not counted.
         .select("text", "toxic", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("tuning")), "labelled")
     table = (chosen.where("NOT tuning").select("text", "toxic").mapInArrow(_count_spellings, "spelling string, toxic int, n bigint")
