@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast, salted_equi_join
+from tabulon.operators.joins import salted_equi_join
 
 M, R, V = "matrix_id", "row_id", "v"
 
+# Values of all pattern sets together that are compared with every matrix row directly.
+SMALL_PATTERNS = 100_000
+
 
 def rows_not_all_equal(df: DataFrame) -> DataFrame:
     """Rows holding at least two distinct values; a narrow filter, no shuffle."""
@@ -40,47 +43,39 @@ def diagonal_product(df: DataFrame) -> DataFrame:
 def cartesian_product(patterns: DataFrame, key: str = "pattern_set") -> DataFrame:
     """Every choice of one element from each row of each pattern, rows in row_id order.
 
-    Combinations grow level by level: the partial combinations of rows 0..k-1 are joined on
-    the pattern key with the elements of row k. Equal elements give equal combinations, all
-    kept; a set with an empty row yields nothing.
+    A set's rows travel as one array, and each level of choices is one ``explode`` of it, with no
+    joins. The choices of the first level are dealt over all tasks, so one large set does not stay
+    in one. Equal elements give equal combinations, all kept; a set with an empty row yields nothing.
     """
-    levels = patterns.select(
-        key, F.dense_rank().over(_by_key(key)).alias("_level"), V)
-    depth = levels.agg(F.max("_level")).collect()[0][0] or 0
-    elements = levels.select(key, "_level", F.posexplode(V).alias("_idx", "_e"))
-    sizes = levels.groupBy(key).agg(F.max("_level").alias("_rows"))
-    combos = elements.filter(F.col("_level") == 1).join(sizes, key).select(
-        key, "_rows", F.array(F.struct(F.col("_idx"), F.col("_e"))).alias("_combo"))
-    for level in range(2, depth + 1):
-        done = combos.filter(F.col("_rows") < level)
-        step = elements.filter(F.col("_level") == level).select(key, "_idx", "_e")
-        grown = combos.filter(F.col("_rows") >= level).join(step, key).select(
-            key, "_rows", F.concat("_combo", F.array(F.struct("_idx", "_e"))).alias("_combo"))
-        combos = done.unionByName(grown)
-    return combos.select(key, F.transform("_combo", lambda s: s["_e"]).alias("combo"))
-
-
-def _by_key(key: str) -> Window:
-    return Window.partitionBy(key).orderBy(R)
+    rows = F.transform(F.sort_array(F.collect_list(F.struct(R, V))), lambda s: s[V])
+    combos = patterns.groupBy(key).agg(rows.alias("_rows")).withColumn(
+        "combo", F.array().cast(patterns.schema[V].dataType))
+    depth = patterns.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    for level in range(depth):
+        grown = F.when(F.size("_rows") > level, F.transform(
+            F.get("_rows", F.lit(level)), lambda e: F.concat("combo", F.array(e)))).otherwise(F.array("combo"))
+        combos = combos.select(key, "_rows", F.explode(grown).alias("combo"))
+        if not level:
+            combos = combos.repartition(patterns.sparkSession.sparkContext.defaultParallelism)
+    return combos.select(key, "combo")
 
 
 def rows_matching_all(rows: DataFrame, patterns: DataFrame, key: str = "pattern_set",
-                      salts: int = 64) -> DataFrame:
+                      salts: int = 64, small: int = SMALL_PATTERNS) -> DataFrame:
     """(pattern key, matrix_id, row_id) for matrix rows sharing at least one value with every
     row of the pattern set.
 
-    Both sides are exploded to distinct (row, value) pairs and equi-joined on the value. Few
-    distinct values hold most rows, so the pattern side is broadcast when its checked size
-    allows, and otherwise joined on (value, salt) with the pattern side copied per salt. A
-    matrix row matches a set when it meets all of the set's rows.
+    Pattern sets of at most ``small`` values together are laid beside every matrix row as one
+    broadcast value, and the matrix rows stay where they are. Larger ones are joined on their values:
+    both sides as distinct (row, value) pairs, each value spread over ``salts`` tasks, and a matrix
+    row matches a set when it meets all of the set's rows.
     """
+    if (patterns.agg(F.sum(F.size(V) + 1)).first()[0] or 0) <= small:
+        sets = patterns.groupBy(key).agg(F.collect_list(V).alias("_rows"))
+        return rows.join(F.broadcast(sets), F.forall("_rows", lambda r: F.arrays_overlap(F.col(V), r))).select(key, M, R)
     a = rows.select(M, R, F.explode(F.array_distinct(V)).alias("_val"))
     b = patterns.select(key, F.col(R).alias("_prow"), F.explode(F.array_distinct(V)).alias("_val"))
     need = patterns.groupBy(key).agg(F.countDistinct(R).alias("_need"))
-    if fits_broadcast(b, BROADCAST_ROW_LIMIT):
-        pairs = a.join(F.broadcast(b), "_val")
-    else:
-        pairs = salted_equi_join(a, b, ["_val"], salts, salt_of=[M, R])
-    met = pairs.groupBy(key, M, R).agg(F.countDistinct("_prow").alias("_met"))
-    return met.join(F.broadcast(need) if fits_broadcast(need) else need, key).filter(
-        F.col("_met") == F.col("_need")).select(key, M, R)
+    met = salted_equi_join(a, b, ["_val"], salts, salt_of=[M, R]).groupBy(key, M, R).agg(
+        F.countDistinct("_prow").alias("_met"))
+    return met.join(need, key).filter(F.col("_met") == F.col("_need")).select(key, M, R)

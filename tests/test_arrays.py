@@ -55,14 +55,8 @@ def test_cartesian_product_example(spark):
 
 def test_salted_paths_match_broadcast(spark, odd):
     grid, pats = A._grid(spark, odd), A._patterns(spark, odd)
-    import tabulon.operators.matrices as mod
     want = rows_of(Mx.rows_matching_all(grid, pats))
-    old = mod.BROADCAST_ROW_LIMIT
-    try:
-        mod.BROADCAST_ROW_LIMIT = 0
-        got = rows_of(Mx.rows_matching_all(grid, pats, salts=5))
-    finally:
-        mod.BROADCAST_ROW_LIMIT = old
+    got = rows_of(Mx.rows_matching_all(grid, pats, salts=5, small=0))
     assert got == want
     probes, base = spark.read.parquet(f"{odd}/probe_points.parquet"), spark.read.parquet(f"{odd}/base_points.parquet")
     assert rows_of(Pt.pairwise_distance(probes, base, probe_rows_limit=0, salts=3)) == rows_of(
@@ -72,3 +66,16 @@ def test_salted_paths_match_broadcast(spark, odd):
 def test_nearest_uses_group_limit(spark, odd):
     plan = A.nearest_base_points(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan or "TakeOrderedAndProject" in plan
+
+
+def test_matching_rows_are_not_shuffled(spark, odd):
+    plan = A.rows_matching_all(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # of the pattern sets
+
+
+def test_product_plan_grows_with_the_rows(spark):
+    def scans(n):
+        pats = spark.createDataFrame([(1, i, [1]) for i in range(n)], "pattern_set bigint, row_id bigint, v array<bigint>")
+        return Mx.cartesian_product(pats)._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+
+    assert scans(3) == scans(9) == 1
