@@ -8,6 +8,7 @@ table versions. The other jobs are views of one load.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,14 @@ from pyspark.sql import functions as F
 from tabulon.functions import jsonvalues as J
 from tabulon.functions.ages import age_years, as_of_literal
 from tabulon.operators import constraints as K
-from tabulon.operators.joins import checked_broadcast
+from tabulon.operators.joins import checked_broadcast, fits_broadcast
 from tabulon.plans import dorm_export as E
 from tabulon.plans import dorm_load as L
 from tabulon.plans import dorm_reports as R
 from tabulon.plans import layout as Y
 from tabulon.plans.dorm_store import DormStore
 from tabulon.session import materialize, new_work_dir
-from tabulon.sources.feeds import file_rows, parse_elements
+from tabulon.sources.feeds import file_rows, parse_elements, read_json_folder
 from tabulon.sources.tables import read_table
 
 AS_OF = "2025-02-28 00:00:00"
@@ -42,35 +43,40 @@ def loaded(spark: SparkSession, data_dir: str) -> L.DormLoad:
 
 def apply_batches(store: DormStore, room_files: DataFrame, student_files: DataFrame,
                   up_to_batch: int | None = None, students_writer=None) -> dict:
-    """Apply the batches after the last committed one (up to ``up_to_batch``) and commit.
+    """Apply every file not taken before (of batches up to ``up_to_batch``) and commit.
 
-    Already committed batches are skipped, so a restarted load applies every file once.
+    The tables end as after one load, in batch order, of all files taken so far: a late file
+    overwrites nothing from later ones, and a student file that lacked a room is applied by the load
+    that brings the room.
     """
-    done = store.last_batch()
+    done, taken = store.last_batch(), store.files()
     stored_rooms, stored_students = store.rooms(), store.students()
 
-    def pending(files: DataFrame) -> DataFrame:
-        cond = F.col("batch_no") > done
+    def new(files: DataFrame, kind: str) -> DataFrame:
         if up_to_batch is not None:
-            cond = cond & (F.col("batch_no") <= up_to_batch)
-        return files.filter(cond)
-
-    new_rooms_files, new_student_files = pending(room_files), pending(student_files)
-    top = new_rooms_files.select("batch_no").unionByName(new_student_files.select("batch_no")).agg(
-        F.max("batch_no")).collect()[0][0]
+            files = files.filter(F.col("batch_no") <= up_to_batch)
+        if taken.isEmpty():
+            return files
+        known = taken.filter(F.col("kind") == kind).select("file_id")
+        return files.join(F.broadcast(known) if fits_broadcast(known) else known, "file_id", "left_anti")
+
+    new_rooms, new_students = new(room_files, "rooms"), new(student_files, "students")
+    arrived = materialize(new_rooms.select(F.lit("rooms").alias("kind"), "file_id", "batch_no").unionByName(
+        new_students.select(F.lit("students").alias("kind"), "file_id", "batch_no")), "new-files")
+    top = arrived.agg(F.max("batch_no")).first()[0]
+    # A bounded run has applied every batch up to its bound, including batches without files.
+    done = max(done, top or 0, up_to_batch or 0)
     if top is None:
-        if up_to_batch is not None and up_to_batch > done:
-            return store.commit(stored_rooms, stored_students, last_batch=int(up_to_batch),
-                                students_writer=students_writer)
+        if done > store.last_batch():
+            return store.commit(stored_rooms, stored_students, last_batch=done, students_writer=students_writer)
         return store.ensure_tables()
-    step = L.load(new_rooms_files, new_student_files, known_rooms=stored_rooms.select("id", "first_batch"))
+    step = L.load(new_rooms, new_students, known_rooms=stored_rooms.select("id", "first_batch"), waited=store.waiting())
     first = stored_rooms.select("id", "first_batch").unionByName(step.rooms.select("id", "first_batch")).groupBy(
         "id").agg(F.min("first_batch").alias("first_batch"))
     rooms = L.merge_tables(stored_rooms, step.rooms, "id", ["name"]).join(first, "id")
     students = L.merge_tables(stored_students, step.students, "id", ["name", "birthday", "sex", "room_id"])
-    # A bounded run has applied every batch up to its bound, including batches without files.
-    done_through = int(top) if up_to_batch is None else max(int(top), int(up_to_batch))
-    return store.commit(rooms, students, last_batch=done_through, students_writer=students_writer)
+    return store.commit(rooms, students, last_batch=done, students_writer=students_writer,
+                        files=taken.unionByName(arrived.select("kind", "file_id")), waiting=step.waiting)
 
 
 def _fresh_store(spark: SparkSession, name: str) -> DormStore:
@@ -105,6 +111,44 @@ def dorm_load_resume(spark: SparkSession, data_dir: str, stop_batch: int = 12) -
     return restarted.students().select(*L.STUDENT_COLUMNS)
 
 
+def changed_students(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``(id, change, old_room_id, new_room_id)`` of students that are new in ``after`` or differ in any column."""
+    row = F.struct(*L.STUDENT_COLUMNS)
+    old = before.select("id", row.alias("old"))
+    return (after.select("id", row.alias("new")).join(old, "id", "left").filter(~F.col("old").eqNullSafe(F.col("new")))
+            .select("id", F.when(F.col("old").isNull(), "added").otherwise("changed").alias("change"),
+                    F.col("old.room_id").alias("old_room_id"), F.col("new.room_id").alias("new_room_id")))
+
+
+def repeated_load_changes(spark: SparkSession, data_dir: str,
+                          times: tuple[str, ...] = ("2024-09-03 00:00:00", "2024-09-11 06:00:00")) -> DataFrame:
+    """Load what has been received at each of ``times`` and once more at the end; list the students that
+    each run added or changed. Times are UTC."""
+    store = _fresh_store(spark, "repeated-load")
+    runs = []
+    for run, time in enumerate([*times, None], 1):
+        received = F.lit(True) if time is None else F.col("received_at") < F.lit(time).cast("timestamp")
+        before = store.students()
+        apply_batches(store, *(files.filter(received) for files in feeds(spark, data_dir)))
+        runs.append(changed_students(before, store.students()).select(F.lit(run).alias("run"), "*"))
+    return reduce(DataFrame.unionByName, runs)
+
+
+def load_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of delivered JSON files into fresh tables; students with the names of their rooms.
+
+    Fails before anything is written if the folder holds no room files or no student files.
+    """
+    files = {kind: read_json_folder(spark, folder, kind) for kind in ("rooms", "students")}
+    for kind, found in files.items():
+        if found.select("file_id").isEmpty():
+            raise FileNotFoundError(f"no files of {kind} in {folder}")
+    store = _fresh_store(spark, "load-folder")
+    apply_batches(store, files["rooms"], files["students"])
+    names = store.rooms().select(F.col("id").alias("room_id"), F.col("name").alias("room_name"))
+    return store.students().join(names, "room_id", "left").select(*L.STUDENT_COLUMNS, "room_name")
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     d = loaded(spark, data_dir)
     cols = ["file_id", "kind", "batch_no", "records", "accepted", "rule", "pos"]

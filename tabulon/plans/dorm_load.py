@@ -204,13 +204,16 @@ class DormLoad:
     student_audit: DataFrame
     rooms: DataFrame
     students: DataFrame
+    waiting: DataFrame
 
 
-def load(room_files: DataFrame, student_files: DataFrame, known_rooms: DataFrame | None = None) -> DormLoad:
+def load(room_files: DataFrame, student_files: DataFrame, known_rooms: DataFrame | None = None,
+         waited: DataFrame | None = None) -> DormLoad:
     """Validate both feeds and apply the accepted files.
 
-    ``known_rooms`` (``id``, ``first_batch``) adds rooms loaded before these files, as on a
-    restart; they count as existing for every batch given here.
+    ``known_rooms`` (``id``, ``first_batch``) adds rooms loaded before these files, and ``waited`` the
+    ``waiting`` records of earlier loads, whose files are tried again. ``waiting`` holds the records of
+    student files that break no rule but that their rooms exist.
     """
     # Each body is parsed once. The typed, checked elements are stored in the shared
     # checkpoint folder because the audit, the violations, the room existence join and the
@@ -226,18 +229,25 @@ def load(room_files: DataFrame, student_files: DataFrame, known_rooms: DataFrame
         first = first.unionByName(known_rooms.select("id", "first_batch")).groupBy("id").agg(
             F.min("first_batch").alias("first_batch"))
     typed = materialize(checked_students_base(parse_elements(student_files, "students")), "students-typed")
+    if waited is not None:
+        typed = typed.unionByName(waited)
     sbase = with_room_existence(typed, first)
     schecked = sbase.withColumn("rules", student_rules(sbase, as_loaded=True)).withColumn(
         "final_rules", student_rules(sbase, as_loaded=False))
-    sparsed = file_rows(schecked)
+    sparsed = file_rows(typed)
     schecked = schecked.filter(F.col("pos").isNotNull())
-    saudit = file_audit(sparsed, schecked)
-    saccepted = schecked.join(saudit.filter("accepted").select("file_id"), "file_id", "left_semi")
+    # Small: one row per file. Staged, so that the rooms are looked up once.
+    saudit = materialize(file_audit(sparsed, schecked), "student-audit")
+    records = typed.filter(F.col("pos").isNotNull())
+    saccepted = records.join(saudit.filter("accepted").select("file_id"), "file_id", "left_semi")
+    own = " OR ".join(c for c in typed.columns if c.startswith("f_"))
+    refused = records.join(saudit.filter("NOT accepted AND records IS NOT NULL").select("file_id"), "file_id", "left_semi")
+    waiting = refused.join(refused.filter(own).select("file_id").distinct(), "file_id", "left_anti")
     rooms = last_wins(_provenance(raccepted), "id", ["name"]).join(first, "id")
     students = last_wins(
         _provenance(saccepted).withColumn("room_id", F.col("room_ref").cast("int")), "id",
         ["name", "birthday", "sex", "room_id"])
-    return DormLoad(rparsed, sparsed, rchecked, schecked, raudit, saudit, rooms, students)
+    return DormLoad(rparsed, sparsed, rchecked, schecked, raudit, saudit, rooms, students, waiting)
 
 
 def merge_tables(stored: DataFrame, incoming: DataFrame, key: str, values: list[str]) -> DataFrame:

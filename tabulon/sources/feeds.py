@@ -8,7 +8,7 @@ work spreads over files; a body that is not a JSON array gets ``records`` NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.session import prepare_session
@@ -16,6 +16,22 @@ from tabulon.session import prepare_session
 FILE_COLS = ["file_id", "kind", "batch_no", "file_name"]
 
 
+def read_json_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The ``.json`` files under ``folder`` whose path ends in ``<kind>/b<batch>/<name>.json``, one row each:
+    ``(file_id, file_name, batch_no, received_at, body)``.
+
+    ``file_name`` is that end of the path, ``file_id`` its hash and ``received_at`` when the file was written.
+    """
+    name = F.regexp_extract("path", rf"(?s)(?:^|/)({kind}/b[0-9]+/.*)\z", 1)
+    return (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").load(folder)
+        .withColumn("file_name", name).filter("file_name != ''")
+        .select(F.xxhash64("file_name").alias("file_id"), "file_name",
+                F.regexp_extract("file_name", r"/b([0-9]+)/", 1).cast("bigint").alias("batch_no"),
+                F.col("modificationTime").alias("received_at"), F.col("content").cast("string").alias("body"))
+    )
+
+
 def spread(files: DataFrame) -> DataFrame:
     """Files over at least as many tasks as there are cores.
 

@@ -219,3 +219,15 @@ def test_single_feed_jobs_need_one_table(spark, sf0001, scratch):
         os.makedirs(folder)
         shutil.copy(os.path.join(sf0001, f"{table}.parquet"), folder)
         assert rows_of(job(spark, folder)) == rows_of(job(spark, sf0001))
+
+
+def test_late_files_are_applied(spark, sf001):
+    # Each run must leave what one load of all files received so far gives.
+    files = {name: _files(spark, sf001, name) for name in ("room_files", "student_files")}
+    want, before = [], {}
+    for run, time in enumerate([dt.datetime(2024, 9, 3), dt.datetime(2024, 9, 11, 6), dt.datetime.max], 1):
+        _, after, _ = M.load(*([f for f in x if f["received_at"].replace(tzinfo=None) < time] for x in files.values()))
+        want += [(run, i, "changed" if i in before else "added", before[i][3] if i in before else None, row[3])
+                 for i, row in after.items() if before.get(i) != row]
+        before = after
+    assert rows_of(D.repeated_load_changes(spark, sf001)) == sorted(want, key=repr)
