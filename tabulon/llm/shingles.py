@@ -9,7 +9,7 @@ joined, the rare ones first. Products are taken column by column in sorted block
 2. In every column each text is paired with the column's smallest id, which finds most groups at
    a cost that grows with the column, not with its square. Sets of these pairs are compared.
 3. Pairs between groups that are still apart are formed for all columns, except where too few
-   elements follow in either set to reach the threshold, and compared.
+   elements follow in either set to reach the threshold, and compared unless step 2 did so.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ SLOTS = 1 << 25
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
+# A quarter of all hashes lies below.
+QUARTER = np.uint64(1 << 62)
+
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * MIX
@@ -191,33 +194,53 @@ def _mark_runs(rows, last_key, hub, hub_n, upto: int):
 
 
 def _compare(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows of ``pairs(a, b)`` whose whole sets are similar."""
-    def make(ids: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
-        # Six bytes tell the shingles of two texts apart.
-        packed = [np.ascontiguousarray(s.view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes() for s in sets]
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(packed, pa.binary())], ["doc_id", "elements"])
+    """The rows of ``pairs(a, b)`` whose whole sets are similar.
 
-    pairs = materialize(pairs, "shingle-pairs")
-    sets = _per_text(docs, pairs.select("a").union(pairs.select("b")), "a", "doc_id bigint, elements binary", make)
-    sets = materialize(sets, "shingle-sets")
+    About a quarter of each set, the elements with the smallest hashes, is compared first. The rest
+    follows only for pairs that reach the threshold if they share all of the smaller rest.
+    """
+    # Six bytes tell the shingles of two texts apart.
+    def pack(s: np.ndarray) -> bytes:
+        return np.ascontiguousarray(s.view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
 
     def unpack(x: bytes) -> np.ndarray:
         wide = np.zeros((len(x) // 6, 8), np.uint8)
         wide[:, :6] = np.frombuffer(x, np.uint8).reshape(-1, 6)
         return wide.view(np.uint64).ravel()
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                both = np.sort(np.concatenate([unpack(x), unpack(y)]))
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= 75 * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    def make(ids: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
+        cuts = [int(np.searchsorted(s, QUARTER)) for s in sets]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids), pa.array([len(s) for s in sets], pa.int64()),
+             pa.array([pack(s[:c]) for s, c in zip(sets, cuts)], pa.binary()),
+             pa.array([pack(s[c:]) for s, c in zip(sets, cuts)], pa.binary())], ["doc_id", "n", "quarter", "rest"])
+
+    sets = _per_text(docs, pairs.select("a").union(pairs.select("b")), "a",
+                     "doc_id bigint, n bigint, quarter binary, rest binary", make)
+    sets = materialize(sets, "shingle-sets")
 
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("x")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(similar, "a bigint, b bigint"))
+    def possible(pairs: DataFrame, part: str) -> DataFrame:
+        """``pairs`` with the shared elements of ``part`` added to ``shared``, if still in reach of the threshold."""
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                a, b, *rows = (batch.column(c).to_pylist() for c in ("a", "b", "shared", "n", "m", "x", "y"))
+                found, keep = [], []
+                for shared, n, m, x, y in zip(*rows):
+                    both = np.sort(np.concatenate([unpack(x), unpack(y)]))
+                    shared += int((both[1:] == both[:-1]).sum())
+                    left = min(n - len(x) // 6, m - len(y) // 6) if part == "quarter" else 0
+                    found.append(shared)
+                    # The same as 100 * shared >= 75 * union.
+                    keep.append(7 * (shared + left) >= 3 * (n + m))
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (a, b, found)], ["a", "b", "shared"]).filter(
+                    pa.array(keep, pa.bool_()))
+
+        return (pairs.join(sets.select(F.col("doc_id").alias("a"), "n", F.col(part).alias("x")), "a")
+                .join(sets.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col(part).alias("y")), "b")
+                .select("a", "b", "shared", "n", "m", "x", "y").mapInArrow(add, "a bigint, b bigint, shared bigint"))
+
+    near = possible(pairs.withColumn("shared", F.lit(0).cast("bigint")), "quarter")
+    return possible(near, "rest").select("a", "b")
 
 
 def _cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,13 +312,14 @@ def link_texts(docs: DataFrame) -> DataFrame:
         _columns(docs, first, ranks).repartition("shingle").sortWithinPartitions("shingle", "doc_id")
         .mapInArrow(_runs, "shingle bigint, doc_id bigint, n bigint, place bigint, hub bigint, hub_n bigint"), "shared-shingles")
     near = 4 * F.least("n", "hub_n") >= 3 * F.greatest("n", "hub_n")
-    links = materialize(_compare(docs, columns.where(near).where("doc_id != hub").select(
-        F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()), "shingle-links")
+    tried = materialize(columns.where(near).where("doc_id != hub").select(
+        F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct(), "shingle-pairs")
+    links = materialize(_compare(docs, tried), "shingle-links")
 
     apart = _grouped(columns.select("shingle", "doc_id", "n", "place"), links)
     pairs = (apart.repartition("shingle").sortWithinPartitions("shingle")
-             .mapInArrow(_cross_pairs, "a bigint, b bigint").distinct())
-    links = links.union(_compare(docs, pairs))
+             .mapInArrow(_cross_pairs, "a bigint, b bigint").distinct().join(tried, ["a", "b"], "left_anti"))
+    links = links.union(_compare(docs, materialize(pairs, "shingle-pairs")))
     whole = _grouped(first, links)
     linked = sizes.where("n > 0 AND doc_id IS NOT NULL").join(whole.select(*same, "group"), same)
     alone = sizes.where("n = 0 OR doc_id IS NULL").withColumn("group", F.col("doc_id"))
