@@ -14,6 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulon.operators.joins import checked_broadcast
 from tabulon.operators.ranking import dense_positions, running_total
 from tabulon.session import materialize
 
@@ -104,7 +105,7 @@ def mix_sources(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     passes = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(most) - 1))).alias("pass")
     lo = F.col("upto") - F.col("size") - F.col("first") + F.col("pass") * F.col("source_size")
     pieces = (
-        line.select("row", "size", "upto", "source_no", passes).join(own, "source_no")
+        line.select("row", "size", "upto", "source_no", passes).join(checked_broadcast(own), "source_no")
         .withColumn("lo", lo).withColumn("hi", F.least(F.col("lo") + F.col("size"), "quota")).where("hi > lo")
         .withColumn("block_no", F.explode(F.sequence(F.floor(F.col("lo") / block),
                                                      F.floor((F.col("hi") - 1) / block))))
