@@ -31,7 +31,7 @@ LOOSE = {
                   r"(?: ?(?:[(\[{] ?dot ?[)\]}]|\.) ?[a-z0-9-]{1,63}+){1,4}+",
     "phone_like": r"(?<![0-9+(.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])",
     "secret": r"(?i)(?<![a-z0-9])[a-z_-]{0,32}(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
-              r" ?[=:] ?[\"']?[^\x20\x09-\x0D\"',;]{6,256}+",
+              r" ?[=:] ?[\"']?[^\x20\x09-\x0D\"',;]{6,}+",
 }
 # A text needs this before a pattern is searched in it.
 NEEDS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+", "email_like": "(?i)[(\\[{] ?at",
@@ -43,7 +43,9 @@ KNOWN = r"(?i)\.(?:com|org|net|edu|gov|io|info|de|fr|es|uk|eu)$|dot ?[)\]}] ?(?:
         r"(?:password|passwd|secret|token|key) ?[=:]"
 CONTEXT = r"(?i)(?:mail|contact|write|reach|phone|tel|call|fax|mobile|cell|number|login|user|account|credential)" \
           r"[^\x20]{0,3}(?: [^\x20]{1,12}){0,2} ?$"
-FORM = r"^[^\x20]+(?: ?[(\[{] ?at ?[)\]}] ?[a-z0-9-]+)|^\(?[2-9][0-9]{2}\)?[ .-]|[=:] ?[\"']?(?=\S*[0-9])(?=\S*[A-Za-z])\S{8,}$"
+# The value of a secret follows its first = or :, so a long one is read once.
+FORM = r"^[^\x20]+(?: ?[(\[{] ?at ?[)\]}] ?[a-z0-9-]+)|^\(?[2-9][0-9]{2}\)?[ .-]|" \
+       r"^[^=:]*+[=:] ?[\"']?(?=\S*[0-9])(?=\S*[A-Za-z])\S{8,}$"
 LABELERS = ("form", "known", "context")
 
 

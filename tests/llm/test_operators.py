@@ -124,6 +124,14 @@ def test_private_spans_and_redaction(spark):
     assert text == "é" * 30 + " <EMAIL>"
 
 
+def test_long_secrets_are_redacted_whole(spark):
+    # Made-up secrets.
+    values = ["a1B2" * size for size in (10, 64, 65, 300, 20_000)] + ["x7" + "=" * 200_000]
+    rows = spark.createDataFrame([(i, f"login token={v} end") for i, v in enumerate(values)], "row bigint, text string")
+    found = rows.join(find_private(rows), "row").select("row", redact(F.col("text"), F.col("spans"))).collect()
+    assert sorted(tuple(r) for r in found) == [(i, "login <SECRET> end") for i in range(len(values))]
+
+
 def test_quality_counts_and_binomial_bound(spark):
     n, k = 400, 3
     exact = sum(np.prod([(n - i) / (i + 1) for i in range(j)]) * 0.02**j * 0.98**(n - j) for j in range(k + 1))
