@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 UNSEEN = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "title", "canvas",
           "select", "math"}
@@ -28,12 +28,20 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
          "wbr"}
 CONTENT = {"article": 6, "main": 4}
 BOILERPLATE = {"nav": 12, "header": 5, "footer": 12, "aside": 12, "form": 12, "button": 12, "menu": 12, "dialog": 12}
-# Parts of class, id and role names.
+# Whole class, id and role names. A page names its layout with the same words (has-sidebar), so a part is not enough.
+PLACE = r"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|post|article|entry|blog)[_-])?"
+KIND = (r"(?:[_-](?:area|bar|block|box|button|buttons|container|content|footer|form|header|inner|item|items|left|links?|list|"
+        r"menu|message|nav|notice|banner|popup|posts|articles|right|section|signup|text|title|widget|wrap|wrapper|\d+))*")
+# What these hold may be articles of their own, but not this page's.
+OTHERS = re.compile(
+    rf"(?:^|\s){PLACE}(?:ad|ads|advert\w*|sponsor\w*|promo\w*|sidebar|widget|related|recommended|recommendations|comments?|"
+    rf"disqus|replies|complementary){KIND}(?=$|\s)", re.I)
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumb\w*|sidebar\w*|widget\w*|"
-    r"footer|header|masthead|cookie\w*|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|"
-    r"recommend\w*|comments?|comment-\w+|disqus|replies|login|search|pagination|pager|copyright|complementary|"
-    r"contentinfo|navigation)(?=$|[\s_-])", re.I)
+    rf"(?:^|\s){PLACE}(?:banner|nav|navbar|navigation|menu|menubar|breadcrumbs?|footer|header|masthead|cookies?|consent|notice|"
+    rf"popup|modal|newsletter|subscribe|share|sharing|social|login|search|pagination|pager|copyright|contentinfo){KIND}(?=$|\s)",
+    re.I)
+# Their ids are made from titles.
+TITLED = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}
 
 # Elements that a new element closes when it opens.
 CLOSED_BY = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
@@ -44,8 +52,8 @@ def read_blocks(page: str) -> list[tuple[str, float, int, tuple[int, ...]]]:
     """``(text, price, characters in links, element path)`` of each block in page order; the price is
     what the block's place says for content, less what it says against."""
     blocks, parts = [], []
-    # Open elements: name, number, price from here inwards.
-    path: list[tuple[str, int, float]] = [("", 0, 0.0)]
+    # Open elements: name, number, price from here inwards, whether articles in here are boilerplate too.
+    path: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]
     linked = in_link = 0
     count = 0
 
@@ -91,14 +99,24 @@ def read_blocks(page: str) -> list[tuple[str, float, int, tuple[int, ...]]]:
                 while path[-1][0] in shuts:
                     path.pop()
                 count += 1
-                price = path[-1][2] + CONTENT.get(name, 0) - BOILERPLATE.get(name, 0)
+                outer, aside = path[-1][2:]
+                # The page's own article counts as such whatever the layout around it is called.
+                if name in CONTENT and not aside:
+                    outer = max(outer, 0)
+                price = outer + CONTENT.get(name, 0) - BOILERPLATE.get(name, 0)
                 # A header inside the article is the article's own.
-                if name == "header" and path[-1][2] > 0:
-                    price = path[-1][2]
-                marks = " ".join(filter(None, (x for m in NAMES.findall(tag[3]) for x in m)))
-                if marks and name not in ("body", "html", "article", "main") and MARKS.search(marks):
-                    price -= 12
-                path.append((name, count, price))
+                if name == "header" and outer > 0:
+                    price = outer
+                # A form or header around an article is the whole page's.
+                aside = aside or name in BOILERPLATE and name not in ("form", "header")
+                if name not in ("body", "html", "article", "main"):
+                    marks = " ".join(x for kind, *values in NAMES.findall(tag[3]) for x in values
+                                     if not (name in TITLED and kind.lower() == "id"))
+                    others = bool(OTHERS.search(marks))
+                    if others or MARKS.search(marks):
+                        price -= 12
+                    aside = aside or others
+                path.append((name, count, price, aside))
     close_block()
     return blocks
 

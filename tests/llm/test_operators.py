@@ -175,6 +175,16 @@ def test_main_text(spark):
     assert [r["text"] for r in extract_text(pages).orderBy("page_id").collect()][1:3] == ["", ""]
 
 
+@pytest.mark.parametrize("layout", ["has-sidebar", "no-comments layout", "menu", "modal", "content with-related"])
+def test_layout_names_keep_the_article(layout):
+    page = (f"<body><div class='{layout}'><article><h1>Title</h1><p>First text.</p><h2 id='related-work'>Related work</h2><p>Second."
+            "</p><section id=search><h2 id=search>Search</h2><p>Third.</p></section></article>"
+            "<div class='related-posts'><article><p>Another page</p></article></div>"
+            "<aside><article><p>Teaser</p></article></aside><div id='comments' class='comments-area'><article><p>Nice post</p>"
+            "</article></div></div></body>")
+    assert main_text(page) == "Title\nFirst text.\nRelated work\nSecond.\nSearch\nThird."
+
+
 def test_minimum_cut_equals_brute_force():
     rng = np.random.default_rng(1)
     for _ in range(60):
