@@ -1,24 +1,25 @@
 """Likelihood of whole texts under a hidden Markov language model.
 
-Hidden states stand for kinds of text, such as languages, and emit words. Frequent words are symbols
-of their own; each rarer word is emitted as a class (its last letter) and then drawn from that
-class by its corpus count, so the model knows the whole vocabulary while its tables stay small.
+Hidden states stand for kinds of text, such as languages, and emit words. Every training word has
+its own rate in every state. Frequent words are symbols of tables that each task holds; a rarer word
+is emitted as a class (its last letter) and then drawn from that class by the state's own counts of
+the word, which lie in a table joined by word and grow with the corpus.
 Training gathers Baum-Welch counts from all partitions: first from one slice of the corpus after
-another, each improving the model at once, then from everything.
+another, each improving the tables of symbols at once, then twice from everything, for all words.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.words import frequent, stored_counts, utf8
+from tabulon.llm.words import TASK_WORDS, frequent, stored_counts, utf8
 from tabulon.session import materialize
 
 STATES = 8
@@ -34,6 +35,13 @@ SLICES = 8
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
+# A word's occurrences are split over the states in steps of 1 / UNIT, four states to a long. Its class's
+# split weighs as much as PRIOR occurrences.
+UNIT = 65535
+PRIOR = 1.0
+SPLIT = [f"split{i}" for i in range(STATES // 4)]
+SEEN = [f"seen{k}" for k in range(STATES)]
+
 
 def _class(word: bytes) -> int:
     return word[-1] - 96 if 97 <= word[-1] <= 122 else 0
@@ -44,12 +52,14 @@ def _encode(vocabulary, end: int, log_class: np.ndarray):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, logs = vocabulary.value
         for batch in batches:
-            out = [[] for _ in range(6)]
+            out = [[] for _ in range(8)]
             for text in utf8(batch.column("text")):
                 words = text.lower().split()
                 places = [rank.get(w, -1) for w in words]
                 at = np.array(places + [-2])
-                rare = Counter(w for w, p in zip(words, places) if p < 0)
+                rare = {w: 0 for w, p in zip(words, places) if p < 0}
+                rare = {w: -1 - i for i, w in enumerate(rare)}
+                own = [rare[w] if p < 0 else p - end for w, p in zip(words, places) if p < 0 or p >= end]
                 classes = np.array([_class(w) if p < 0 or p >= end else -1 for w, p in zip(words, places)] + [-1])
                 symbols = np.where(at >= 0, at, end)
                 symbols[classes >= 0] = end + 1 + classes[classes >= 0]
@@ -57,13 +67,14 @@ def _encode(vocabulary, end: int, log_class: np.ndarray):
                 shared = logs[at[known]].sum()
                 of_class = (logs[at[known & (classes >= 0)]].sum(), log_class[classes[classes >= 0]].sum())
                 for column, x in zip(out, (symbols.astype(np.uint16).tobytes(), len(at), int(known.sum()), float(shared),
-                                           float(of_class[0] - of_class[1]), [{"word": w, "n": n} for w, n in rare.items()])):
+                                           float(of_class[0] - of_class[1]), np.array(own, np.int32).tobytes(),
+                                           len(rare), list(rare))):
                     column.append(x)
-            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
-                     pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))]
+            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.int32(),
+                     pa.list_(pa.binary())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in ("row", "doc_id", "learn")] + [pa.array(x, k) for x, k in zip(out, kinds)],
-                ["row", "doc_id", "learn", "symbols", "n_tokens", "n_known", "shared", "within", "rare"])
+                ["row", "doc_id", "learn", "symbols", "n_tokens", "n_known", "shared", "within", "own", "n_rare", "rare"])
 
     return encode
 
@@ -77,8 +88,8 @@ class Model:
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return self.start, self.move, self.emit
 
-    def log10(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Likelihood of whole symbol sequences by the scaled forward recursion."""
+    def log10(self, texts: list[np.ndarray], rates: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """Likelihood of whole symbol sequences by the scaled forward recursion; for ``rates`` see ``Words``."""
         sizes = np.array([len(x) for x in texts])
         order = np.argsort(-sizes, kind="stable")
         flat, begin = np.concatenate(texts), np.concatenate([[0], np.cumsum(sizes)[:-1]])[order]
@@ -87,6 +98,7 @@ class Model:
         a = None
         for t, n in enumerate(active):
             a = (np.tile(self.start, (n, 1)) if a is None else a[:n] @ self.move) * self.emit[flat[begin[:n] + t]]
+            a *= rates[1][rates[0][begin[:n] + t]]
             scale = a.sum(axis=1)
             a /= scale[:, None]
             total[:n] += np.log10(scale)
@@ -94,9 +106,9 @@ class Model:
         out[order] = total
         return out
 
-    def expected(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def expected(self, texts: list[np.ndarray], rates: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, ...]:
         """Expected starts, moves and emissions of each state, by the forward-backward recursion over
-        stretches of the texts."""
+        stretches of the texts, and the states' shares in each token."""
         flat = np.concatenate(texts)
         begin, sizes, first, at = [], [], [], 0
         for x in texts:
@@ -111,10 +123,15 @@ class Model:
         # A stretch inside a text may begin in any state.
         a = np.where(first[:, None], self.start, 1 / STATES).astype(np.float32)
         move, emit = self.move.astype(np.float32), self.emit.astype(np.float32)
-        symbols = [flat[begin[:n] + t] for t, n in enumerate(active)]
+        places = [begin[:n] + t for t, n in enumerate(active)]
+        symbols = [flat[p] for p in places]
+
+        def emitted(t: int) -> np.ndarray:
+            return emit[symbols[t]] if rates is None else emit[symbols[t]] * rates[1][rates[0][places[t]]]
+
         forward, scales = [], []
         for t, n in enumerate(active):
-            a = (a if t == 0 else a[:n] @ move) * emit[symbols[t]]
+            a = (a if t == 0 else a[:n] @ move) * emitted(t)
             scale = a.sum(axis=1, keepdims=True)
             a = a / scale
             forward.append(a)
@@ -124,7 +141,7 @@ class Model:
         for t in range(len(active) - 1, -1, -1):
             if t < len(active) - 1:
                 n = active[t + 1]
-                ahead = emit[symbols[t + 1]] * b / scales[t + 1]
+                ahead = emitted(t + 1) * b / scales[t + 1]
                 moves += forward[t][:n].T @ ahead
                 b = np.ones((active[t], STATES), np.float32)
                 b[:n] = ahead @ move.T
@@ -132,24 +149,111 @@ class Model:
         starts = forward[0][first].sum(axis=0)
         state, symbol = np.concatenate(forward), np.concatenate(symbols)
         emissions = np.stack([np.bincount(symbol, state[:, k], len(emit)) for k in range(STATES)], axis=1)
-        return starts, moves * self.move, emissions
+        tokens = np.empty_like(state)
+        tokens[np.concatenate(places)] = state
+        return starts, moves * self.move, emissions, tokens
+
+
+class Words:
+    """The states' own rates of words that are not symbols.
+
+    A batch's words have places: first those that every task holds (``n`` and ``split``, by rank), then
+    the joined ones of each text. ``rates`` gives a factor for each state's emission of the class.
+    """
+
+    def __init__(self, first_class: int, n: np.ndarray, split: np.ndarray, of_class: np.ndarray, scale: np.ndarray):
+        self.first_class, self.n, self.split, self.of_class, self.scale = first_class, n, split, of_class, scale
+
+    @staticmethod
+    def places(batch: pa.RecordBatch, held: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place of each token that is not a symbol, its text, and where each text's joined words begin."""
+        own = [np.frombuffer(x, np.int32) for x in batch.column("own").to_pylist()]
+        begin = held + np.concatenate([[0], np.cumsum(batch.column("n_rare").to_numpy(), dtype=np.int64)])
+        text = np.repeat(np.arange(len(own)), [len(x) for x in own])
+        own = np.concatenate(own)
+        return np.where(own >= 0, own, begin[text] - 1 - own), text, begin
+
+    def rates(self, batch: pa.RecordBatch, flat: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray, np.ndarray]:
+        """For each token of ``flat`` a row of factors, these rows, and for each joined token its text and
+        the training count of its word."""
+        place, text, begin = self.places(batch, len(self.n))
+        n, split = np.zeros(begin[-1]), np.zeros((begin[-1], STATES), np.float32)
+        n[:len(self.n)], split[:len(self.n)] = self.n, self.split
+        met = batch.column("met")
+        sizes = met.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        found = met.flatten()
+        if len(found):
+            at = np.repeat(begin[:-1], sizes) + found.field("i").to_numpy()
+            n[at] = found.field("n").to_numpy()
+            split[at] = unpacked([found.field(c).to_numpy() for c in SPLIT])
+        own = np.flatnonzero(flat >= self.first_class)
+        c, times = flat[own] - self.first_class, n[place][:, None]
+        factors = np.ones((len(own) + 1, STATES), np.float32)
+        factors[1:] = (times * split[place] + PRIOR * self.of_class[c]) / (times + PRIOR) * self.scale[c]
+        row = np.zeros(len(flat), np.int32)
+        row[own] = np.arange(1, len(own) + 1)
+        joined = place >= len(self.n)
+        return (row, factors), text[joined], n[place[joined]]
+
+
+def unpacked(columns: list[np.ndarray]) -> np.ndarray:
+    """Shares of the states from their packed columns."""
+    return np.stack(columns, axis=1).astype("<i8").view("<u2").astype(np.float32) / UNIT
 
 
 def _sequences(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [np.frombuffer(x, np.uint16) for x in batch.column("symbols").to_pylist()]
 
 
-def _gather(texts: DataFrame, model: Model, width: int) -> np.ndarray:
-    """Baum-Welch counts of ``texts`` as one array: starts, moves, emissions."""
-    shared = texts.sparkSession.sparkContext.broadcast(model.tables())
+def _gather(texts: DataFrame, model: Model, width: int, words: Words | None = None, vocabulary=None) -> tuple[np.ndarray, DataFrame | None]:
+    """Baum-Welch counts of ``texts`` as one array: starts, moves, emissions. With a ``vocabulary`` also a
+    table of each state's counts of every word that is not a symbol."""
+    shared = texts.sparkSession.sparkContext.broadcast((model.tables(), words))
     size = STATES + STATES * STATES + width * STATES
+    end = width - CLASSES - 1
+    names = ["word", "n", *SEEN]
+
+    def steps(x: np.ndarray) -> pa.Array:
+        return pa.array(np.rint(UNIT * x).astype(np.int64))
+
+    def merged(tables: list[pa.Table]) -> pa.RecordBatch:
+        table = pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([(c, "sum") for c in names[1:]])
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(len(table), pa.int32()), table["word"].combine_chunks(), table["n_sum"].combine_chunks(),
+             *[steps(table[f"{c}_sum"].to_numpy()) for c in SEEN]], ["place", *names])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, model = np.zeros(size), Model(*shared.value)
+        total, (tables, words) = np.zeros(size), shared.value
+        model, seen, rows = Model(*tables), [], 0
+        held = pa.array(list(vocabulary.value[0])[end:], pa.binary()) if vocabulary else None
         for batch in batches:
             for i in range(0, batch.num_rows, 1000):
-                total += np.concatenate([x.ravel() for x in model.expected(_sequences(batch.slice(i, 1000)))])
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], ["counts"])
+                part = batch.slice(i, 1000)
+                sequences = _sequences(part)
+                rates = words.rates(part, np.concatenate(sequences))[0] if words else None
+                *sums, tokens = model.expected(sequences, rates)
+                total += np.concatenate([x.ravel() for x in sums])
+                if vocabulary:
+                    place, _, begin = Words.places(part, len(held))
+                    tokens = tokens[np.concatenate(sequences) > end]
+                    n = np.bincount(place, minlength=begin[-1])
+                    met = np.flatnonzero(n)
+                    found = pa.concat_arrays([held, part.column("rare").flatten()]).take(pa.array(met))
+                    split = [np.bincount(place, tokens[:, k], begin[-1])[met].astype(float) for k in range(STATES)]
+                    seen.append(pa.table([found, pa.array(n[met]), *map(pa.array, split)], names))
+                    rows += len(met)
+                    if rows > TASK_WORDS:
+                        yield merged(seen)
+                        seen, rows = [], 0
+        if seen:
+            yield merged(seen)
+        if vocabulary:
+            rows = len(total) // STATES
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(rows), pa.int32()), pa.nulls(rows, pa.binary()), pa.nulls(rows, pa.int64()),
+                 *[steps(x) for x in total.reshape(rows, STATES).T]], ["place", *names])
+        else:
+            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], ["counts"])
 
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(size)
@@ -157,13 +261,63 @@ def _gather(texts: DataFrame, model: Model, width: int) -> np.ndarray:
             total += np.frombuffer(x.as_buffer(), np.float32)
         return pa.table({"counts": pa.array([total.astype(np.float32).tobytes()])})
 
-    parts = (texts.select("symbols").mapInArrow(count, "counts binary")
-             .groupBy(F.pmod(F.xxhash64("counts"), F.lit(16)).alias("part")).applyInArrow(add, "counts binary").collect())
-    return sum((np.frombuffer(r["counts"], np.float32).astype(float) for r in parts), np.zeros(size))
-
-
-def train(texts: DataFrame, usual: np.ndarray) -> Model:
-    """A model of ``texts(symbols, slice)``; ``usual`` has each symbol's share of the corpus."""
+    if not vocabulary:
+        parts = (texts.select("symbols").mapInArrow(count, "counts binary")
+                 .groupBy(F.pmod(F.xxhash64("counts"), F.lit(16)).alias("part")).applyInArrow(add, "counts binary").collect())
+        return sum((np.frombuffer(r["counts"], np.float32).astype(float) for r in parts), np.zeros(size)), None
+    # Counts in whole steps take little room in the shuffle. The array travels along, a row for each place.
+    found = materialize(
+        texts.select("symbols", "own", "n_rare", "rare", *["met"] * bool(words))
+        .mapInArrow(count, "place int, word binary, n bigint, " + ", ".join(f"{c} bigint" for c in SEEN))
+        .groupBy("place", "word").agg(*[F.sum(c).alias(c) for c in ("n", *SEEN)]), "state-counts")
+    total = np.zeros((size // STATES, STATES))
+    for place, *row in found.where("place IS NOT NULL").select("place", *SEEN).collect():
+        total[place] = row
+    split = [F.least(F.round(F.col(c) / F.col("n")), F.lit(UNIT)).cast("bigint") for c in SEEN]
+    packed = [reduce(Column.bitwiseOR, [F.shiftleft(x, 16 * j) for j, x in enumerate(split[4 * i:4 * i + 4])]).alias(c)
+              for i, c in enumerate(SPLIT)]
+    return total.ravel() / UNIT, found.where("word IS NOT NULL").select("word", "n", *packed)
+
+
+def _class_of(word: Column) -> Column:
+    return F.instr(F.lit(LETTERS), F.right(word.cast("string"), F.lit(1)))
+
+
+def _words(table: DataFrame, vocabulary, least: int, end: int, log_class: np.ndarray) -> Words:
+    """What every task needs of ``table(word, n, split...)``: the words of the vocabulary, which occur ``least``
+    times or more, and sums that make each state's rates of a class add up to one."""
+    rank = vocabulary.value[0]
+    n, split = np.zeros(len(rank) - end), np.zeros((len(rank) - end, STATES), np.float32)
+    held = table.where(F.col("n") >= least).collect()
+    if held:
+        at = [rank[bytes(r["word"])] - end for r in held]
+        n[at], split[at] = [r["n"] for r in held], unpacked([np.array([r[c] for r in held]) for c in SPLIT])
+    shares = [F.shiftrightunsigned(F.col(c), 16 * j).bitwiseAND(F.lit(UNIT)) / UNIT for c in SPLIT for j in range(4)]
+    weight = (F.col("n") + 0.5) / (F.col("n") + PRIOR)
+    sums = table.groupBy(_class_of(F.col("word")).alias("c")).agg(
+        F.sum(weight).alias("weight"), F.array(*[F.sum(F.col("n") * x) for x in shares]).alias("seen"),
+        F.array(*[F.sum(weight * F.col("n") * x) for x in shares]).alias("own")).collect()
+    weights, seen, own = np.zeros((CLASSES, 1)), np.full((CLASSES, STATES), 1e-3), np.zeros((CLASSES, STATES))
+    for r in sums:
+        weights[r["c"]] = r["weight"]
+        seen[r["c"]] += r["seen"]
+        own[r["c"]] = r["own"]
+    of_class = seen / seen.sum(axis=1, keepdims=True)
+    # One more word stands for all that training did not meet.
+    total = own + PRIOR * of_class * weights + 0.5 * of_class
+    return Words(end + 1, n, split, of_class, 10 ** log_class[:, None] / total)
+
+
+def _with_states(texts: DataFrame, table: DataFrame) -> DataFrame:
+    """``texts`` with what ``table`` holds of the words that tasks do not hold themselves."""
+    met = (texts.select("row", F.posexplode("rare").alias("i", "word")).join(table, "word")
+           .groupBy("row").agg(F.collect_list(F.struct("i", "n", *SPLIT)).alias("met")))
+    return texts.join(met, "row", "left")
+
+
+def train(texts: DataFrame, usual: np.ndarray, vocabulary, least: int, log_class: np.ndarray) -> tuple[Model, Words, DataFrame]:
+    """A model of ``texts``, with the states' rates of all words that are not symbols: what tasks hold of
+    them and the whole table. ``usual`` has each symbol's share of the corpus."""
     width = len(usual)
     noise = np.random.default_rng(1).uniform(0.2, 1.8, (width, STATES))
     move = np.full((STATES, STATES), 0.05 / STATES) + 0.95 * np.eye(STATES)
@@ -178,11 +332,15 @@ def train(texts: DataFrame, usual: np.ndarray) -> Model:
     emit = usual[:, None] * noise
     model, counts = Model(np.full(STATES, 1 / STATES), move, emit / emit.sum(axis=0)), None
     for i in range(SLICES):
-        new = _gather(texts.where(F.col("slice") == i), model, width)
+        new, _ = _gather(texts.where(F.col("slice") == i), model, width)
         counts = new if counts is None else counts + (new - counts) * (i + 1) ** -0.6
         if counts.any():
             model = model_of(counts)
-    return model_of(_gather(texts, model, width))
+    # The first pass gives every word rates of its own, the second lets them decide on the states.
+    counts, table = _gather(texts, model, width, None, vocabulary)
+    model, words = model_of(counts), _words(table, vocabulary, least, width - CLASSES - 1, log_class)
+    counts, table = _gather(_with_states(texts, table), model, width, words, vocabulary)
+    return model_of(counts), _words(table, vocabulary, least, width - CLASSES - 1, log_class), table
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -198,8 +356,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     ends = rows.where("learn").count()
     common = sorted(((-r["n"], bytes(r["word"])) for r in frequent(counts, SHARED_WORDS).collect()))
     end = min(SYMBOLS, len(common))
-    last = F.right(F.col("word").cast("string"), F.lit(1))
-    by_class = counts.groupBy(F.instr(F.lit(LETTERS), last).alias("c")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
+    by_class = counts.groupBy(_class_of(F.col("word")).alias("c")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     tokens = sum(r["n"] for r in by_class) + ends
     words = sum(r["words"] for r in by_class) + (ends > 0)
     # What is left of each class once the symbols of their own are taken out.
@@ -216,25 +373,28 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = materialize(
         rows.mapInArrow(_encode(shared, end, log_class), f"row bigint, doc_id {kind}, learn boolean, symbols binary, "
-                        "n_tokens bigint, n_known bigint, shared double, within double, rare array<struct<word:binary,n:bigint>>")
+                        "n_tokens bigint, n_known bigint, shared double, within double, own binary, n_rare int, rare array<binary>")
         .withColumn("slice", F.pmod(F.xxhash64("row"), F.lit(SLICES))), "symbol-texts")
-    tables = spark.sparkContext.broadcast(train(texts.where("learn"), usual / usual.sum()).tables())
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Model(*tables.value)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(model.log10(_sequences(batch)))], ["row", "hidden"])
-
-    hidden = texts.select("row", "symbols").mapInArrow(score, "row bigint, hidden double")
-    times = F.coalesce("c", F.lit(0))
-    rare = (texts.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.n")
-            .join(counts.select("word", F.col("n").alias("c")), "word", "left").groupBy("row")
-            .agg(F.sum(F.col("n") * F.log10(times + 0.5)).alias("rare"), F.sum(F.when(times > 0, F.col("n")).otherwise(0)).alias("met")))
-    own = F.coalesce("rare", F.lit(0.0))
+    model, words_held, table = train(texts.where("learn"), usual / usual.sum(), shared, -common[-1][0] if common else 1, log_class)
+    tables = spark.sparkContext.broadcast((model.tables(), words_held))
     base = math.log10(tokens + 0.5 * (words + 1))
     end_known, end_log = int(ends > 0), float(logs[-1])
-    return (texts.drop("rare").join(hidden, "row").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("met", F.lit(0)) + end_known).alias("n_known"),
-        F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("shared") + own + end_log - F.col("n_tokens") * base).alias("base_score"),
-        (F.col("hidden") + F.col("within") + own).alias("score")))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, words = Model(*tables.value[0]), tables.value[1]
+        for whole in batches:
+            for i in range(0, whole.num_rows, 1000):
+                batch = whole.slice(i, 1000)
+                sequences = _sequences(batch)
+                rates, text, times = words.rates(batch, np.concatenate(sequences))
+                n_tokens, n_known, shared, within = (batch.column(c).to_numpy() for c in ("n_tokens", "n_known", "shared", "within"))
+                own = np.bincount(text, np.log10(times + 0.5), len(sequences))
+                met = np.bincount(text, times > 0, len(sequences)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), batch.column("n_tokens"), pa.array(n_known + met + end_known),
+                     pa.array(np.full(len(sequences), tokens, np.int64)), pa.array(shared + own + end_log - n_tokens * base),
+                     pa.array(model.log10(sequences, rates) + within + own)],
+                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return (_with_states(texts, table).select("doc_id", "symbols", "n_tokens", "n_known", "shared", "within", "own", "n_rare", "met")
+            .mapInArrow(score, f"doc_id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"))

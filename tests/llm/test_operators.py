@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabulon.llm import markov
 from tabulon.llm.html_text import extract_text, main_text, source_side
 from tabulon.llm.markov import score_texts
 from tabulon.llm.mixing import mix_sources
@@ -166,6 +167,19 @@ def test_likelihood_beats_unigrams_on_held_out_texts(spark):
     assert all(r["score"] < 0 for r in got) and len(got) == 402
 
 
+def test_states_know_words_beyond_the_shared_tables(spark, monkeypatch):
+    # Two made-up languages whose words all end alike; tasks hold few of them.
+    monkeypatch.setattr(markov, "SYMBOLS", 20)
+    monkeypatch.setattr(markov, "SHARED_WORDS", 60)
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"{'ab'[i % 2]}{x}e" for x in rng.integers(0, 300, 60)) for i in range(600)]
+    got = score_texts(docs(spark, texts), F.col("doc_id") % 5 != 1).collect()
+    held = [r for r in got if r["doc_id"] % 5 == 1]
+    gain = sum(r["score"] - r["base_score"] for r in held) / sum(r["n_tokens"] for r in held)
+    # Knowing the language halves the words to choose from.
+    assert 0.2 < gain < 0.35
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title><script>if (a < b) x('</p>')</script></head><body><nav><a href='/'>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><article><h1>A &amp; B</h1><p>First <b>bold</b>\n text.<p>Short."
