@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.llm.byte_pairs import decode_tokens, encode_texts
 from tabulon.llm.html_text import extract_text
 from tabulon.llm.markov import score_texts
 from tabulon.llm.mixing import mix_sources
@@ -54,6 +55,16 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         "over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document's token ids and of the text that they decode to."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
+    ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
+    return decode_tokens(encoded, vocabulary).select(
+        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences; a token is a word."""
     docs = read_table(spark, data_dir, "documents")
