@@ -12,19 +12,21 @@ Time grows with a word's length only, whatever the word.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tabulon.llm.words import utf8
 
-# White-space pieces, words and pairs of tokens that a task remembers.
-REMEMBERED = 400_000
+# White-space pieces, words and pairs of tokens that a Python process remembers; of pieces, twice as many.
+REMEMBERED = 250_000
 # Stands for the end of a word, whose last character is a symbol of its own. Byte-level
 # tokenizers write no line end into their symbols.
 END = "\n"
@@ -80,15 +82,19 @@ class PieceIds(dict):
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        tokenizer, model = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)["model"]
+        tokenizer, file = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
+        model = file["model"]
         self.normalize = tokenizer.normalizer.normalize_str
-        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self.special = ahocorasick.Automaton()
-        for i, token in tokenizer.get_added_tokens_decoder().items():
-            self.special.add_word(token.content, (i, len(token.content)))
-        self.special.make_automaton()
+        self.pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.ascii_words = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.lower = self.normalize("A") == "a"
+        self.special = {token["content"]: array("i", [token["id"]]).tobytes() for token in file["added_tokens"]}
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self.around_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})").split if longest_first else None
         self.fits = Neighbours(model)
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
+        # Pieces last used before the newest ``REMEMBERED`` came in: frequent ones are taken back from here.
+        self.older: dict[bytes, bytes] = {}
         suffix = model["end_of_word_suffix"] or ""
         self.word_end = END if suffix else ""
         self.tokens = ahocorasick.Automaton()
@@ -102,25 +108,37 @@ class PieceIds(dict):
         self.tokens.make_automaton()
 
     def __missing__(self, piece: bytes) -> bytes:
-        for held in (self, self.words, self.fits):
-            if len(held) > REMEMBERED:
-                held.clear()
-        text, ids, at = piece.decode(), [], 0
-        for last, (i, length) in self.special.iter_long(text) if len(self.special) else ():
-            ids += self.plain(text[at:last + 1 - length]) + [i]
-            at = last + 1
-        found = self[piece] = np.array(ids + self.plain(text[at:]), np.int32).tobytes()
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        found = self.older.get(piece)
+        if found is None:
+            text = piece.decode()
+            parts = self.around_special(text) if self.around_special else [text]
+            found = b"".join(self.special.get(part) or self.plain(part) for part in parts)
+        self[piece] = found
         return found
 
-    def plain(self, text: str) -> list[int]:
+    def plain(self, text: str) -> bytes:
         """Ids of a text without special tokens."""
-        ids = []
-        for word, _ in self.split(self.normalize(text)) if text else ():
-            if word not in self.words:
-                self.words[word] = self.encode(word + self.word_end)
-            ids += self.words[word]
+        for held in (self.words, self.fits):
+            if len(held) > REMEMBERED:
+                held.clear()
+        ids = b""
+        for word in self.split(text):
+            known = self.words.get(word)
+            if known is None:
+                known = self.words[word] = array("i", self.encode(word + self.word_end)).tobytes()
+            ids += known
         return ids
 
+    def split(self, text: str) -> list[str]:
+        """The words of a piece in the tokenizer's byte symbols. Of printable ASCII each character is its
+        own symbol and only its case may change, which spares the library's calls."""
+        if text.isascii() and text.isprintable():
+            return self.ascii_words(text.lower() if self.lower else text)
+        return [word for word, _ in self.pre_tokenize(self.normalize(text))]
+
     def encode(self, word: str) -> list[int]:
         """Ids of one word in the tokenizer's byte symbols."""
         size, fits = self.size, self.fits
@@ -142,14 +160,18 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     """``(id_col, token_ids array<int>)``, one row per row of ``docs``, without begin or end tokens.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file of a byte-level pair encoding that drops white
-    space; only the driver reads it. The strings of special tokens inside a text become those tokens.
+    space and splits words by a pattern; only the driver reads it. The strings of special tokens inside a text become those tokens.
     A null text counts as empty and has no ids. Repeated ids keep a row each; other columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
+        tokenizer = docs.sparkSession.sparkContext.broadcast({"file": file.read()})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = PieceIds(tokenizer.value)
+        # A process keeps the broadcast value, so its next task finds the pieces encoded so far.
+        held = tokenizer.value
+        if "ids" not in held:
+            held["ids"] = PieceIds(held["file"])
+        ids = held["ids"]
         for batch in batches:
             found = [b"".join(map(ids.__getitem__, text.split())) for text in utf8(batch.column(1))]
             ends = np.cumsum([0] + [len(x) // 4 for x in found])
