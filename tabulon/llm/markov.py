@@ -164,6 +164,10 @@ class Words:
     def __init__(self, first_class: int, n: np.ndarray, split: np.ndarray, of_class: np.ndarray, scale: np.ndarray):
         self.first_class, self.n, self.split, self.of_class, self.scale = first_class, n, split, of_class, scale
 
+    def tables(self) -> tuple:
+        """What the constructor takes. Broadcasts hold only plain values, as executors may lack this package."""
+        return self.first_class, self.n, self.split, self.of_class, self.scale
+
     @staticmethod
     def places(batch: pa.RecordBatch, held: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Place of each token that is not a symbol, its text, and where each text's joined words begin."""
@@ -208,7 +212,7 @@ def _sequences(batch: pa.RecordBatch) -> list[np.ndarray]:
 def _gather(texts: DataFrame, model: Model, width: int, words: Words | None = None, vocabulary=None) -> tuple[np.ndarray, DataFrame | None]:
     """Baum-Welch counts of ``texts`` as one array: starts, moves, emissions. With a ``vocabulary`` also a
     table of each state's counts of every word that is not a symbol."""
-    shared = texts.sparkSession.sparkContext.broadcast((model.tables(), words))
+    shared = texts.sparkSession.sparkContext.broadcast((model.tables(), words and words.tables()))
     size = STATES + STATES * STATES + width * STATES
     end = width - CLASSES - 1
     names = ["word", "n", *SEEN]
@@ -376,12 +380,12 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                         "n_tokens bigint, n_known bigint, shared double, within double, own binary, n_rare int, rare array<binary>")
         .withColumn("slice", F.pmod(F.xxhash64("row"), F.lit(SLICES))), "symbol-texts")
     model, words_held, table = train(texts.where("learn"), usual / usual.sum(), shared, -common[-1][0] if common else 1, log_class)
-    tables = spark.sparkContext.broadcast((model.tables(), words_held))
+    tables = spark.sparkContext.broadcast((model.tables(), words_held.tables()))
     base = math.log10(tokens + 0.5 * (words + 1))
     end_known, end_log = int(ends > 0), float(logs[-1])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, words = Model(*tables.value[0]), tables.value[1]
+        model, words = Model(*tables.value[0]), Words(*tables.value[1])
         for whole in batches:
             for i in range(0, whole.num_rows, 1000):
                 batch = whole.slice(i, 1000)
