@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.labels import flag
-from tabulon.operators.profiling import nearest_quantiles
+from tabulon.operators.profiling import approx_quantiles
 from tabulon.operators.ranking import running_total
 
 PERCENTS = list(range(1, 101))
@@ -75,9 +75,9 @@ def moments(values: DataFrame, col: str, baseline: float, threshold: float) -> D
 
 
 def approx_percentiles(values: DataFrame, col: str, percents: Sequence[int], rank_error: float) -> DataFrame:
-    """``(p, value)`` for each of ``percents`` by ``nearest_quantiles``: one pass, bounded memory. No rows
+    """``(p, value)`` for each of ``percents`` by ``approx_quantiles``: one pass, bounded memory. No rows
     for an empty column."""
-    picks = nearest_quantiles(F.col(col), [p / 100.0 for p in percents], rank_error)
-    rows = values.filter(F.col(col).isNotNull()).agg(F.array(*[
-        F.struct(F.lit(int(p)).alias("p"), v.cast("double").alias("value")) for p, v in zip(percents, picks)]).alias("_all"))
-    return rows.select(F.inline("_all")).filter(F.col("value").isNotNull())
+    found = approx_quantiles(values, [], col, [p / 100.0 for p in percents], rank_error)
+    wanted = F.array(*[F.lit(int(p)) for p in percents])
+    return found.select(F.posexplode("quantiles").alias("at", "value")).select(
+        F.get(wanted, F.col("at")).alias("p"), F.col("value").cast("double"))

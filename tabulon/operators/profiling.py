@@ -73,27 +73,20 @@ def describe(df: DataFrame, keys: Sequence[str], value: str,
     return out.select(*keys, "count", "mean", "std", "min", *cols, "max")
 
 
-def nearest_quantiles(value: Column, quantiles: Sequence[float], rank_error: float) -> list[Column]:
-    """Aggregates that give, for each ``q``, an input value whose 0-based rank lies within ``rank_error * n``
-    of ``q * (n - 1)``, or within half a rank where that is more.
+def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
+                     quantiles: Sequence[float], rank_error: float) -> DataFrame:
+    """``(*keys, n, quantiles)``: for each group and each ``q`` an input value whose 0-based rank lies within
+    ``rank_error * n`` of ``q * (n - 1)``, or within half a rank where that is more.
 
-    A sketch of bounded size is asked for ``4 / rank_error`` evenly spaced quantiles, and the one
-    nearest to the wanted rank is taken: the same rule for groups of every size.
+    One pass in bounded memory: a sketch is asked once for ``4 / rank_error`` evenly spaced quantiles, and of
+    these the one nearest to each wanted rank is taken, the same rule for groups of every size.
     """
     steps = math.ceil(4 / rank_error)
     grid = F.percentile_approx(value, [i / steps for i in range(steps + 1)], math.ceil(10 / rank_error))
-    n = F.count(value)
-    return [F.get(grid, F.round((F.round(F.lit(q) * (n - 1)) + 0.5) * steps / n).cast("int")) for q in quantiles]
-
-
-def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                     quantiles: Sequence[float], rank_error: float) -> DataFrame:
-    """``n`` and the ``nearest_quantiles`` of each group, in bounded memory and one pass."""
-    v = F.col(value)
-    names = [f"p{int(round(x * 100))}" for x in quantiles]
-    picks = nearest_quantiles(v, quantiles, rank_error)
-    return _non_null(df, keys).filter(v.isNotNull()).groupBy(*keys).agg(
-        F.count(v).alias("n"), *[p.alias(nm) for p, nm in zip(picks, names)])
+    found = _non_null(df, [*keys, value]).groupBy(*keys).agg(F.count(value).alias("n"), grid.alias("_grid"))
+    n = F.col("n")
+    picks = [F.get("_grid", F.round((F.round(F.lit(q) * (n - 1)) + 0.5) * steps / n).cast("int")) for q in quantiles]
+    return found.select(*keys, "n", F.when(n > 0, F.array(*picks)).alias("quantiles"))
 
 
 def shares_within(df: DataFrame, outer: str, inner: str, name: str = "proportion") -> DataFrame:

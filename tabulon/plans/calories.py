@@ -87,7 +87,7 @@ _VECTOR = r"""(SELECT line_id, idx, TRIM(field, ' ')::DOUBLE AS x FROM (
   SELECT line_id, UNNEST(string_split(line, ',')) AS field,
          generate_subscripts(string_split(line, ','), 1) - 1 AS idx
   FROM calorie_lines WHERE line <> '')
- WHERE regexp_full_match(TRIM(field, ' '), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'))"""
+ WHERE regexp_full_match(TRIM(field, ' '), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'))"""
 
 CALORIE_SCAN_SQL = f"SELECT line_id, idx::BIGINT AS idx, x FROM {_VECTOR}"
 

@@ -81,7 +81,8 @@ def age_describe_by_race_sex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_age_quartiles_by_race_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.approx_quantiles(census(spark, data_dir), ["race", "sex"], "age", (0.25, 0.5, 0.75), 0.01)
+    found = P.approx_quantiles(census(spark, data_dir), ["race", "sex"], "age", (0.25, 0.5, 0.75), 0.01)
+    return found.select("race", "sex", "n", *[F.get("quantiles", F.lit(i)).alias(name) for i, name in enumerate(("p25", "p50", "p75"))])
 
 
 def _men(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,13 +55,15 @@ def parse_elements(files: DataFrame, kind: str) -> DataFrame:
     # Settings the parse relies on (repeated keys keep the last value) are fixed into the
     # expression when it is built, so they are applied first.
     prepare_session(files.sparkSession)
-    # The body is read as one field of an object that ends with the file's own id: text after the array
-    # or a body cut short never gets there. Bodies and strings may be of any length.
-    whole = F.concat(F.lit('{"d":'), F.col("body"), F.lit(',"end":'), F.col("file_id").cast("string"), F.lit("}"))
-    read = F.from_json(whole, "d array<variant>, end bigint", {"maxStringLen": "2147483647"})
+    # The body is read as the first element of an array whose second holds the file's own id. A body that
+    # is cut short, followed by other text or not one array never gives exactly these two. Bodies and strings may be of any length.
+    whole = F.concat(F.lit("["), F.col("body"), F.lit(",["), F.col("file_id").cast("string"), F.lit("]]"))
+    read = F.from_json(whole, "array<array<variant>>", {
+        "maxStringLen": "2147483647", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    end = F.try_variant_get(F.get(F.get("_read", F.lit(1)), F.lit(0)), "$", "bigint")
     parsed = (
         spread(files).select("file_id", F.lit(kind).alias("kind"), "batch_no", "file_name", read.alias("_read"))
-        .withColumn("_arr", F.when(F.col("_read.end") == F.col("file_id"), F.col("_read.d")))
+        .withColumn("_arr", F.when((F.size("_read") == 2) & (end == F.col("file_id")), F.get("_read", F.lit(0))))
     )
     return parsed.select(
         *FILE_COLS, F.when(F.col("_arr").isNotNull(), F.size("_arr").cast("bigint")).alias("records"),

@@ -60,12 +60,12 @@ def test_percentiles_independent_of_partitions(spark):
 
 def test_scan_sets_aside_non_numbers(spark):
     from tabulon.sources.calories import scan_numbers
-    # Made-up lines with stray spaces, empty and non-numeric fields.
+    # Made-up lines with stray spaces and line ends, empty and non-numeric fields.
     lines = spark.createDataFrame(
-        [(1, "110, 120 ,n/a,,1e2"), (2, ""), (3, " -5.5,.5,abc")], "line_id bigint, line string")
+        [(1, "110, 120 ,n/a,,1e2"), (2, ""), (3, " -5.5,.5,abc,5.,0.5"), (4, "5\r,6\n")], "line_id bigint, line string")
     values, rejects = scan_numbers(lines)
-    assert rows_of(values) == [(1, 0, 110.0), (1, 1, 120.0), (1, 4, 100.0), (3, 0, -5.5), (3, 1, 0.5)]
-    assert rows_of(rejects) == [(1, 2, "n/a"), (1, 3, ""), (3, 2, "abc")]
+    assert rows_of(values) == [(1, 0, 110.0), (1, 1, 120.0), (1, 4, 100.0), (3, 0, -5.5), (3, 4, 0.5)]
+    assert rows_of(rejects) == [(1, 2, "n/a"), (1, 3, ""), (3, 1, ".5"), (3, 2, "abc"), (3, 3, "5."), (4, 0, "5\r"), (4, 1, "6\n")]
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
