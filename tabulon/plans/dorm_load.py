@@ -184,7 +184,7 @@ def last_wins(records: DataFrame, key: str, values: list[str]) -> DataFrame:
     return records.groupBy(key).agg(latest).select(key, *[F.col(f"_r.{c}").alias(c) for c in values + ORDER])
 
 
-def _provenance(df: DataFrame) -> DataFrame:
+def with_provenance(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("batch_no", "src_batch").withColumnRenamed("file_name", "src_file").withColumnRenamed(
         "pos", "src_pos")
 
@@ -209,7 +209,13 @@ class DormLoad:
 
 def load(room_files: DataFrame, student_files: DataFrame, known_rooms: DataFrame | None = None,
          waited: DataFrame | None = None) -> DormLoad:
-    """Validate both feeds and apply the accepted files.
+    """``load_elements`` of the bodies of both feeds."""
+    return load_elements(parse_elements(room_files, "rooms"), parse_elements(student_files, "students"), known_rooms, waited)
+
+
+def load_elements(room_elements: DataFrame, student_elements: DataFrame, known_rooms: DataFrame | None = None,
+                  waited: DataFrame | None = None) -> DormLoad:
+    """Validate the parsed elements of both feeds and apply the accepted files.
 
     ``known_rooms`` (``id``, ``first_batch``) adds rooms loaded before these files, and ``waited`` the
     ``waiting`` records of earlier loads, whose files are tried again. ``waiting`` holds the records of
@@ -218,7 +224,7 @@ def load(room_files: DataFrame, student_files: DataFrame, known_rooms: DataFrame
     # Each body is parsed once. The typed, checked elements are stored in the shared
     # checkpoint folder because the audit, the violations, the room existence join and the
     # upsert all read them.
-    rchecked = materialize(checked_rooms(parse_elements(room_files, "rooms")), "rooms-checked")
+    rchecked = materialize(checked_rooms(room_elements), "rooms-checked")
     rparsed = file_rows(rchecked)
     rchecked = rchecked.filter(F.col("pos").isNotNull())
     raudit = file_audit(rparsed, rchecked)
@@ -228,7 +234,7 @@ def load(room_files: DataFrame, student_files: DataFrame, known_rooms: DataFrame
     if known_rooms is not None:
         first = first.unionByName(known_rooms.select("id", "first_batch")).groupBy("id").agg(
             F.min("first_batch").alias("first_batch"))
-    typed = materialize(checked_students_base(parse_elements(student_files, "students")), "students-typed")
+    typed = materialize(checked_students_base(student_elements), "students-typed")
     if waited is not None:
         typed = typed.unionByName(waited)
     sbase = with_room_existence(typed, first)
@@ -243,9 +249,9 @@ def load(room_files: DataFrame, student_files: DataFrame, known_rooms: DataFrame
     own = " OR ".join(c for c in typed.columns if c.startswith("f_"))
     refused = records.join(saudit.filter("NOT accepted AND records IS NOT NULL").select("file_id"), "file_id", "left_semi")
     waiting = refused.join(refused.filter(own).select("file_id").distinct(), "file_id", "left_anti")
-    rooms = last_wins(_provenance(raccepted), "id", ["name"]).join(first, "id")
+    rooms = last_wins(with_provenance(raccepted), "id", ["name"]).join(first, "id")
     students = last_wins(
-        _provenance(saccepted).withColumn("room_id", F.col("room_ref").cast("int")), "id",
+        with_provenance(saccepted).withColumn("room_id", F.col("room_ref").cast("int")), "id",
         ["name", "birthday", "sex", "room_id"])
     return DormLoad(rparsed, sparsed, rchecked, schecked, raudit, saudit, rooms, students, waiting)
 
