@@ -9,6 +9,9 @@ from tabulon.operators.joins import salted_equi_join
 
 M, R, V = "matrix_id", "row_id", "v"
 
+# Combinations that one row stands for until they are written out.
+COMBINATIONS_PER_ROW = 10_000
+
 # Values of all pattern sets together that are compared with every matrix row directly.
 SMALL_PATTERNS = 100_000
 
@@ -40,24 +43,27 @@ def diagonal_product(df: DataFrame) -> DataFrame:
     return df.groupBy(M).agg(F.coalesce(F.product(factor), F.lit(1.0)).alias("product"))
 
 
-def cartesian_product(patterns: DataFrame, key: str = "pattern_set") -> DataFrame:
+def cartesian_product(patterns: DataFrame, key: str = "pattern_set", block: int = COMBINATIONS_PER_ROW) -> DataFrame:
     """Every choice of one element from each row of each pattern, rows in row_id order.
 
-    A set's rows travel as one array, and each level of choices is one ``explode`` of it, with no
-    joins. The choices of the first level are dealt over all tasks, so one large set does not stay
-    in one. Equal elements give equal combinations, all kept; a set with an empty row yields nothing.
+    The combinations of a set are numbered, and a number's digits, in a base of its own for each row, name the
+    elements. Any task can so write any range of numbers: ranges of ``block`` are dealt over all tasks, however
+    few or many elements a set's rows have. Equal elements give equal combinations, all kept; a set with an
+    empty row yields nothing. A set may have up to 2^63 - 1 combinations.
     """
+    one = F.lit(1).cast("bigint")
     rows = F.transform(F.sort_array(F.collect_list(F.struct(R, V))), lambda s: s[V])
-    combos = patterns.groupBy(key).agg(rows.alias("_rows")).withColumn(
-        "combo", F.array().cast(patterns.schema[V].dataType))
-    depth = patterns.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    for level in range(depth):
-        grown = F.when(F.size("_rows") > level, F.transform(
-            F.get("_rows", F.lit(level)), lambda e: F.concat("combo", F.array(e)))).otherwise(F.array("combo"))
-        combos = combos.select(key, "_rows", F.explode(grown).alias("combo"))
-        if not level:
-            combos = combos.repartition(patterns.sparkSession.sparkContext.defaultParallelism)
-    return combos.select(key, "combo")
+    count = F.aggregate("_rows", one, lambda n, r: n * F.size(r))
+    # How many combinations of the later rows follow one element of each row.
+    steps = F.transform("_rows", lambda _, i: F.aggregate(F.slice("_rows", i + 2, F.size("_rows")), one, lambda n, r: n * F.size(r)))
+    ranges = (
+        patterns.groupBy(key).agg(rows.alias("_rows")).withColumn("_n", count).where("_n > 0")
+        .select(key, "_rows", "_n", steps.alias("_steps"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1, F.lit(block).cast("bigint"))).alias("_from"))
+        .repartition(patterns.sparkSession.sparkContext.defaultParallelism)
+    )
+    number = F.explode(F.sequence("_from", F.least(F.col("_from") + block, F.col("_n")) - 1))
+    digits = F.expr("transform(_rows, (r, i) -> get(r, cast((_number div _steps[i]) % size(r) AS int)))")
+    return ranges.select(key, "_rows", "_steps", number.alias("_number")).select(key, digits.alias("combo"))
 
 
 def rows_matching_all(rows: DataFrame, patterns: DataFrame, key: str = "pattern_set",

@@ -284,6 +284,43 @@ def layout_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return Y.layout_stats(store.students())
 
 
+def find_students(spark: SparkSession, data_dir: str, sex: str | None = "F", born_from: str | None = "2004-01-01 00:00:00",
+                  born_before: str | None = "2004-04-01 00:00:00") -> DataFrame:
+    """Students of one sex born in a stretch of time, from a copy of the table arranged for such searches."""
+    path = new_work_dir(spark, "students-by-birth")
+    Y.write_by_birth(final_students(spark, data_dir), path)
+    stored = spark.read.schema("id INT, name STRING, birthday TIMESTAMP_NTZ, room_id INT, sex STRING, birth_year INT").parquet(path)
+    return Y.find_by_birth(stored, sex, born_from, born_before).select(*L.STUDENT_COLUMNS)
+
+
+def withdraw(spark: SparkSession, room_files: DataFrame, student_files: DataFrame, batches: tuple[int, ...], root: str) -> DataFrame:
+    """Take whole batches back out of the loaded tables: write both tables under ``root`` as a load of all other files
+    leaves them, and list every room and student whose row is gone or differs.
+
+    What a withdrawn record had replaced comes back, and a student file naming a room that only withdrawn
+    files created is now rejected.
+    """
+    before = L.load(room_files, student_files)
+    store = DormStore(spark, root)
+    store.ensure_tables()
+    kept = ~F.col("batch_no").isin(*batches)
+    apply_batches(store, room_files.where(kept), student_files.where(kept))
+    parts = []
+    for kind, old, new, columns in (("rooms", before.rooms, store.rooms(), L.ROOM_COLUMNS),
+                                    ("students", before.students, store.students(), L.STUDENT_COLUMNS)):
+        both = old.select("id", F.struct(*columns).alias("old")).join(new.select("id", F.struct(*columns).alias("new")), "id", "left")
+        room = [F.col(f"{side}.room_id") if kind == "students" else F.lit(None).cast("int") for side in ("old", "new")]
+        parts.append(both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+            F.lit(kind).alias("kind"), "id", F.when(F.col("new").isNull(), "removed").otherwise("changed").alias("change"),
+            F.col("old.name").alias("old_name"), F.col("new.name").alias("new_name"),
+            room[0].alias("old_room_id"), room[1].alias("new_room_id")))
+    return parts[0].unionByName(parts[1])
+
+
+def withdraw_batches(spark: SparkSession, data_dir: str, batches: tuple[int, ...] = (6, 7)) -> DataFrame:
+    return withdraw(spark, *feeds(spark, data_dir), batches, new_work_dir(spark, "withdrawn"))
+
+
 def run_report_job(spark: SparkSession, room_files: DataFrame, student_files: DataFrame, root: str,
                    fmt: str = "json", as_of: str = AS_OF) -> dict[str, DataFrame]:
     """The whole dormitory job: load both feeds into the tables under ``root`` (created if

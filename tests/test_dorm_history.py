@@ -1,11 +1,14 @@
 """Stays of students and repaired files against the plain-Python model of the feeds."""
 
+import datetime as dt
 import os
 
 import pytest
 
+from tabulon.plans import dorm as D
 from tabulon.plans import dorm_history as H
 from tabulon.plans import dorm_repair as P
+from tabulon.plans import layout as Y
 from tabulon.plans.dorm import feeds
 from tests import dorm_model as M
 
@@ -55,3 +58,40 @@ def test_only_bad_records_are_cut_out(spark, request, which, scratch):
     found = done.cut_out.collect()
     assert {(r["kind"], r["file_id"], r["pos"]): r["rules"] for r in found} == cut and len(found) == len(cut)
     assert all(r["record"] for r in found)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_withdrawn_batches(spark, request, which, scratch):
+    data_dir = request.getfixturevalue(which)
+    rooms, students = files_of(spark, data_dir)
+    before = M.load(rooms, students)[:2]
+    after = M.load(*([f for f in files if f["batch_no"] not in (6, 7)] for files in (rooms, students)))[:2]
+    want = set()
+    for i, old in before[0].items():
+        new = after[0].get(i)
+        if new != old:
+            want.add(("rooms", i, "removed" if i not in after[0] else "changed", old, new, None, None))
+    for i, old in before[1].items():
+        new = after[1].get(i)
+        if new != old:
+            want.add(("students", i, "changed" if new else "removed", old[0], new and new[0], old[3], new and new[3]))
+    got = [tuple(r) for r in D.withdraw(spark, *feeds(spark, data_dir), (6, 7), os.path.join(scratch, "kept")).collect()]
+    assert set(got) == want and len(got) == len(want) and want
+
+
+def test_search_by_birth_skips_files(spark, sf001, scratch):
+    students = D.final_students(spark, sf001)
+    path = os.path.join(scratch, "by-birth")
+    Y.write_by_birth(students, path)
+    stored = spark.read.schema("id INT, name STRING, birthday TIMESTAMP_NTZ, room_id INT, sex STRING, birth_year INT").parquet(path)
+    rows = {tuple(r) for r in students.collect()}
+    assert {tuple(r) for r in stored.select(*students.columns).collect()} == rows
+    start, end = dt.datetime(2004, 1, 1), dt.datetime(2004, 4, 1)
+    found = {tuple(r) for r in D.find_students(spark, sf001).collect()}
+    assert found == {r for r in rows if r[3] == "F" and start <= r[2] < end} and found
+    files = stored.select("_metadata.file_path").distinct().count()
+    search = Y.find_by_birth(stored, "F", "2004-01-01 00:00:00", "2004-04-01 00:00:00")
+    assert "PushedFilters: [IsNotNull(birthday), GreaterThanOrEqual(birthday" in search._jdf.queryExecution().toString()
+    # Read with no condition on birthdays, the folders chosen hold a fraction of the files.
+    opened = stored.where("sex = 'F' AND birth_year = 2004").select("_metadata.file_path").distinct().count()
+    assert opened < files / 2
