@@ -147,7 +147,7 @@ def apply_arrivals(state: StreamState, arrived: DataFrame, epoch: int,
     raudit = L.file_audit(file_rows(rall), rchecked)
     raccepted = rchecked.join(raudit.filter("accepted").select("file_id"), "file_id", "left_semi")
     new_first = L.room_first_batches(raccepted)
-    room_delta = L.last_wins(L._provenance(raccepted), "id", ["name"]).join(new_first, "id")
+    room_delta = L.last_wins(L.with_provenance(raccepted), "id", ["name"]).join(new_first, "id")
     first = rooms.select("id", "first_batch").unionByName(new_first).groupBy("id").agg(
         F.min("first_batch").alias("first_batch"))
 
@@ -167,7 +167,7 @@ def apply_arrivals(state: StreamState, arrived: DataFrame, epoch: int,
     ready = known.join(blocked, "file_id", "left_anti")
     still_waiting = known.join(blocked, "file_id", "left_semi").select(*PENDING_SCHEMA.fieldNames())
     student_delta = L.last_wins(
-        L._provenance(ready).withColumn("room_id", F.col("room_ref").cast("int")), "id",
+        L.with_provenance(ready).withColumn("room_id", F.col("room_ref").cast("int")), "id",
         ["name", "birthday", "sex", "room_id"])
     state.commit(epoch, room_delta, student_delta, still_waiting)
     if compact_every and epoch > 0 and epoch % compact_every == 0:

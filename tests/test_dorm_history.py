@@ -95,3 +95,29 @@ def test_search_by_birth_skips_files(spark, sf001, scratch):
     # Read with no condition on birthdays, the folders chosen hold a fraction of the files.
     opened = stored.where("sex = 'F' AND birth_year = 2004").select("_metadata.file_path").distinct().count()
     assert opened < files / 2
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_days_equal_a_replay(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    rooms, students = files_of(spark, data_dir)
+    created, waiting, want = {}, [], {}
+    for day in sorted({f["received_at"].date() for f in rooms + students}):
+        applied = rejected = 0
+        for f in (f for f in rooms if f["received_at"].date() == day):
+            doc = M.parse(f["body"])
+            good = doc is not None and not any(M.room_rules(el) for el in doc)
+            applied, rejected = applied + good, rejected + (not good)
+            for el in doc if good else ():
+                created[el["id"]] = min(created.get(el["id"], 99), f["batch_no"])
+        for f in (f for f in students if f["received_at"].date() == day):
+            doc = M.parse(f["body"])
+            if doc is None or any(M.student_rules(el, lambda ref: True) for el in doc):
+                rejected += 1
+            else:
+                waiting.append((f["batch_no"], {M.room_ref(el["room"]) for el in doc if el["room"] is not None}))
+        still = [(batch, refs) for batch, refs in waiting if any(created.get(r, 99) > batch for r in refs)]
+        want[day] = applied + len(waiting) - len(still), rejected, len(still)
+        waiting = still
+    assert {r["day"]: tuple(r)[1:] for r in H.feed_days(spark, data_dir).collect()} == want
+    assert any(w for _, _, w in want.values())
