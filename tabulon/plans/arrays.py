@@ -47,7 +47,8 @@ def pairwise_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_base_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Pt.nearest(pairwise_distance(spark, data_dir), 5)
+    probes, base = read_table(spark, data_dir, "probe_points"), read_table(spark, data_dir, "base_points")
+    return Pt.nearest(Pt.near_pairs(probes, base, 5), 5)
 
 
 ROWS_NOT_ALL_EQUAL_SQL = "SELECT matrix_id, row_id, v FROM grid_rows WHERE len(list_distinct(v)) > 1"

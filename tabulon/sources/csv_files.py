@@ -44,7 +44,9 @@ def scan_csv_files(files: DataFrame, schema: StructType) -> tuple[DataFrame, Dat
     known = names == F.array(*[F.lit(c.name) for c in schema])
     records = (
         spread(files.select("file_id", "body")).select("file_id", lines.alias("lines"))
-        .select("file_id", known.alias("_known"), F.posexplode("lines").alias("at", "text")).where("at > 0")
+        # Settled before the lines are spread, or every one of them would carry the whole body along.
+        .select("file_id", "lines", known.alias("_known"))
+        .select("file_id", "_known", F.posexplode("lines").alias("at", "text")).where("at > 0")
         .select("file_id", "_known", (F.col("at") - 1).cast("bigint").alias("row_no"), "text", fields_of(F.col("text")).alias("_f"))
     )
     values, numbers = [], []

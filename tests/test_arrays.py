@@ -79,3 +79,19 @@ def test_product_plan_grows_with_the_rows(spark):
         return Mx.cartesian_product(pats)._jdf.queryExecution().optimizedPlan().collectLeaves().size()
 
     assert scans(3) == scans(9) == 1
+
+
+def test_most_pairs_are_never_compared(spark, sf001, odd):
+    for data_dir in (sf001, odd):
+        probes, base = spark.read.parquet(f"{data_dir}/probe_points.parquet"), spark.read.parquet(f"{data_dir}/base_points.parquet")
+        every = Pt.pairwise_distance(probes, base)
+        few = Pt.near_pairs(probes, base, 5)
+        assert rows_of(Pt.nearest(few, 5)) == rows_of(Pt.nearest(every, 5))
+        assert few.count() < every.count() / 2
+    # Other lengths, values that are not finite, fewer points than asked for, no points.
+    schema, nan = "point_id bigint, v array<double>", float("nan")
+    base = spark.createDataFrame([(i, [float(i % 7), float(i)]) for i in range(40)] + [(50, [1.0]), (51, [nan, 1.0]), (52, []), (53, [2.0] * 3)], schema)
+    probes = spark.createDataFrame([(1, [3.0, 3.0]), (2, [0.0]), (3, [1.0] * 3), (4, [1.0] * 4)], schema)
+    for rows in (base, base.limit(3), base.where("size(v) = 1"), base.limit(0)):
+        for k in (2, 50):
+            assert rows_of(Pt.nearest(Pt.near_pairs(probes, rows, k, pivots=3), k)) == rows_of(Pt.nearest(Pt.pairwise_distance(probes, rows), k))
