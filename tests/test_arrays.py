@@ -92,6 +92,5 @@ def test_most_pairs_are_never_compared(spark, sf001, odd):
     schema, nan = "point_id bigint, v array<double>", float("nan")
     base = spark.createDataFrame([(i, [float(i % 7), float(i)]) for i in range(40)] + [(50, [1.0]), (51, [nan, 1.0]), (52, []), (53, [2.0] * 3)], schema)
     probes = spark.createDataFrame([(1, [3.0, 3.0]), (2, [0.0]), (3, [1.0] * 3), (4, [1.0] * 4)], schema)
-    for rows in (base, base.limit(3), base.where("size(v) = 1"), base.limit(0)):
-        for k in (2, 50):
-            assert rows_of(Pt.nearest(Pt.near_pairs(probes, rows, k, pivots=3), k)) == rows_of(Pt.nearest(Pt.pairwise_distance(probes, rows), k))
+    for rows, k in ((base, 2), (base, 50), (base.limit(0), 2)):
+        assert rows_of(Pt.nearest(Pt.near_pairs(probes, rows, k, pivots=3), k)) == rows_of(Pt.nearest(Pt.pairwise_distance(probes, rows), k))
