@@ -227,7 +227,8 @@ def _gather(texts: DataFrame, model: Model, width: int, words: Words | None = No
              *[steps(table[f"{c}_sum"].to_numpy()) for c in SEEN]], ["place", *names])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, (tables, words) = np.zeros(size), shared.value
+        total, (tables, known) = np.zeros(size), shared.value
+        words = known and Words(*known)
         model, seen, rows = Model(*tables), [], 0
         held = pa.array(list(vocabulary.value[0])[end:], pa.binary()) if vocabulary else None
         for batch in batches:
