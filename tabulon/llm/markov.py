@@ -29,17 +29,16 @@ CLASSES = 27
 # Words whose counts every task holds; all others are joined.
 SHARED_WORDS = 1 << 17
 
-# Training sees texts in stretches of so many tokens, and the corpus first in so many slices.
-STRETCH = 256
+# Training sees the corpus first in so many slices.
 SLICES = 8
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
-# A word's occurrences are split over the states in steps of 1 / UNIT, four states to a long. Its class's
-# split weighs as much as PRIOR occurrences.
-UNIT = 65535
+# A word's occurrences are split over the states in steps of 1 / UNIT, a byte each, eight states to a long. Its
+# class's split weighs as much as PRIOR occurrences.
+UNIT = 255
 PRIOR = 1.0
-SPLIT = [f"split{i}" for i in range(STATES // 4)]
+SPLIT = [f"split{i}" for i in range(STATES // 8)]
 SEEN = [f"seen{k}" for k in range(STATES)]
 
 
@@ -79,6 +78,18 @@ def _encode(vocabulary, end: int, log_class: np.ndarray):
     return encode
 
 
+def _by_time(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A place for each token that puts the first tokens of all texts first, then all second ones and so on, the
+    longest text always first; and where each of these steps begins."""
+    sizes = np.array([len(x) for x in texts])
+    rank = np.empty_like(sizes)
+    rank[np.argsort(-sizes, kind="stable")] = np.arange(len(sizes))
+    active = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(sizes.max()), side="right")
+    steps = np.concatenate([[0], np.cumsum(active)])
+    time = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return steps[time] + np.repeat(rank, sizes), steps
+
+
 class Model:
     """Start, transition and emission probabilities; ``emit`` has a row per symbol."""
 
@@ -88,70 +99,47 @@ class Model:
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return self.start, self.move, self.emit
 
+    def _forward(self, texts: list[np.ndarray], rates: tuple[np.ndarray, np.ndarray] | None, kind: type) -> tuple[np.ndarray, ...]:
+        """The scaled forward recursion over whole texts: places and steps of ``_by_time``, and by place each token's
+        emission, the states after it and its scale."""
+        flat = np.concatenate(texts)
+        place, steps = _by_time(texts)
+        emitted = np.empty((len(flat), STATES), kind)
+        emitted[place] = self.emit[flat] if rates is None else self.emit[flat] * rates[1][rates[0]]
+        states, scales = np.empty_like(emitted), np.empty((len(flat), 1), kind)
+        before, move, ones = self.start.astype(kind)[None], self.move.astype(kind), np.ones((STATES, 1), kind)
+        bounds = steps.tolist()
+        for lo, hi in zip(bounds, bounds[1:]):
+            a = emitted[lo:hi] * (before[:hi - lo] @ move if lo else before)
+            scales[lo:hi] = scale = a @ ones
+            before = np.divide(a, scale, out=states[lo:hi])
+        return place, steps, emitted, states, scales
+
     def log10(self, texts: list[np.ndarray], rates: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """Likelihood of whole symbol sequences by the scaled forward recursion; for ``rates`` see ``Words``."""
-        sizes = np.array([len(x) for x in texts])
-        order = np.argsort(-sizes, kind="stable")
-        flat, begin = np.concatenate(texts), np.concatenate([[0], np.cumsum(sizes)[:-1]])[order]
-        active = len(texts) - np.searchsorted(np.sort(sizes), np.arange(sizes.max()), side="right")
-        total = np.zeros(len(texts))
-        a = None
-        for t, n in enumerate(active):
-            a = (np.tile(self.start, (n, 1)) if a is None else a[:n] @ self.move) * self.emit[flat[begin[:n] + t]]
-            a *= rates[1][rates[0][begin[:n] + t]]
-            scale = a.sum(axis=1)
-            a /= scale[:, None]
-            total[:n] += np.log10(scale)
-        out = np.empty(len(texts))
-        out[order] = total
-        return out
+        """Likelihood of whole symbol sequences; for ``rates`` see ``Words``."""
+        place, *_, scales = self._forward(texts, rates, np.float64)
+        return np.add.reduceat(np.log10(scales[place, 0]), np.cumsum([0] + [len(x) for x in texts[:-1]]))
 
     def expected(self, texts: list[np.ndarray], rates: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, ...]:
-        """Expected starts, moves and emissions of each state, by the forward-backward recursion over
-        stretches of the texts, and the states' shares in each token."""
-        flat = np.concatenate(texts)
-        begin, sizes, first, at = [], [], [], 0
-        for x in texts:
-            for s in range(0, len(x), STRETCH):
-                begin.append(at + s)
-                sizes.append(min(STRETCH, len(x) - s))
-                first.append(s == 0)
-            at += len(x)
-        order = np.argsort(-np.array(sizes), kind="stable")
-        begin, sizes, first = np.array(begin)[order], np.array(sizes)[order], np.array(first)[order]
-        active = [int(np.searchsorted(-sizes, -t, side="left")) for t in range(sizes[0])]
-        # A stretch inside a text may begin in any state.
-        a = np.where(first[:, None], self.start, 1 / STATES).astype(np.float32)
-        move, emit = self.move.astype(np.float32), self.emit.astype(np.float32)
-        places = [begin[:n] + t for t, n in enumerate(active)]
-        symbols = [flat[p] for p in places]
-
-        def emitted(t: int) -> np.ndarray:
-            return emit[symbols[t]] if rates is None else emit[symbols[t]] * rates[1][rates[0][places[t]]]
-
-        forward, scales = [], []
-        for t, n in enumerate(active):
-            a = (a if t == 0 else a[:n] @ move) * emitted(t)
-            scale = a.sum(axis=1, keepdims=True)
-            a = a / scale
-            forward.append(a)
-            scales.append(scale)
-        moves = np.zeros((STATES, STATES))
-        b = np.ones((active[-1], STATES), np.float32)
-        for t in range(len(active) - 1, -1, -1):
-            if t < len(active) - 1:
-                n = active[t + 1]
-                ahead = emitted(t + 1) * b / scales[t + 1]
-                moves += forward[t][:n].T @ ahead
-                b = np.ones((active[t], STATES), np.float32)
-                b[:n] = ahead @ move.T
-            forward[t] = forward[t] * b
-        starts = forward[0][first].sum(axis=0)
-        state, symbol = np.concatenate(forward), np.concatenate(symbols)
-        emissions = np.stack([np.bincount(symbol, state[:, k], len(emit)) for k in range(STATES)], axis=1)
-        tokens = np.empty_like(state)
-        tokens[np.concatenate(places)] = state
-        return starts, moves * self.move, emissions, tokens
+        """Expected starts, moves and emissions of each state, by the forward-backward recursion over whole
+        texts, and the states' shares in each token."""
+        place, steps, emitted, states, scales = self._forward(texts, rates, np.float32)
+        back, moves = self.move.T.astype(np.float32), np.zeros((STATES, STATES))
+        emitted /= scales
+        bounds = steps.tolist()
+        after = np.ones((bounds[-1] - bounds[-2], STATES), np.float32)
+        for t in range(len(bounds) - 2, 0, -1):
+            lo, hi, first = bounds[t], bounds[t + 1], bounds[t - 1]
+            ahead = emitted[lo:hi] * after
+            moves += states[first:first + hi - lo].T @ ahead
+            states[lo:hi] *= after
+            # Texts that end here have nothing after them.
+            after = np.ones((lo - first, STATES), np.float32)
+            np.matmul(ahead, back, out=after[:hi - lo])
+        states[:bounds[1]] *= after
+        tokens, flat = states[place], np.concatenate(texts)
+        emissions = np.stack([np.bincount(flat, tokens[:, k], len(self.emit)) for k in range(STATES)], axis=1)
+        return states[:bounds[1]].sum(axis=0), moves * self.move, emissions, tokens
 
 
 class Words:
@@ -202,7 +190,7 @@ class Words:
 
 def unpacked(columns: list[np.ndarray]) -> np.ndarray:
     """Shares of the states from their packed columns."""
-    return np.stack(columns, axis=1).astype("<i8").view("<u2").astype(np.float32) / UNIT
+    return np.stack(columns, axis=1).astype("<i8").view("<u1").astype(np.float32) / UNIT
 
 
 def _sequences(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -279,7 +267,7 @@ def _gather(texts: DataFrame, model: Model, width: int, words: Words | None = No
     for place, *row in found.where("place IS NOT NULL").select("place", *SEEN).collect():
         total[place] = row
     split = [F.least(F.round(F.col(c) / F.col("n")), F.lit(UNIT)).cast("bigint") for c in SEEN]
-    packed = [reduce(Column.bitwiseOR, [F.shiftleft(x, 16 * j) for j, x in enumerate(split[4 * i:4 * i + 4])]).alias(c)
+    packed = [reduce(Column.bitwiseOR, [F.shiftleft(x, 8 * j) for j, x in enumerate(split[8 * i:8 * i + 8])]).alias(c)
               for i, c in enumerate(SPLIT)]
     return total.ravel() / UNIT, found.where("word IS NOT NULL").select("word", "n", *packed)
 
@@ -297,7 +285,7 @@ def _words(table: DataFrame, vocabulary, least: int, end: int, log_class: np.nda
     if held:
         at = [rank[bytes(r["word"])] - end for r in held]
         n[at], split[at] = [r["n"] for r in held], unpacked([np.array([r[c] for r in held]) for c in SPLIT])
-    shares = [F.shiftrightunsigned(F.col(c), 16 * j).bitwiseAND(F.lit(UNIT)) / UNIT for c in SPLIT for j in range(4)]
+    shares = [F.shiftrightunsigned(F.col(c), 8 * j).bitwiseAND(F.lit(UNIT)) / UNIT for c in SPLIT for j in range(8)]
     weight = (F.col("n") + 0.5) / (F.col("n") + PRIOR)
     sums = table.groupBy(_class_of(F.col("word")).alias("c")).agg(
         F.sum(weight).alias("weight"), F.array(*[F.sum(F.col("n") * x) for x in shares]).alias("seen"),

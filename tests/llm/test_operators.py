@@ -180,6 +180,51 @@ def test_states_know_words_beyond_the_shared_tables(spark, monkeypatch):
     assert 0.2 < gain < 0.35
 
 
+def test_expected_counts_equal_plain_recursion():
+    rng = np.random.default_rng(7)
+    k, width = markov.STATES, 12
+    start, move, emit = rng.dirichlet(np.ones(k)), rng.dirichlet(np.ones(k), k), rng.dirichlet(np.ones(width), k).T
+    texts = [rng.integers(0, width, n).astype(np.uint16) for n in (3, 1000, 1, 40, 40)]
+    starts, moves, emissions, likely = np.zeros(k), np.zeros((k, k)), np.zeros((width, k)), []
+    for x in texts:
+        ahead, behind = [start * emit[x[0]]], [np.ones(k)]
+        total = np.log10(ahead[0].sum())
+        ahead[0] /= ahead[0].sum()
+        for w in x[1:]:
+            a = ahead[-1] @ move * emit[w]
+            total += np.log10(a.sum())
+            ahead.append(a / a.sum())
+        for w in x[:0:-1]:
+            b = move @ (emit[w] * behind[-1])
+            behind.append(b / b.sum())
+        behind.reverse()
+        for t, w in enumerate(x):
+            state = ahead[t] * behind[t] / (ahead[t] @ behind[t])
+            emissions[w] += state
+            starts += state * (t == 0)
+            if t:
+                both = ahead[t - 1][:, None] * move * (emit[w] * behind[t])
+                moves += both / both.sum()
+        likely.append(total)
+    model = markov.Model(start, move, emit)
+    for got, want in zip(model.expected(texts), (starts, moves, emissions)):
+        np.testing.assert_allclose(got, want, rtol=1e-3, atol=1e-3)
+    none = np.zeros(sum(map(len, texts)), int), np.ones((1, k))
+    np.testing.assert_allclose(model.log10(texts, none), likely)
+
+
+def test_unigram_scores_equal_plain_python(spark):
+    texts = TEXTS + ["a b c B", "new words only", "a a é"]
+    train = [i for i in range(len(texts)) if i % 5 != 1]
+    count = Counter(w for i in train for w in words(texts[i]) + ["<end>"])
+    n, v = sum(count.values()), len(count)
+    for r in score_texts(docs(spark, texts), F.col("doc_id") % 5 != 1).collect():
+        tokens = words(texts[r["doc_id"]]) + ["<end>"]
+        want = sum(np.log10((count[w] + 0.5) / (n + 0.5 * (v + 1))) for w in tokens)
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(count[w] > 0 for w in tokens), n)
+        assert r["base_score"] == pytest.approx(want, rel=1e-9)
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title><script>if (a < b) x('</p>')</script></head><body><nav><a href='/'>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><article><h1>A &amp; B</h1><p>First <b>bold</b>\n text.<p>Short."
