@@ -16,14 +16,19 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-NAMES = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# A quote counts only right after an equals sign, and only if it is closed.
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|"
+                 r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>", re.S)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 UNSEEN = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "title", "canvas",
-          "select", "math"}
+          "select", "annotation", "annotation-xml"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "dfn", "del", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
-          "time", "tt", "u", "var", "wbr"}
+          "time", "tt", "u", "var", "wbr",
+          # Formulas.
+          "math", "menclose", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mroot", "mrow", "ms", "mspace",
+          "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track",
          "wbr"}
 CONTENT = {"article": 6, "main": 4}
@@ -65,9 +70,10 @@ def read_blocks(page: str) -> list[tuple[str, float, int, tuple[int, ...]]]:
         parts.clear()
         linked = in_link = 0
 
-    at, end = 0, len(page)
+    # No tag ends after the last >, so none is looked for there.
+    at, end, closed = 0, len(page), page.rfind(">") + 1
     while at < end:
-        tag = TAG.search(page, at)
+        tag = TAG.search(page, at, closed) if at < closed else None
         upto = tag.start() if tag else end
         if upto > at:
             parts.append(page[at:upto])
@@ -77,6 +83,8 @@ def read_blocks(page: str) -> list[tuple[str, float, int, tuple[int, ...]]]:
             break
         at = tag.end()
         if not tag[2]:
+            if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                break
             continue
         name = tag[2].lower()
         if name == "br":
@@ -124,8 +132,11 @@ def read_blocks(page: str) -> list[tuple[str, float, int, tuple[int, ...]]]:
 def content(blocks: list[tuple[str, float, int, tuple[int, ...]]]) -> list[bool]:
     """Which blocks the minimum cut leaves on the side of the content."""
     prices = []
+    # Where a page marks its article, short blocks elsewhere are not part of it. Else they are, unless something speaks
+    # against them.
+    usual = -1 if any(place > 0 for _, place, _, _ in blocks) else 0.25
     for text, place, linked, _ in blocks:
-        price = place + min(len(text) / 80, 3) - 1 - 5 * min(linked / len(text), 1)
+        price = place + min(len(text) / 80, 3) + usual - 5 * min(linked / len(text), 1)
         prices.append(round(100 * price))
     ties: list[dict[int, int]] = [{} for _ in blocks]
     last: dict[int, int] = {}
