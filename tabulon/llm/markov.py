@@ -32,6 +32,9 @@ SHARED_WORDS = 1 << 17
 # Training sees the corpus first in so many slices.
 SLICES = 8
 
+# Longer texts are worked on in pieces of so many tokens at once; what passes between pieces is computed exactly.
+PIECE = 512
+
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 # A word's occurrences are split over the states in steps of 1 / UNIT, a byte each, eight states to a long. Its
@@ -78,16 +81,15 @@ def _encode(vocabulary, end: int, log_class: np.ndarray):
     return encode
 
 
-def _by_time(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _by_time(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A place for each token that puts the first tokens of all texts first, then all second ones and so on, the
-    longest text always first; and where each of these steps begins."""
-    sizes = np.array([len(x) for x in texts])
+    longest text always first; where each of these steps begins; and each text's place in a step."""
     rank = np.empty_like(sizes)
     rank[np.argsort(-sizes, kind="stable")] = np.arange(len(sizes))
     active = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(sizes.max()), side="right")
     steps = np.concatenate([[0], np.cumsum(active)])
     time = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return steps[time] + np.repeat(rank, sizes), steps
+    return steps[time] + np.repeat(rank, sizes), steps, rank
 
 
 class Model:
@@ -99,47 +101,103 @@ class Model:
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return self.start, self.move, self.emit
 
-    def _forward(self, texts: list[np.ndarray], rates: tuple[np.ndarray, np.ndarray] | None, kind: type) -> tuple[np.ndarray, ...]:
-        """The scaled forward recursion over whole texts: places and steps of ``_by_time``, and by place each token's
-        emission, the states after it and its scale."""
-        flat = np.concatenate(texts)
-        place, steps = _by_time(texts)
-        emitted = np.empty((len(flat), STATES), kind)
-        emitted[place] = self.emit[flat] if rates is None else self.emit[flat] * rates[1][rates[0]]
-        states, scales = np.empty_like(emitted), np.empty((len(flat), 1), kind)
-        before, move, ones = self.start.astype(kind)[None], self.move.astype(kind), np.ones((STATES, 1), kind)
+    def _emitted(self, texts: list[np.ndarray], rates: tuple[np.ndarray, np.ndarray] | None, kind: type) -> np.ndarray:
+        emitted = self.emit.astype(kind)[np.concatenate(texts)]
+        if rates is not None:
+            emitted *= rates[1][rates[0]]
+        return emitted
+
+    def _forward(self, emitted: np.ndarray, steps: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The scaled forward recursion: the states after each token and its scale, all by place."""
+        kind = emitted.dtype
+        states, scales = np.empty_like(emitted), np.empty((len(emitted), 1), kind)
+        before, move, ones = start.astype(kind), self.move.astype(kind), np.ones((STATES, 1), kind)
         bounds = steps.tolist()
         for lo, hi in zip(bounds, bounds[1:]):
             a = emitted[lo:hi] * (before[:hi - lo] @ move if lo else before)
             scales[lo:hi] = scale = a @ ones
             before = np.divide(a, scale, out=states[lo:hi])
-        return place, steps, emitted, states, scales
+        return states, scales
 
     def log10(self, texts: list[np.ndarray], rates: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         """Likelihood of whole symbol sequences; for ``rates`` see ``Words``."""
-        place, *_, scales = self._forward(texts, rates, np.float64)
-        return np.add.reduceat(np.log10(scales[place, 0]), np.cumsum([0] + [len(x) for x in texts[:-1]]))
+        sizes = np.array([len(x) for x in texts])
+        place, steps, _ = _by_time(sizes)
+        emitted = np.empty((len(place), STATES))
+        emitted[place] = self._emitted(texts, rates, np.float64)
+        _, scales = self._forward(emitted, steps, self.start[None])
+        return np.add.reduceat(np.log10(scales[place, 0]), np.cumsum(sizes) - sizes)
+
+    def _passage(self, emitted: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each piece, up to a factor, the weight of ending in each state (columns) for each state of its first
+        token (rows)."""
+        place, steps, rank = _by_time(sizes)
+        by_time = np.empty_like(emitted)
+        by_time[place] = emitted / emitted.max(axis=1, keepdims=True)
+        move, out = self.move.astype(np.float32), np.empty((len(sizes), STATES, STATES), np.float32)
+        a = np.tile(np.eye(STATES, dtype=np.float32), (len(sizes), 1, 1))
+        bounds = steps.tolist()
+        for t, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+            n = hi - lo
+            if t:
+                out[n:len(a)] = a[n:]
+                a = (a[:n].reshape(-1, STATES) @ move).reshape(n, STATES, STATES)
+            a *= by_time[lo:hi, None]
+            if t % 4 == 3:
+                a /= a.sum(axis=(1, 2), keepdims=True)
+        out[:len(a)] = a
+        return out[rank]
 
     def expected(self, texts: list[np.ndarray], rates: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, ...]:
         """Expected starts, moves and emissions of each state, by the forward-backward recursion over whole
         texts, and the states' shares in each token."""
-        place, steps, emitted, states, scales = self._forward(texts, rates, np.float32)
-        back, moves = self.move.T.astype(np.float32), np.zeros((STATES, STATES))
+        whole = np.array([len(x) for x in texts])
+        pieces = -(-whole // PIECE)
+        last = np.cumsum(pieces) - 1
+        first = last - pieces + 1
+        sizes = np.full(last[-1] + 1, PIECE)
+        sizes[last] = whole - (pieces - 1) * PIECE
+        flat_emitted = self._emitted(texts, rates, np.float32)
+
+        # What enters each piece from the left and the right, and the states that the piece before it ends in.
+        start, after = np.tile(self.start, (len(sizes), 1)), np.ones((len(sizes), STATES), np.float32)
+        before = np.zeros((len(sizes), STATES), np.float32)
+        cut = np.repeat(pieces > 1, pieces)
+        if cut.any():
+            passage = dict(zip(np.flatnonzero(cut).tolist(), self._passage(flat_emitted[np.repeat(cut, sizes)], sizes[cut])))
+            for i, end in zip(first[pieces > 1].tolist(), last[pieces > 1].tolist()):
+                for j in range(i, end):
+                    state = start[j] @ passage[j]
+                    before[j + 1] = state / state.sum()
+                    start[j + 1] = before[j + 1] @ self.move
+                for j in range(end, i, -1):
+                    state = self.move @ (passage[j] @ after[j])
+                    after[j - 1] = state / state.sum()
+
+        place, steps, rank = _by_time(sizes)
+        order = np.argsort(rank)
+        emitted = np.empty_like(flat_emitted)
+        emitted[place] = flat_emitted
+        del flat_emitted
+        states, scales = self._forward(emitted, steps, start[order])
         emitted /= scales
-        bounds = steps.tolist()
-        after = np.ones((bounds[-1] - bounds[-2], STATES), np.float32)
-        for t in range(len(bounds) - 2, 0, -1):
-            lo, hi, first = bounds[t], bounds[t + 1], bounds[t - 1]
+        back, moves, ends = self.move.T.astype(np.float32), np.zeros((STATES, STATES)), after[order]
+        bounds, done, ahead = steps.tolist(), 0, None
+        for t in range(len(bounds) - 2, -1, -1):
+            lo, hi = bounds[t], bounds[t + 1]
+            after = ends[:hi - lo]
+            # Pieces that end here meet what follows them, in the scale of their own states.
+            after[done:] /= (states[lo + done:hi] * after[done:]).sum(axis=1, keepdims=True)
+            if done:
+                moves += states[lo:lo + done].T @ ahead
+                after[:done] = ahead @ back
             ahead = emitted[lo:hi] * after
-            moves += states[first:first + hi - lo].T @ ahead
             states[lo:hi] *= after
-            # Texts that end here have nothing after them.
-            after = np.ones((lo - first, STATES), np.float32)
-            np.matmul(ahead, back, out=after[:hi - lo])
-        states[:bounds[1]] *= after
+            done = hi - lo
+        moves += before[order].T @ ahead
         tokens, flat = states[place], np.concatenate(texts)
         emissions = np.stack([np.bincount(flat, tokens[:, k], len(self.emit)) for k in range(STATES)], axis=1)
-        return states[:bounds[1]].sum(axis=0), moves * self.move, emissions, tokens
+        return states[rank[first]].sum(axis=0), moves * self.move, emissions, tokens
 
 
 class Words:

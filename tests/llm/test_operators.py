@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -184,7 +185,7 @@ def test_expected_counts_equal_plain_recursion():
     rng = np.random.default_rng(7)
     k, width = markov.STATES, 12
     start, move, emit = rng.dirichlet(np.ones(k)), rng.dirichlet(np.ones(k), k), rng.dirichlet(np.ones(width), k).T
-    texts = [rng.integers(0, width, n).astype(np.uint16) for n in (3, 1000, 1, 40, 40)]
+    texts = [rng.integers(0, width, n).astype(np.uint16) for n in (3, 1000, 1, 40, 40, 512, 513, 3000)]
     starts, moves, emissions, likely = np.zeros(k), np.zeros((k, k)), np.zeros((width, k)), []
     for x in texts:
         ahead, behind = [start * emit[x[0]]], [np.ones(k)]
@@ -244,6 +245,24 @@ def test_layout_names_keep_the_article(layout):
     assert main_text(page) == "Title\nFirst text.\nRelated work\nSecond.\nSearch\nThird."
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<body><h1>Title</h1><p>Short text here.</p><p>More.</p></body>", "Title\nShort text here.\nMore."),
+    ("<article><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> hold.</p></article>", "Let x=1 hold."),
+    ("<article><p title=don't>First.</p><p>It isn't last.</p></article>", "First.\nIt isn't last."),
+    ("<article><p title='a > b' class=\"x\">First.</p><!-- > --><p>Last.</p></article>", "First.\nLast."),
+    ("<article><p>Text.</p></article><!-- open > comment", "Text."),
+])
+def test_no_text_is_lost(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!", "<a b='", '<p c="x> ', "</"])
+def test_broken_tags_take_linear_time(part):
+    start = time.process_time()
+    main_text("<p>x</p>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 5
+
+
 def test_minimum_cut_equals_brute_force():
     rng = np.random.default_rng(1)
     for _ in range(60):
