@@ -164,7 +164,7 @@ def _columns(docs: DataFrame, ids: DataFrame, ranks: np.ndarray) -> DataFrame:
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of sorted columns that hold at least two texts, with the column's first text as ``hub``."""
     held = None  # the last row: whether it stands alone shows in the next batch
-    last_key = hub = hub_n = None
+    last = None
     for batch in batches:
         rows = [batch.column(c).to_numpy() for c in ("shingle", "doc_id", "n", "place")]
         if held:
@@ -172,75 +172,75 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(rows[0]) < 2:
             held = rows if len(rows[0]) else None
             continue
-        out, last_key, hub, hub_n = _mark_runs(rows, last_key, hub, hub_n, len(rows[0]) - 1)
+        out, last = _mark_runs(rows, last, len(rows[0]) - 1)
         held = [x[-1:] for x in rows]
         yield out
     if held:
-        yield _mark_runs(held, last_key, hub, hub_n, 1)[0]
+        yield _mark_runs(held, last, 1)[0]
 
 
-def _mark_runs(rows, last_key, hub, hub_n, upto: int):
+def _mark_runs(rows: list[np.ndarray], last: tuple | None, upto: int) -> tuple[pa.RecordBatch, tuple]:
+    """The first ``upto`` rows with their hubs, and the key and hub of the last of them; ``last`` is the same of the
+    row before."""
     key, ids, n, place = rows
-    same = np.concatenate([[last_key is not None and key[0] == last_key], key[1:] == key[:-1]])
+    same = np.concatenate([[last is not None and key[0] == last[0]], key[1:] == key[:-1]])
     start = np.maximum.accumulate(np.where(same, 0, np.arange(len(key))))
     carried = same[0] & (start == 0)
-    hubs = np.where(carried, hub if hub is not None else 0, ids[start])
-    hub_ns = np.where(carried, hub_n if hub_n is not None else 0, n[start])
+    hubs = [np.where(carried, last[i] if last else 0, x[start]) for i, x in enumerate((ids, n, place), 1)]
     keep = (same | np.concatenate([same[1:], [False]]))[:upto]
     out = pa.RecordBatch.from_arrays(
-        [pa.array(x[:upto][keep]) for x in (key, ids, n, place, hubs, hub_ns)],
-        ["shingle", "doc_id", "n", "place", "hub", "hub_n"])
-    return out, key[upto - 1], hubs[upto - 1], hub_ns[upto - 1]
+        [pa.array(x[:upto][keep]) for x in (*rows, *hubs)], ["shingle", "doc_id", "n", "place", "hub", "hub_n", "hub_place"])
+    return out, (key[upto - 1], *(x[upto - 1] for x in hubs))
 
 
-def _compare(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows of ``pairs(a, b)`` whose whole sets are similar.
+def _in_reach(docs: DataFrame, pairs: DataFrame, quarter: bool) -> DataFrame:
+    """The rows of ``pairs(a, b)`` that reach the threshold by their whole sets, or can still reach it by a
+    ``quarter`` of them."""
+    # Six bytes tell the shingles of two texts apart. Three suffice to rule pairs out, as hashes that are equal
+    # by chance only let a pair through.
+    width, drop = (3, np.uint64(38)) if quarter else (6, np.uint64(16))
 
-    About a quarter of each set, the elements with the smallest hashes, is compared first. The rest
-    follows only for pairs that reach the threshold if they share all of the smaller rest.
-    """
-    # Six bytes tell the shingles of two texts apart.
     def pack(s: np.ndarray) -> bytes:
-        return np.ascontiguousarray(s.view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+        some = s[:np.searchsorted(s, QUARTER)] if quarter else s
+        return np.ascontiguousarray((some >> drop).view(np.uint8).reshape(-1, 8)[:, :width]).tobytes()
 
     def unpack(x: bytes) -> np.ndarray:
-        wide = np.zeros((len(x) // 6, 8), np.uint8)
-        wide[:, :6] = np.frombuffer(x, np.uint8).reshape(-1, 6)
+        wide = np.zeros((len(x) // width, 8), np.uint8)
+        wide[:, :width] = np.frombuffer(x, np.uint8).reshape(-1, width)
         return wide.view(np.uint64).ravel()
 
     def make(ids: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
-        cuts = [int(np.searchsorted(s, QUARTER)) for s in sets]
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([pack(s[:c]) for s, c in zip(sets, cuts)], pa.binary()),
-             pa.array([pack(s[c:]) for s, c in zip(sets, cuts)], pa.binary())], ["doc_id", "n", "quarter", "rest"])
-
-    sets = _per_text(docs, pairs.select("a").union(pairs.select("b")), "a",
-                     "doc_id bigint, n bigint, quarter binary, rest binary", make)
-    sets = materialize(sets, "shingle-sets")
-
-    def possible(pairs: DataFrame, part: str) -> DataFrame:
-        """``pairs`` with the shared elements of ``part`` added to ``shared``, if still in reach of the threshold."""
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                a, b, *rows = (batch.column(c).to_pylist() for c in ("a", "b", "shared", "n", "m", "x", "y"))
-                found, keep = [], []
-                for shared, n, m, x, y in zip(*rows):
-                    both = np.sort(np.concatenate([unpack(x), unpack(y)]))
-                    shared += int((both[1:] == both[:-1]).sum())
-                    left = min(n - len(x) // 6, m - len(y) // 6) if part == "quarter" else 0
-                    found.append(shared)
-                    # The same as 100 * shared >= 75 * union.
-                    keep.append(7 * (shared + left) >= 3 * (n + m))
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (a, b, found)], ["a", "b", "shared"]).filter(
-                    pa.array(keep, pa.bool_()))
-
-        return (pairs.join(sets.select(F.col("doc_id").alias("a"), "n", F.col(part).alias("x")), "a")
-                .join(sets.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col(part).alias("y")), "b")
-                .select("a", "b", "shared", "n", "m", "x", "y").mapInArrow(add, "a bigint, b bigint, shared bigint"))
-
-    near = possible(pairs.withColumn("shared", F.lit(0).cast("bigint")), "quarter")
-    return possible(near, "rest").select("a", "b")
+            [pa.array(ids), pa.array([len(s) for s in sets], pa.int64()), pa.array([pack(s) for s in sets], pa.binary())],
+            ["doc_id", "n", "part"])
+
+    sets = materialize(_per_text(docs, pairs.select("a").union(pairs.select("b")), "a", "doc_id bigint, n bigint, part binary", make),
+                       "shingle-sets")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n, m, x, y in zip(*(batch.column(c).to_pylist() for c in ("n", "m", "x", "y"))):
+                both = np.sort(np.concatenate([unpack(x), unpack(y)]))
+                shared = int((both[1:] == both[:-1]).sum())
+                # What is not compared yet may all be shared.
+                left = min(n - len(x) // width, m - len(y) // width)
+                # The same as 100 * shared >= 75 * union.
+                keep.append(7 * (shared + left) >= 3 * (n + m))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return (pairs.join(sets.select(F.col("doc_id").alias("a"), "n", F.col("part").alias("x")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("part").alias("y")), "b")
+            .select("a", "b", "n", "m", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
+
+
+def _compare(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``pairs(a, b)`` whose whole sets are similar.
+
+    About a quarter of each set, the elements with the smallest hashes, is compared first. Whole sets are made
+    and sent only for pairs that reach the threshold if they share all of the smaller rest.
+    """
+    return _in_reach(docs, materialize(_in_reach(docs, pairs, True), "close-pairs"), False)
 
 
 def _cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,8 +310,10 @@ def link_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     columns = materialize(
         _columns(docs, first, ranks).repartition("shingle").sortWithinPartitions("shingle", "doc_id")
-        .mapInArrow(_runs, "shingle bigint, doc_id bigint, n bigint, place bigint, hub bigint, hub_n bigint"), "shared-shingles")
-    near = 4 * F.least("n", "hub_n") >= 3 * F.greatest("n", "hub_n")
+        .mapInArrow(_runs, "shingle bigint, doc_id bigint, n bigint, place bigint, hub bigint, hub_n bigint, hub_place bigint"),
+        "shared-shingles")
+    # If this is the first element that both share, all others that they need follow it in either set.
+    near = F.expr("7 * (n - place) >= 3 * (n + hub_n) AND 7 * (hub_n - hub_place) >= 3 * (n + hub_n)")
     tried = materialize(columns.where(near).where("doc_id != hub").select(
         F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct(), "shingle-pairs")
     links = materialize(_compare(docs, tried), "shingle-links")
