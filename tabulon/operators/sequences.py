@@ -5,11 +5,11 @@ An element's neighbour is the element with the next lower ``pos`` in its series;
 third of all rows) to one task, so the operators here cut every series into blocks of
 ``block_size`` consecutive positions:
 
-1. rows are hash-partitioned once on ``(series_id, block)``; de-duplication, the windows
-   inside a block and the per-block summaries all reuse that partitioning;
-2. a small table with one row per block carries what crosses block edges (the last value of
-   the previous block, the latest run start, counts), using a window per series over blocks;
-3. that table is joined back on ``(series_id, block)``, a key of bounded size.
+1. rows are hash-partitioned once on ``(series_id, block)``, over more tasks the more rows
+   there are; de-duplication, the windows inside a block and the per-block summaries all
+   reuse that partitioning;
+2. what crosses block edges (the last value of the previous block, runs that touch an edge)
+   is a small table with a row or two per block, read with a window per series over blocks.
 """
 
 from __future__ import annotations
@@ -23,9 +23,17 @@ from tabulon.operators.joins import checked_broadcast
 KEY, POS, X = "series_id", "pos", "x"
 BLOCK = "_block"
 
-# Positions per block. A block holds at most this many elements, so each window task is
-# bounded whatever the length of the series.
-DEFAULT_BLOCK = 1 << 20
+# Positions per block. A block holds at most this many elements, so each window is bounded
+# whatever the length of the series.
+DEFAULT_BLOCK = 1 << 16
+
+# Elements per task, about. Rows compress so well that tasks cut by shuffled bytes hold millions.
+ROWS_PER_TASK = 500_000
+
+
+def task_count(df: DataFrame) -> int:
+    """Tasks for the rows of ``df``: as many as the session's shuffles have, more for a large table."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_TASK))
 
 
 def blocked(df: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
@@ -38,17 +46,13 @@ def blocked(df: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     # every branch of a plan reads the same exchange.
     block = F.coalesce(F.expr(f"{POS} div {int(block_size)}"), F.lit(0).cast("bigint"))
     with_block = df.withColumn(BLOCK, block)
-    return with_block.repartition(KEY, BLOCK).dropDuplicates([KEY, BLOCK, POS])
+    return with_block.repartition(task_count(df), KEY, BLOCK).dropDuplicates([KEY, BLOCK, POS])
 
 
 def _in_block() -> Window:
     return Window.partitionBy(KEY, BLOCK).orderBy(POS)
 
 
-def _earlier_blocks() -> Window:
-    return Window.partitionBy(KEY).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def with_previous(df: DataFrame, block_size: int = DEFAULT_BLOCK, name: str = "prev_x") -> DataFrame:
     """Distinct non-NULL elements with ``name`` = x of the element just before (NULL for the first)."""
     b = blocked(df.filter(F.col(X).isNotNull()), block_size)
@@ -66,7 +70,7 @@ def with_previous(df: DataFrame, block_size: int = DEFAULT_BLOCK, name: str = "p
 
 def negate_between(df: DataFrame, lo: int = 3, hi: int = 8) -> DataFrame:
     """x becomes -x when lo <= x <= hi; other values and NULL stay."""
-    distinct = df.dropDuplicates([KEY, POS])
+    distinct = blocked(df)
     x = F.col(X)
     return distinct.select(KEY, POS, F.when(x.between(lo, hi), -x).otherwise(x).alias(X))
 
@@ -93,24 +97,33 @@ def max_after_zero(df: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
 def run_length_encode(df: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Maximal runs of equal consecutive values: (series_id, start_pos, end_pos, x, run_length).
 
-    A run starts where x differs from its predecessor. Each element's run is named by the
-    latest start at or before it: found inside the block by a running max, or else carried
-    from earlier blocks. Grouping on (series_id, start) then sums the runs; partial
-    aggregation keeps a very long run cheap.
+    Runs are found inside each block from the elements that begin one. Only a block's first and
+    last run can go on in a neighbouring block; these few are joined up over the series.
     """
-    prev = with_previous(df, block_size)
-    starts = prev.withColumn(
-        "_start", F.when(F.col("prev_x").isNull() | (F.col("prev_x") != F.col(X)), F.col(POS)))
-    running = Window.partitionBy(KEY, BLOCK).orderBy(POS).rowsBetween(Window.unboundedPreceding, 0)
-    block_latest = starts.groupBy(KEY, BLOCK).agg(F.max("_start").alias("_latest"))
-    carried = block_latest.select(KEY, BLOCK, F.max("_latest").over(_earlier_blocks()).alias("_carry"))
-    named = (
-        starts.withColumn("_inner", F.max("_start").over(running))
-        .join(carried, [KEY, BLOCK])
-        .withColumn("start_pos", F.coalesce(F.col("_inner"), F.col("_carry")))
+    w = _in_block()
+    block = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    elements = blocked(df.filter(F.col(X).isNotNull()), block_size).select(
+        KEY, BLOCK, POS, X, F.lag(POS).over(w).alias("_prev_pos"), F.lag(X).over(w).alias("_prev_x"),
+        F.row_number().over(w).alias("_row"), F.last(POS).over(block).alias("_last_pos"),
+        F.count(F.lit(1)).over(block).alias("_size"))
+    begins = elements.filter(F.col("_prev_pos").isNull() | (F.col("_prev_x") != F.col(X)))
+    next_row = F.lead("_row").over(w)
+    runs = begins.select(
+        KEY, BLOCK, F.col(POS).alias("start_pos"),
+        F.when(next_row.isNull(), F.col("_last_pos")).otherwise(F.lead("_prev_pos").over(w)).alias("end_pos"), X,
+        (F.coalesce(next_row, F.col("_size") + 1) - F.col("_row")).alias("run_length"),
+        (next_row.isNull() | F.lag("_row").over(w).isNull()).alias("_edge"))
+    columns = [KEY, "start_pos", "end_pos", X, "run_length"]
+    along = Window.partitionBy(KEY).orderBy(BLOCK, "start_pos")
+    goes_on = (F.lag(BLOCK).over(along) != F.col(BLOCK)) & (F.lag(X).over(along) == F.col(X))
+    joined = (
+        runs.filter("_edge").withColumn("_new", F.when(goes_on, 0).otherwise(1))
+        .withColumn("_run", F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(KEY, "_run")
+        .agg(F.min("start_pos").alias("start_pos"), F.max("end_pos").alias("end_pos"), F.min(X).alias(X),
+             F.sum("run_length").alias("run_length"))
     )
-    return named.groupBy(KEY, "start_pos").agg(
-        F.max(POS).alias("end_pos"), F.min(X).alias(X), F.count(F.lit(1)).alias("run_length"))
+    return runs.filter("NOT _edge").select(*columns).unionByName(joined.select(*columns))
 
 
 def sort_positions(df: DataFrame, ranges: int | None = None) -> DataFrame:
@@ -122,8 +135,8 @@ def sort_positions(df: DataFrame, ranges: int | None = None) -> DataFrame:
     (consecutive within a partition). A table with one row per (range, series) gives each
     range the count of the series' elements in earlier ranges.
     """
-    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     present = df.filter(F.col(X).isNotNull())
+    n = ranges or task_count(present)
     ordered = (
         present.repartitionByRange(n, KEY, X, POS)
         .dropDuplicates([KEY, X, POS])
@@ -160,7 +173,7 @@ def multiset_classes(df: DataFrame) -> DataFrame:
     is then compared exactly with the representative of its group, histogram row by row. A
     fingerprint collision fails the query instead of returning a wrong class.
     """
-    present = df.filter(F.col(X).isNotNull()).dropDuplicates([KEY, POS])
+    present = blocked(df.filter(F.col(X).isNotNull()))
     hist = present.groupBy(KEY, X).agg(F.count(F.lit(1)).alias("c"))
     terms = _fingerprint_terms(F.col(X), F.col("c"))
     prints = hist.groupBy(KEY).agg(

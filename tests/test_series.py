@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tabulon.operators import sequences as S
 from tabulon.plans import series as Q
@@ -54,3 +55,26 @@ def test_worked_examples(spark):
 def test_multiset_equality(spark):
     df = _vec(spark, [1, 2, 2, 4], 5).union(_vec(spark, [4, 2, 1, 2], 3)).union(_vec(spark, [1, 2, 4, 4], 1))
     assert sorted(rows_of(S.multiset_classes(df))) == [(1, 1), (3, 3), (5, 3)]
+
+
+@pytest.mark.parametrize("operator", [S.run_length_encode, S.negate_between])
+def test_more_rows_take_more_tasks(spark, monkeypatch, operator):
+    """Each task handles few elements however many there are and however well they compress."""
+    monkeypatch.setattr(S, "ROWS_PER_TASK", 100)
+    handled = []
+
+    def noted(df, *args, deal=S.blocked):
+        handled.append(deal(df, 10))
+        return handled[-1]
+
+    monkeypatch.setattr(S, "blocked", noted)
+    df = spark.range(4000).selectExpr("id % 2 AS series_id", "id div 2 AS pos", "id div 40 AS x")
+    assert operator(df).count() > 0
+    sizes = [r["n"] for r in handled[0].groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 300
+
+
+def test_runs_over_several_blocks(spark):
+    values = [7, 7, 7, 7, 7, 7, 7, 1, 7, 7, 2, 7, 7, 7]
+    runs = rows_of(S.run_length_encode(_vec(spark, values), 3).select("start_pos", "end_pos", "x", "run_length"))
+    assert sorted(runs) == [(0, 6, 7, 7), (7, 7, 1, 1), (8, 9, 7, 2), (10, 10, 2, 1), (11, 13, 7, 3)]
