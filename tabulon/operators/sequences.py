@@ -75,17 +75,18 @@ def negate_between(df: DataFrame, lo: int = 3, hi: int = 8) -> DataFrame:
     return distinct.select(KEY, POS, F.when(x.between(lo, hi), -x).otherwise(x).alias(X))
 
 
-def zero_first_max(df: DataFrame) -> DataFrame:
+def zero_first_max(df: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Set the first (lowest pos) occurrence of each series' maximum to 0.
 
     The arg-max is one aggregate per series (partial results merge map-side), joined back on
-    the unique key (series_id, pos).
+    the block that holds it, so the elements are shuffled once.
     """
-    distinct = df.dropDuplicates([KEY, POS])
+    distinct = blocked(df, block_size)
     first_max = distinct.filter(F.col(X).isNotNull()).groupBy(KEY).agg(
-        F.max_by(POS, F.struct(F.col(X), -F.col(POS))).alias(POS)).withColumn("_hit", F.lit(True))
-    return distinct.join(first_max, [KEY, POS], "left").select(
-        KEY, POS, F.when(F.col("_hit"), F.lit(0).cast("bigint")).otherwise(F.col(X)).alias(X))
+        F.max_by(F.struct(BLOCK, POS), F.struct(F.col(X), -F.col(POS))).alias("_at")).select(
+        KEY, F.col(f"_at.{BLOCK}").alias(BLOCK), F.col(f"_at.{POS}").alias("_at"))
+    return distinct.join(first_max, [KEY, BLOCK], "left").select(
+        KEY, POS, F.when(F.col(POS) == F.col("_at"), F.lit(0).cast("bigint")).otherwise(F.col(X)).alias(X))
 
 
 def max_after_zero(df: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:

@@ -28,6 +28,7 @@ def test_small_blocks_match_sql(spark, odd, block):
     assert_same(S.run_length_encode(df, block).select("series_id", "start_pos", "end_pos", "x", "run_length"),
                 odd, Q.RUN_LENGTH_ENCODE_SQL)
     assert_same(S.max_after_zero(df, block), odd, Q.MAX_AFTER_ZERO_SQL)
+    assert_same(S.zero_first_max(df, block), odd, Q.ZERO_FIRST_MAX_SQL)
 
 
 def test_many_ranges_match_sql(spark, odd):
@@ -57,7 +58,7 @@ def test_multiset_equality(spark):
     assert sorted(rows_of(S.multiset_classes(df))) == [(1, 1), (3, 3), (5, 3)]
 
 
-@pytest.mark.parametrize("operator", [S.run_length_encode, S.negate_between])
+@pytest.mark.parametrize("operator", [S.run_length_encode, S.zero_first_max, S.negate_between])
 def test_more_rows_take_more_tasks(spark, monkeypatch, operator):
     """Each task handles few elements however many there are and however well they compress."""
     monkeypatch.setattr(S, "ROWS_PER_TASK", 100)
