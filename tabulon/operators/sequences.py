@@ -53,21 +53,6 @@ def _in_block() -> Window:
     return Window.partitionBy(KEY, BLOCK).orderBy(POS)
 
 
-def with_previous(df: DataFrame, block_size: int = DEFAULT_BLOCK, name: str = "prev_x") -> DataFrame:
-    """Distinct non-NULL elements with ``name`` = x of the element just before (NULL for the first)."""
-    b = blocked(df.filter(F.col(X).isNotNull()), block_size)
-    lasts = b.groupBy(KEY, BLOCK).agg(F.max_by(X, POS).alias("_last"))
-    carried = lasts.select(KEY, BLOCK, F.lag("_last").over(Window.partitionBy(KEY).orderBy(BLOCK)).alias("_carry"))
-    inner_prev = F.lag(X).over(_in_block())
-    is_first = F.lag(POS).over(_in_block()).isNull()
-    return (
-        b.withColumn("_inner", inner_prev).withColumn("_first", is_first)
-        .join(carried, [KEY, BLOCK])
-        .withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_inner")))
-        .drop("_inner", "_first", "_carry")
-    )
-
-
 def negate_between(df: DataFrame, lo: int = 3, hi: int = 8) -> DataFrame:
     """x becomes -x when lo <= x <= hi; other values and NULL stay."""
     distinct = blocked(df)
@@ -90,9 +75,21 @@ def zero_first_max(df: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
 
 
 def max_after_zero(df: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Per series, the largest x whose predecessor is 0; NULL when no element follows a zero."""
-    prev = with_previous(df, block_size)
-    return prev.groupBy(KEY).agg(F.max(F.when(F.col("prev_x") == 0, F.col(X))).alias("max_after_zero"))
+    """Per series, the largest x whose predecessor is 0; NULL when no element follows a zero.
+
+    Each block gives its own largest such x and its first and last value; a zero that ends a
+    block counts for the first value of the series' next block.
+    """
+    previous = F.lag(X).over(_in_block())
+    blocks = (
+        blocked(df.filter(F.col(X).isNotNull()), block_size)
+        .withColumn("_after", F.when(previous == 0, F.col(X)))
+        .groupBy(KEY, BLOCK)
+        .agg(F.max("_after").alias("_after"), F.min_by(X, POS).alias("_first"), F.max_by(X, POS).alias("_last"))
+    )
+    carry = F.lag("_last").over(Window.partitionBy(KEY).orderBy(BLOCK))
+    return blocks.withColumn("_at_edge", F.when(carry == 0, F.col("_first"))).groupBy(KEY).agg(
+        F.max(F.greatest("_after", "_at_edge")).alias("max_after_zero"))
 
 
 def run_length_encode(df: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:

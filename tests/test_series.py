@@ -58,7 +58,7 @@ def test_multiset_equality(spark):
     assert sorted(rows_of(S.multiset_classes(df))) == [(1, 1), (3, 3), (5, 3)]
 
 
-@pytest.mark.parametrize("operator", [S.run_length_encode, S.zero_first_max, S.negate_between])
+@pytest.mark.parametrize("operator", [S.run_length_encode, S.zero_first_max, S.max_after_zero, S.negate_between])
 def test_more_rows_take_more_tasks(spark, monkeypatch, operator):
     """Each task handles few elements however many there are and however well they compress."""
     monkeypatch.setattr(S, "ROWS_PER_TASK", 100)
