@@ -231,3 +231,10 @@ def test_late_files_are_applied(spark, sf001):
                  for i, row in after.items() if before.get(i) != row]
         before = after
     assert rows_of(D.repeated_load_changes(spark, sf001)) == sorted(want, key=repr)
+
+
+def test_members_are_taken_out_of_a_record_once(spark, sf0001):
+    """The rules name each member often; reading it anew for each would take most of a load's time."""
+    files = spark.read.parquet(f"{sf0001}/student_files.parquet")
+    plan = L.checked_students_base(parse_elements(files, "students"))._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"$.{key}") for key in L.STUDENT_KEYS] == [1] * len(L.STUDENT_KEYS)
