@@ -4,6 +4,7 @@ The file is split at every ``}``, which needs no knowledge of what came before.
 an element depends on two things that add up over pieces: the number of quotes before it, odd within a string, and the
 depth of brackets outside strings. Both are summed within each part of the file and then over the parts,
 of which there are few. Pieces up to an element's end form a chunk of text that is parsed on its own.
+A task sorts a few small parts, about as much text whatever the size of the file.
 """
 
 from __future__ import annotations
@@ -11,11 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulon.operators.ranking import running_total
 from tabulon.session import materialize, prepare_session
 
 BLANK = r"[ \t\n\r]*+"
 
+# A part of the file has at most so many pieces, two to this power.
+PART_BITS = 14
+
+# Bytes of text that one task sorts, and that one stretch of chunks holds, about.
+TASK_BYTES = 1 << 24
+STRETCH_BYTES = 1 << 21
+
 
 def _depth(text: Column) -> Column:
     """Brackets opened less brackets closed in ``text``, where it begins outside a string."""
@@ -31,13 +38,16 @@ def read_json_array(spark: SparkSession, path: str) -> DataFrame:
     """
     prepare_session(spark)
     no_array = spark.range(1).select(F.lit(None).cast("bigint").alias("pos"), F.lit(None).cast("variant").alias("el"))
-    at = F.col("_metadata.file_block_start")
+    row = F.monotonically_increasing_id()
+    part = F.struct(F.col("_metadata.file_block_start").alias("block"), F.shiftright(row, PART_BITS).alias("rows"))
     bare = F.regexp_replace("value", r"\\.", "")
     quotes = F.regexp_count(bare, F.lit('"'))
     pieces = materialize(
         spark.read.option("lineSep", "}").text(path)
-        .select(at.alias("part"), F.monotonically_increasing_id().alias("row"), F.col("value").alias("text"), (quotes % 2).alias("quotes"),
+        .select(part.alias("part"), row.alias("row"), F.col("value").alias("text"), F.octet_length("value").alias("bytes"), (quotes % 2).alias("quotes"),
                 _depth(bare).alias("depth_0"), _depth(F.regexp_replace(bare, r'^[^"]*+(?:"|\z)', "")).alias("depth_1")), "json-pieces")
+    size = pieces.agg(F.sum("bytes")).first()[0] or 0
+    tasks = 1 + size // TASK_BYTES
     # Depth after each piece and its brace, for parts that begin outside (0) and inside (1) a string.
     so_far = Window.partitionBy("part").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
     own = F.sum("quotes").over(so_far)
@@ -46,7 +56,7 @@ def read_json_array(spark: SparkSession, path: str) -> DataFrame:
         before, after = (own - F.col("quotes") + begins) % 2, (own + begins) % 2
         return F.when(before == 0, F.col("depth_0")).otherwise(F.col("depth_1")) - F.when(after == 0, 1).otherwise(0)
 
-    stepped = pieces.select("part", "row", "text", own.alias("own"), change(0).alias("c0"), change(1).alias("c1"))
+    stepped = pieces.repartition(tasks, "part").select("part", "row", "text", own.alias("own"), change(0).alias("c0"), change(1).alias("c1"))
     deep = materialize(stepped.select("part", "row", "text", "own", F.sum("c0").over(so_far).alias("d0"), F.sum("c1").over(so_far).alias("d1")), "json-depths")
     # One row per part of the file: what the parts before it add up to.
     last = deep.groupBy("part").agg(F.max_by(F.struct("own", "d0", "d1"), "row").alias("s"), F.max("row").alias("last")).orderBy("part").collect()
@@ -57,8 +67,9 @@ def read_json_array(spark: SparkSession, path: str) -> DataFrame:
         odd = (odd + r["s"]["own"]) % 2
     if not last:
         return no_array
-    starts = F.broadcast(spark.createDataFrame(entries, "part bigint, odd int, depth bigint"))
-    final = (F.col("part") == last[-1]["part"]) & (F.col("row") == last[-1]["last"])
+    kind = "part struct<block: bigint, rows: bigint>"
+    starts = F.broadcast(spark.createDataFrame(entries, f"{kind}, odd int, depth bigint"))
+    final = F.col("row") == last[-1]["last"]
     after = F.col("depth") + F.when(F.col("odd") == 1, F.col("d1")).otherwise(F.col("d0"))
     ends = ((F.col("own") + F.col("odd")) % 2 == 0) & (after == 1) & ~final
     cut = deep.join(starts, "part").select("part", "row", "text", final.alias("final"), ends.cast("int").alias("ends"))
@@ -67,11 +78,14 @@ def read_json_array(spark: SparkSession, path: str) -> DataFrame:
     for r in counts:
         firsts.append((r["part"], total))
         total += r["n"]
-    firsts = F.broadcast(spark.createDataFrame(firsts, "part bigint, first bigint"))
+    firsts = F.broadcast(spark.createDataFrame(firsts, f"{kind}, first bigint"))
     chunk = F.col("first") + F.sum("ends").over(so_far) - F.col("ends")
+    # Chunks that follow each other stay together, so that their elements are counted where they are parsed.
+    length = 1 + (total + 1) * STRETCH_BYTES // (size + 1)
     pieces = F.struct("part", "row", F.concat("text", F.when(F.col("final"), "").otherwise("}")).alias("text"))
-    chunks = (cut.join(firsts, "part").select(chunk.alias("chunk"), pieces.alias("piece"))
-              .groupBy("chunk").agg(F.array_join(F.sort_array(F.collect_list("piece"))["text"], "").alias("text")))
+    chunks = (cut.join(firsts, "part").repartition(tasks, "part").select(chunk.alias("chunk"), pieces.alias("piece"))
+              .withColumn("stretch", F.floor(F.col("chunk") / length)).repartition(tasks, "stretch")
+              .groupBy("stretch", "chunk").agg(F.array_join(F.sort_array(F.collect_list("piece"))["text"], "").alias("text")))
     # The first chunk opens the array and the last closes it; the others begin with a comma.
     opening = F.when(F.col("chunk") == 0, rf"^{BLANK}\[").otherwise(rf"^{BLANK},")
     closing = F.col("chunk") == total
@@ -84,10 +98,17 @@ def read_json_array(spark: SparkSession, path: str) -> DataFrame:
         "maxStringLen": "2147483647", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     none = F.array().cast("array<variant>")
     elements = (F.when(alone | (blank & (F.col("chunk") == 0)), none).when(~blank & (F.size(read) == 2), F.get(read, F.lit(0))))
-    parsed = materialize(chunks.select("chunk", elements.alias("els")), "json-chunks")
+    upto = Window.partitionBy("stretch").orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
+    parsed = materialize(
+        chunks.select("stretch", "chunk", elements.alias("els")).withColumn("n", F.size("els").cast("bigint"))
+        .select("stretch", "els", "n", F.sum("n").over(upto).alias("upto")), "json-chunks")
     if not parsed.where("els IS NULL").isEmpty():
         return no_array
     # A chunk holds one object, and any elements of other kinds before it.
-    sizes = running_total(parsed.select(F.col("chunk").alias("of"), F.size("els").cast("bigint").alias("n")), [F.col("of")], "n", "end")
-    return (parsed.join(sizes, F.col("chunk") == F.col("of")).select((F.col("end") - F.col("n")).alias("begin"), F.posexplode("els").alias("at", "el"))
+    begins, before = [], 0
+    for r in parsed.groupBy("stretch").agg(F.sum("n").alias("n")).orderBy("stretch").collect():
+        begins.append((r["stretch"], before))
+        before += r["n"]
+    begins = F.broadcast(spark.createDataFrame(begins, "stretch bigint, begin bigint"))
+    return (parsed.join(begins, "stretch").select((F.col("begin") + F.col("upto") - F.col("n")).alias("begin"), F.posexplode("els").alias("at", "el"))
             .select((F.col("begin") + F.col("at")).cast("bigint").alias("pos"), "el"))

@@ -3,10 +3,13 @@
 import json
 import os
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from tabulon.session import shared_dir
+from tabulon.sources import json_array
 from tabulon.sources.json_array import read_json_array
 
 
@@ -52,6 +55,17 @@ def test_what_counts_as_an_array(spark, scratch, text, count):
     assert count == (None if found is None else len(found))
 
 
+def test_more_tasks_sort_than_read(spark, scratch, monkeypatch):
+    for name, value in (("PART_BITS", 3), ("TASK_BYTES", 500), ("STRETCH_BYTES", 100)):
+        monkeypatch.setattr(json_array, name, value)
+    elements = [x for i in range(300) for x in ([i, {"id": i}] if i % 3 else [{"id": [{"at": i}]}])]
+    stages = Path(shared_dir(spark).removeprefix("file:"), "tabulon")
+    before = set(stages.glob("stage-json-*"))
+    assert read(spark, scratch, json.dumps(elements), 1 << 27) == list(enumerate(elements))
+    tasks = {d.name.split("-")[2]: len(list(d.glob("part-*"))) for d in set(stages.glob("stage-json-*")) - before}
+    assert min(tasks["depths"], tasks["chunks"]) > tasks["pieces"]
+
+
 def test_missing_file(spark, scratch):
     with pytest.raises(AnalysisException):
         read_json_array(spark, os.path.join(scratch, "none.json"))
