@@ -13,13 +13,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.words import TASK_WORDS, frequent, stored_counts, utf8
+from tabulon.llm.words import frequent, stored_counts, utf8
 from tabulon.session import materialize
 
 STATES = 8
@@ -35,6 +37,9 @@ SLICES = 8
 # Longer texts are worked on in pieces of so many tokens at once; what passes between pieces is computed exactly.
 PIECE = 512
 
+# Tokens that a task works on at once, about. A longer text is worked on alone.
+TOKENS = 1 << 18
+
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 # A word's occurrences are split over the states in steps of 1 / UNIT, a byte each, eight states to a long. Its
@@ -53,23 +58,24 @@ def _encode(vocabulary, end: int, log_class: np.ndarray):
     """Texts as symbols, with what their frequent words add to the scores and their other words."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, logs = vocabulary.value
-        for batch in batches:
+        # The class of each word that tasks hold but that is no symbol.
+        held = np.array([*map(_class, list(rank)[end:]), 0])
+        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
             out = [[] for _ in range(8)]
             for text in utf8(batch.column("text")):
                 words = text.lower().split()
-                places = [rank.get(w, -1) for w in words]
-                at = np.array(places + [-2])
-                rare = {w: 0 for w, p in zip(words, places) if p < 0}
-                rare = {w: -1 - i for i, w in enumerate(rare)}
-                own = [rare[w] if p < 0 else p - end for w, p in zip(words, places) if p < 0 or p >= end]
-                classes = np.array([_class(w) if p < 0 or p >= end else -1 for w, p in zip(words, places)] + [-1])
-                symbols = np.where(at >= 0, at, end)
-                symbols[classes >= 0] = end + 1 + classes[classes >= 0]
+                at = np.fromiter(map(rank.get, words, repeat(-1)), np.int64, len(words))
                 known = at >= 0
-                shared = logs[at[known]].sum()
-                of_class = (logs[at[known & (classes >= 0)]].sum(), log_class[classes[classes >= 0]].sum())
-                for column, x in zip(out, (symbols.astype(np.uint16).tobytes(), len(at), int(known.sum()), float(shared),
-                                           float(of_class[0] - of_class[1]), np.array(own, np.int32).tobytes(),
+                other = np.flatnonzero(~known | (at >= end))
+                own, met = at[other] - end, known[other]
+                rare = {}
+                own[~met] = [rare.setdefault(words[i], -1 - len(rare)) for i in other[~met].tolist()]
+                classes = np.where(met, held[own * met], np.array([*map(_class, rare), 0])[(-1 - own) * ~met])
+                symbols = np.append(at, end)
+                symbols[other] = end + 1 + classes
+                of_class = logs[at[other[met]]].sum() - log_class[classes].sum()
+                for column, x in zip(out, (symbols.astype(np.uint16).tobytes(), len(symbols), int(known.sum()),
+                                           float(logs[at[known]].sum()), float(of_class), own.astype(np.int32).tobytes(),
                                            len(rare), list(rare))):
                     column.append(x)
             kinds = [pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.int32(),
@@ -102,9 +108,9 @@ class Model:
         return self.start, self.move, self.emit
 
     def _emitted(self, texts: list[np.ndarray], rates: tuple[np.ndarray, np.ndarray] | None, kind: type) -> np.ndarray:
-        emitted = self.emit.astype(kind)[np.concatenate(texts)]
+        emitted = self.emit.astype(kind).take(np.concatenate(texts), axis=0)
         if rates is not None:
-            emitted *= rates[1][rates[0]]
+            emitted *= rates[1].take(rates[0], axis=0)
         return emitted
 
     def _forward(self, emitted: np.ndarray, steps: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +139,7 @@ class Model:
         token (rows)."""
         place, steps, rank = _by_time(sizes)
         by_time = np.empty_like(emitted)
-        by_time[place] = emitted / emitted.max(axis=1, keepdims=True)
+        by_time[place] = emitted / (emitted @ np.ones((STATES, 1), np.float32))
         move, out = self.move.astype(np.float32), np.empty((len(sizes), STATES, STATES), np.float32)
         a = np.tile(np.eye(STATES, dtype=np.float32), (len(sizes), 1, 1))
         bounds = steps.tolist()
@@ -182,12 +188,14 @@ class Model:
         states, scales = self._forward(emitted, steps, start[order])
         emitted /= scales
         back, moves, ends = self.move.T.astype(np.float32), np.zeros((STATES, STATES)), after[order]
+        ones = np.ones((STATES, 1), np.float32)
         bounds, done, ahead = steps.tolist(), 0, None
         for t in range(len(bounds) - 2, -1, -1):
             lo, hi = bounds[t], bounds[t + 1]
             after = ends[:hi - lo]
             # Pieces that end here meet what follows them, in the scale of their own states.
-            after[done:] /= (states[lo + done:hi] * after[done:]).sum(axis=1, keepdims=True)
+            if done < hi - lo:
+                after[done:] /= (states[lo + done:hi] * after[done:]) @ ones
             if done:
                 moves += states[lo:lo + done].T @ ahead
                 after[:done] = ahead @ back
@@ -195,7 +203,7 @@ class Model:
             states[lo:hi] *= after
             done = hi - lo
         moves += before[order].T @ ahead
-        tokens, flat = states[place], np.concatenate(texts)
+        tokens, flat = states.take(place, axis=0), np.concatenate(texts)
         emissions = np.stack([np.bincount(flat, tokens[:, k], len(self.emit)) for k in range(STATES)], axis=1)
         return states[rank[first]].sum(axis=0), moves * self.move, emissions, tokens
 
@@ -251,6 +259,20 @@ def unpacked(columns: list[np.ndarray]) -> np.ndarray:
     return np.stack(columns, axis=1).astype("<i8").view("<u1").astype(np.float32) / UNIT
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each batch, texts of like length together, in portions of about ``TOKENS`` tokens."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("symbols")).to_numpy() // 2
+        order = np.argsort(sizes, kind="stable")
+        ends = np.cumsum(sizes[order])
+        i = 0
+        while i < len(order):
+            most = TOKENS + (ends[i - 1] if i else 0)
+            j = max(i + 1, int(np.searchsorted(ends, most, side="right")))
+            yield batch.take(pa.array(order[i:j]))
+            i = j
+
+
 def _sequences(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [np.frombuffer(x, np.uint16) for x in batch.column("symbols").to_pylist()]
 
@@ -266,43 +288,36 @@ def _gather(texts: DataFrame, model: Model, width: int, words: Words | None = No
     def steps(x: np.ndarray) -> pa.Array:
         return pa.array(np.rint(UNIT * x).astype(np.int64))
 
-    def merged(tables: list[pa.Table]) -> pa.RecordBatch:
-        table = pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([(c, "sum") for c in names[1:]])
+    def rows(word: pa.Array, n: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.nulls(len(table), pa.int32()), table["word"].combine_chunks(), table["n_sum"].combine_chunks(),
-             *[steps(table[f"{c}_sum"].to_numpy()) for c in SEEN]], ["place", *names])
+            [pa.nulls(len(word), pa.int32()), word, pa.array(n.astype(np.int64)), *map(steps, seen)], ["place", *names])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, (tables, known) = np.zeros(size), shared.value
-        words = known and Words(*known)
-        model, seen, rows = Model(*tables), [], 0
-        held = pa.array(list(vocabulary.value[0])[end:], pa.binary()) if vocabulary else None
-        for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                part = batch.slice(i, 1000)
-                sequences = _sequences(part)
-                rates = words.rates(part, np.concatenate(sequences))[0] if words else None
-                *sums, tokens = model.expected(sequences, rates)
-                total += np.concatenate([x.ravel() for x in sums])
-                if vocabulary:
-                    place, _, begin = Words.places(part, len(held))
-                    tokens = tokens[np.concatenate(sequences) > end]
-                    n = np.bincount(place, minlength=begin[-1])
-                    met = np.flatnonzero(n)
-                    found = pa.concat_arrays([held, part.column("rare").flatten()]).take(pa.array(met))
-                    split = [np.bincount(place, tokens[:, k], begin[-1])[met].astype(float) for k in range(STATES)]
-                    seen.append(pa.table([found, pa.array(n[met]), *map(pa.array, split)], names))
-                    rows += len(met)
-                    if rows > TASK_WORDS:
-                        yield merged(seen)
-                        seen, rows = [], 0
-        if seen:
-            yield merged(seen)
+        words, model = known and Words(*known), Model(*tables)
+        # Words that every task holds are summed up here, all others are passed on at once.
+        held = len(vocabulary.value[0]) - end if vocabulary else 0
+        sums_held = np.zeros((1 + STATES, held))
+        for part in _portions(batches):
+            flat = np.concatenate(sequences := _sequences(part))
+            *sums, tokens = model.expected(sequences, words.rates(part, flat)[0] if words else None)
+            total += np.concatenate([x.ravel() for x in sums])
+            if vocabulary:
+                place, _, begin = Words.places(part, held)
+                word = part.column("rare").flatten().dictionary_encode()
+                # One place for each word, whatever texts it is in.
+                place = np.concatenate([np.arange(held), held + word.indices.to_numpy()]).astype(np.int64)[place]
+                shares = tokens[flat > end].T
+                seen = np.stack([np.bincount(place, x, held + len(word.dictionary)) for x in (np.ones(len(place)), *shares)])
+                sums_held += seen[:, :held]
+                yield rows(word.dictionary, seen[0, held:], seen[1:, held:])
         if vocabulary:
-            rows = len(total) // STATES
+            met = np.flatnonzero(sums_held[0])
+            yield rows(pa.array(list(vocabulary.value[0])[end:], pa.binary()).take(pa.array(met)), sums_held[0, met], sums_held[1:, met])
+            places = len(total) // STATES
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(rows), pa.int32()), pa.nulls(rows, pa.binary()), pa.nulls(rows, pa.int64()),
-                 *[steps(x) for x in total.reshape(rows, STATES).T]], ["place", *names])
+                [pa.array(range(places), pa.int32()), pa.nulls(places, pa.binary()), pa.nulls(places, pa.int64()),
+                 *[steps(x) for x in total.reshape(places, STATES).T]], ["place", *names])
         else:
             yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], ["counts"])
 
@@ -433,19 +448,17 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words = Model(*tables.value[0]), Words(*tables.value[1])
-        for whole in batches:
-            for i in range(0, whole.num_rows, 1000):
-                batch = whole.slice(i, 1000)
-                sequences = _sequences(batch)
-                rates, text, times = words.rates(batch, np.concatenate(sequences))
-                n_tokens, n_known, shared, within = (batch.column(c).to_numpy() for c in ("n_tokens", "n_known", "shared", "within"))
-                own = np.bincount(text, np.log10(times + 0.5), len(sequences))
-                met = np.bincount(text, times > 0, len(sequences)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("n_tokens"), pa.array(n_known + met + end_known),
-                     pa.array(np.full(len(sequences), tokens, np.int64)), pa.array(shared + own + end_log - n_tokens * base),
-                     pa.array(model.log10(sequences, rates) + within + own)],
-                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for batch in _portions(batches):
+            sequences = _sequences(batch)
+            rates, text, times = words.rates(batch, np.concatenate(sequences))
+            n_tokens, n_known, shared, within = (batch.column(c).to_numpy() for c in ("n_tokens", "n_known", "shared", "within"))
+            own = np.bincount(text, np.log10(times + 0.5), len(sequences))
+            met = np.bincount(text, times > 0, len(sequences)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("n_tokens"), pa.array(n_known + met + end_known),
+                 pa.array(np.full(len(sequences), tokens, np.int64)), pa.array(shared + own + end_log - n_tokens * base),
+                 pa.array(model.log10(sequences, rates) + within + own)],
+                ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return (_with_states(texts, table).select("doc_id", "symbols", "n_tokens", "n_known", "shared", "within", "own", "n_rare", "met")
             .mapInArrow(score, f"doc_id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"))

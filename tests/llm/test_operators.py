@@ -6,6 +6,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,6 +182,16 @@ def test_states_know_words_beyond_the_shared_tables(spark, monkeypatch):
     assert 0.2 < gain < 0.35
 
 
+def test_tasks_work_on_a_bounded_number_of_tokens(monkeypatch):
+    monkeypatch.setattr(markov, "TOKENS", 100)
+    sizes = [1, 90, 250, 3, 60, 40, 1, 100, 7] * 20
+    batch = pa.RecordBatch.from_arrays([pa.array([np.full(n, i, np.uint16).tobytes() for i, n in enumerate(sizes)])], ["symbols"])
+    portions = [markov._sequences(x) for x in markov._portions(iter([batch, batch.slice(0, 0)]))]
+    assert all(sum(map(len, texts)) <= 100 or len(texts) == 1 for texts in portions)
+    assert sorted((int(x[0]), len(x)) for texts in portions for x in texts) == list(enumerate(sizes))
+    assert len(portions) < sum(sizes) / 50
+
+
 def test_expected_counts_equal_plain_recursion():
     rng = np.random.default_rng(7)
     k, width = markov.STATES, 12
