@@ -151,24 +151,24 @@ def apply_arrivals(state: StreamState, arrived: DataFrame, epoch: int,
     first = rooms.select("id", "first_batch").unionByName(new_first).groupBy("id").agg(
         F.min("first_batch").alias("first_batch"))
 
-    sall = materialize(L.checked_students_base(parse_elements(student_files, "students")), "stream-students-checked")
-    sparsed = file_rows(sall)
-    sbase = sall.filter(F.col("pos").isNotNull())
-    own_rules = sbase.withColumn("_fail", F.col("f_missing_key") | F.col("f_bad_id") | F.col("f_bad_sex")
-                                 | F.col("f_bad_birthday") | F.col("f_bad_name") | F.col("f_bad_room_type"))
-    failing_files = own_rules.filter("_fail").select("file_id").distinct()
-    parsed_ok = sparsed.filter(F.col("records").isNotNull()).select("file_id")
-    self_valid = own_rules.join(parsed_ok, "file_id", "left_semi").join(failing_files, "file_id", "left_anti")
+    own_rules = (F.col("f_missing_key") | F.col("f_bad_id") | F.col("f_bad_sex") | F.col("f_bad_birthday") | F.col("f_bad_name")
+                 | F.col("f_bad_room_type"))
+    typed = L.checked_students_base(parse_elements(student_files, "students"))
+    sall = materialize(typed.select(*PENDING_SCHEMA.fieldNames(), (F.col("records").isNull() | own_rules).alias("_fail")),
+                       "stream-students-checked")
+    failing_files = materialize(sall.filter("_fail").select("file_id").distinct(), "stream-failing")
+    self_valid = sall.filter(F.col("pos").isNotNull()).join(failing_files, "file_id", "left_anti")
     waiting = pending.unionByName(self_valid.select(*PENDING_SCHEMA.fieldNames()))
 
-    known = materialize(L.with_room_existence(waiting, first), "stream-waiting")
-    unresolved = known.filter(F.col("room_ref").isNotNull() & ~F.coalesce(F.col("room_known_then"), F.lit(False)))
-    blocked = unresolved.select("file_id").distinct()
-    ready = known.join(blocked, "file_id", "left_anti")
-    still_waiting = known.join(blocked, "file_id", "left_semi").select(*PENDING_SCHEMA.fieldNames())
-    student_delta = L.last_wins(
-        L.with_provenance(ready).withColumn("room_id", F.col("room_ref").cast("int")), "id",
-        ["name", "birthday", "sex", "room_id"])
+    # Only the rooms that each file names are looked up. The records themselves are read once more, to be stored.
+    refs = waiting.filter(F.col("room_ref").isNotNull()).select("file_id", "batch_no", "room_ref").distinct()
+    in_time = F.coalesce(F.col("first_batch") <= F.col("batch_no"), F.lit(False))
+    blocked = materialize(refs.join(first, refs["room_ref"] == first["id"], "left").filter(~in_time).select("file_id").distinct(),
+                          "stream-blocked")
+    ready = waiting.join(blocked, "file_id", "left_anti")
+    still_waiting = waiting.join(blocked, "file_id", "left_semi")
+    # Readers merge all deltas, so the last record of each student is not sought here.
+    student_delta = L.with_provenance(ready).withColumn("room_id", F.col("room_ref").cast("int"))
     state.commit(epoch, room_delta, student_delta, still_waiting)
     if compact_every and epoch > 0 and epoch % compact_every == 0:
         state.compact(epoch)

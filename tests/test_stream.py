@@ -5,6 +5,8 @@ import os
 from pyspark.sql import types as T
 
 from tabulon.plans import dorm_load as L
+from tabulon.session import materialize
+from tabulon.streaming import dorm_stream
 from tabulon.streaming.dorm_stream import FILE_SCHEMA, StreamState, apply_arrivals, final_occupancy, room_occupancy
 from tests.helpers import rows_of
 
@@ -44,3 +46,22 @@ def test_late_room_file_and_pending_student_file(spark, scratch, compact_every):
     assert rows_of(final_occupancy(spark, state.root)) == rows_of(room_occupancy(batch.rooms, batch.students))
     assert sorted(rows_of(state.students().select("id", "name", "room_id"))) == [(1, "a", 1), (2, "b", 2)]
     assert sorted(rows_of(state.rooms().select("id", "name"))) == [(1, "One renamed"), (2, "Two"), (3, "Three")]
+
+
+def test_arrived_records_are_staged_once(spark, scratch, monkeypatch):
+    staged = {}
+
+    def counted(df, name):
+        kept = materialize(df, name)
+        staged[name] = kept.count()
+        return kept
+
+    monkeypatch.setattr(dorm_stream, "materialize", counted)
+    # Made-up feed: one room and a file of 50 students.
+    students = [{"id": i, "name": "a", "birthday": "2001-01-01", "sex": "M", "room": 1} for i in range(50)]
+    files = [_file(1, "rooms", 1, [{"id": 1, "name": "One"}]), _file(2, "students", 1, students)]
+    with_kind = T.StructType(FILE_SCHEMA.fields + [T.StructField("kind", T.StringType())])
+    state = StreamState(spark, os.path.join(scratch, "state"))
+    apply_arrivals(state, spark.createDataFrame([f + (f[1].split("/")[0],) for f in files], with_kind), 0)
+    assert rows_of(final_occupancy(spark, state.root)) == [(1, "One", 50)]
+    assert [n for n in staged.values() if n >= 50] == [50]
