@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from tabulon.plans import dorm_load as L
 from tabulon.plans.dorm_store import DormStore
-from tabulon.session import materialize
 from tabulon.sources.json_array import read_json_array
 
 
 def dump_elements(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """The elements of one dump in the form that the load takes, as the only file of batch 1."""
-    elements = materialize(read_json_array(spark, path), f"dump-{kind}")
-    records = elements.select(F.count("pos")).first()[0]
-    is_array = not elements.limit(1).where("pos IS NULL").count()
+    elements = read_json_array(spark, path)
+    records, rows = elements.select(F.count("pos"), F.count("*")).first()
+    is_array = records == rows
     return elements.select(
         F.lit(1).cast("bigint").alias("file_id"), F.lit(kind).alias("kind"), F.lit(1).cast("bigint").alias("batch_no"),
         F.lit(path).alias("file_name"), F.lit(records if is_array else None).cast("bigint").alias("records"), "pos", "el")

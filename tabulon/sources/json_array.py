@@ -2,14 +2,15 @@
 
 The file is split at every ``}``, which needs no knowledge of what came before. Whether such a brace ends
 an element depends on two things that add up over pieces: the number of quotes before it, odd within a string, and the
-depth of brackets outside strings. Both are summed within each part of the file and then over the parts,
-of which there are few. Pieces up to an element's end form a chunk of text that is parsed on its own.
-A task sorts a few small parts, about as much text whatever the size of the file.
+depth of brackets outside strings. Both are summed within each part of the file, without the text, and then over the parts,
+of which there are few. That tells where elements begin, so the file is cut there into stretches that are read on their own:
+the text is moved once. Pieces up to an element's end form a chunk of text that is parsed on its own.
+A task sorts a few small stretches, about as much text whatever the size of the file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.session import materialize, prepare_session
@@ -19,8 +20,8 @@ BLANK = r"[ \t\n\r]*+"
 # A part of the file has at most so many pieces, two to this power.
 PART_BITS = 14
 
-# Bytes of text that one task sorts, and that one stretch of chunks holds, about.
-TASK_BYTES = 1 << 24
+# Bytes of text that one task sorts and parses, and that one stretch holds unless a part is larger, about.
+TASK_BYTES = 1 << 23
 STRETCH_BYTES = 1 << 21
 
 
@@ -30,6 +31,13 @@ def _depth(text: Column) -> Column:
     return F.regexp_count(outside, F.lit(r"[\[{]")) - F.regexp_count(outside, F.lit(r"\]"))
 
 
+def _change(own: Column, inside: int) -> Column:
+    """What a piece and its brace add to the depth, if ``own`` quotes stand up to its end in rows that begin
+    outside (0) or inside (1) a string."""
+    before, after = (own - F.col("quotes") + inside) % 2, (own + inside) % 2
+    return F.when(before == 0, F.col("depth_0")).otherwise(F.col("depth_1")) - F.when(after == 0, 1).otherwise(0)
+
+
 def read_json_array(spark: SparkSession, path: str) -> DataFrame:
     """``(pos, el)``: every element of the array in the file ``path`` with its 0-based place, as VARIANT.
 
@@ -42,53 +50,55 @@ def read_json_array(spark: SparkSession, path: str) -> DataFrame:
     part = F.struct(F.col("_metadata.file_block_start").alias("block"), F.shiftright(row, PART_BITS).alias("rows"))
     bare = F.regexp_replace("value", r"\\.", "")
     quotes = F.regexp_count(bare, F.lit('"'))
+    size = Observation()
     pieces = materialize(
         spark.read.option("lineSep", "}").text(path)
         .select(part.alias("part"), row.alias("row"), F.col("value").alias("text"), F.octet_length("value").alias("bytes"), (quotes % 2).alias("quotes"),
-                _depth(bare).alias("depth_0"), _depth(F.regexp_replace(bare, r'^[^"]*+(?:"|\z)', "")).alias("depth_1")), "json-pieces")
-    size = pieces.agg(F.sum("bytes")).first()[0] or 0
-    tasks = 1 + size // TASK_BYTES
-    # Depth after each piece and its brace, for parts that begin outside (0) and inside (1) a string.
+                _depth(bare).alias("depth_0"), _depth(F.regexp_replace(bare, r'^[^"]*+(?:"|\z)', "")).alias("depth_1"))
+        .observe(size, F.sum("bytes").alias("bytes")), "json-pieces")
+    tasks = 1 + (size.get["bytes"] or 0) // TASK_BYTES
+
+    # What each part adds up to, and its first piece of the lowest depth outside strings, both for parts that begin
+    # outside (0) and inside (1) a string. Within the array no piece begins lower than an element does.
     so_far = Window.partitionBy("part").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
     own = F.sum("quotes").over(so_far)
-
-    def change(begins: int) -> Column:
-        before, after = (own - F.col("quotes") + begins) % 2, (own + begins) % 2
-        return F.when(before == 0, F.col("depth_0")).otherwise(F.col("depth_1")) - F.when(after == 0, 1).otherwise(0)
-
-    stepped = pieces.repartition(tasks, "part").select("part", "row", "text", own.alias("own"), change(0).alias("c0"), change(1).alias("c1"))
-    deep = materialize(stepped.select("part", "row", "text", "own", F.sum("c0").over(so_far).alias("d0"), F.sum("c1").over(so_far).alias("d1")), "json-depths")
-    # One row per part of the file: what the parts before it add up to.
-    last = deep.groupBy("part").agg(F.max_by(F.struct("own", "d0", "d1"), "row").alias("s"), F.max("row").alias("last")).orderBy("part").collect()
-    entries, odd, depth = [], 0, 0
-    for r in last:
-        entries.append((r["part"], odd, depth))
-        depth += r["s"]["d1"] if odd else r["s"]["d0"]
-        odd = (odd + r["s"]["own"]) % 2
-    if not last:
+    stepped = (pieces.select("part", "row", "bytes", "quotes", "depth_0", "depth_1").repartition(tasks, "part")
+               .select("*", ((own - F.col("quotes")) % 2).alias("odd"), _change(own, 0).alias("c0"), _change(own, 1).alias("c1"))
+               .select("*", *[(F.sum(c).over(so_far) - F.col(c)).alias(f"before_{c}") for c in ("c0", "c1")]))
+    lowest = [F.min(F.when(F.col("odd") == i, F.struct(F.col(f"before_c{i}").alias("depth"), "row"))).alias(f"lowest{i}") for i in (0, 1)]
+    parts = materialize(stepped.groupBy("part").agg(
+        F.max("row").alias("last"), *[F.sum(c).alias(c) for c in ("bytes", "quotes", "c0", "c1")], *lowest), "json-depths").orderBy("part").collect()
+    if not parts:
         return no_array
-    kind = "part struct<block: bigint, rows: bigint>"
-    starts = F.broadcast(spark.createDataFrame(entries, f"{kind}, odd int, depth bigint"))
-    final = F.col("row") == last[-1]["last"]
-    after = F.col("depth") + F.when(F.col("odd") == 1, F.col("d1")).otherwise(F.col("d0"))
-    ends = ((F.col("own") + F.col("odd")) % 2 == 0) & (after == 1) & ~final
-    cut = deep.join(starts, "part").select("part", "row", "text", final.alias("final"), ends.cast("int").alias("ends"))
-    counts = cut.groupBy("part").agg(F.sum("ends").alias("n")).orderBy("part").collect()
-    firsts, total = [], 0
-    for r in counts:
-        firsts.append((r["part"], total))
-        total += r["n"]
-    firsts = F.broadcast(spark.createDataFrame(firsts, f"{kind}, first bigint"))
-    chunk = F.col("first") + F.sum("ends").over(so_far) - F.col("ends")
-    # Chunks that follow each other stay together, so that their elements are counted where they are parsed.
-    length = 1 + (total + 1) * STRETCH_BYTES // (size + 1)
-    pieces = F.struct("part", "row", F.concat("text", F.when(F.col("final"), "").otherwise("}")).alias("text"))
-    chunks = (cut.join(firsts, "part").repartition(tasks, "part").select(chunk.alias("chunk"), pieces.alias("piece"))
-              .withColumn("stretch", F.floor(F.col("chunk") / length)).repartition(tasks, "stretch")
-              .groupBy("stretch", "chunk").agg(F.array_join(F.sort_array(F.collect_list("piece"))["text"], "").alias("text")))
-    # The first chunk opens the array and the last closes it; the others begin with a comma.
+    # A stretch begins with an element, so its pieces need no others to be understood.
+    starts, inside, depth, stretch, held = [], 0, 0, 0, 0
+    for r in parts:
+        low, begin = r[f"lowest{inside}"], None
+        if starts and low and depth + low["depth"] == 1 and held + r["bytes"] > STRETCH_BYTES:
+            begin = low["row"]
+        starts.append((r["part"], stretch, begin))
+        if begin is not None:
+            stretch, held = stretch + 1, 0
+        held += r["bytes"]
+        depth += r[f"c{inside}"]
+        inside = (inside + r["quotes"]) % 2
+    starts = F.broadcast(spark.createDataFrame(starts, "part struct<block: bigint, rows: bigint>, stretch bigint, begin bigint"))
+    final = F.col("row") == parts[-1]["last"]
+
+    in_order = Window.partitionBy("stretch").orderBy("part", "row").rowsBetween(Window.unboundedPreceding, 0)
+    own = F.sum("quotes").over(in_order)
+    placed = (pieces.join(starts, "part").withColumn("stretch", F.col("stretch") + F.when(F.col("row") >= F.col("begin"), 1).otherwise(0))
+              .select("stretch", "part", "row", "text", "quotes", "depth_0", "depth_1").repartition(tasks, "stretch")
+              .select("stretch", "part", "row", "text", ((own - F.col("quotes")) % 2).alias("odd"), _change(own, 0).alias("change")))
+    # The first stretch begins before the array's bracket, all others within it.
+    before = F.sum("change").over(in_order) - F.col("change") + F.when(F.col("stretch") == 0, 0).otherwise(1)
+    begins = placed.select("stretch", "part", "row", "text", ((F.col("odd") == 0) & (before == 1)).cast("int").alias("begins"))
+    piece = F.struct("part", "row", F.concat("text", F.when(final, "").otherwise("}")).alias("text"))
+    chunks = (begins.select("stretch", F.sum("begins").over(in_order).alias("chunk"), piece.alias("piece"), final.alias("final"))
+              .groupBy("stretch", "chunk").agg(F.array_join(F.sort_array(F.collect_list("piece"))["text"], "").alias("text"), F.bool_or("final").alias("final")))
+    # The first chunk opens the array and the last closes it; the others begin with a comma. Only the first stretch has a chunk 0.
     opening = F.when(F.col("chunk") == 0, rf"^{BLANK}\[").otherwise(rf"^{BLANK},")
-    closing = F.col("chunk") == total
+    closing = F.col("final")
     alone = closing & F.col("text").rlike(rf"^{BLANK}\]{BLANK}\z") & (F.col("chunk") > 0)
     inner = F.when(F.regexp_count("text", opening) == 1, F.regexp_replace("text", opening, F.lit("")))
     inner = F.when(~closing, inner).when(inner.rlike(rf"\]{BLANK}\z"), F.regexp_replace(inner, rf"\]{BLANK}\z", ""))
@@ -100,13 +110,15 @@ def read_json_array(spark: SparkSession, path: str) -> DataFrame:
     elements = (F.when(alone | (blank & (F.col("chunk") == 0)), none).when(~blank & (F.size(read) == 2), F.get(read, F.lit(0))))
     upto = Window.partitionBy("stretch").orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
     parsed = materialize(
-        chunks.select("stretch", "chunk", elements.alias("els")).withColumn("n", F.size("els").cast("bigint"))
+        chunks.select("stretch", "chunk", elements.alias("els"))
+        .withColumn("n", F.when(F.col("els").isNotNull(), F.size("els").cast("bigint")))
         .select("stretch", "els", "n", F.sum("n").over(upto).alias("upto")), "json-chunks")
-    if not parsed.where("els IS NULL").isEmpty():
-        return no_array
     # A chunk holds one object, and any elements of other kinds before it.
+    counts = parsed.groupBy("stretch").agg(F.sum("n").alias("n"), F.bool_or(F.col("n").isNull()).alias("unread")).orderBy("stretch").collect()
+    if any(r["unread"] for r in counts):
+        return no_array
     begins, before = [], 0
-    for r in parsed.groupBy("stretch").agg(F.sum("n").alias("n")).orderBy("stretch").collect():
+    for r in counts:
         begins.append((r["stretch"], before))
         before += r["n"]
     begins = F.broadcast(spark.createDataFrame(begins, "stretch bigint, begin bigint"))

@@ -46,6 +46,25 @@ def test_many_parts_equal_one_parse(spark, scratch):
     assert [p for p, _ in read(spark, scratch, text)] == list(range(60))
 
 
+def test_elements_longer_than_a_stretch(spark, scratch, monkeypatch):
+    monkeypatch.setattr(json_array, "PART_BITS", 1)
+    monkeypatch.setattr(json_array, "STRETCH_BYTES", 1)
+    # Made-up elements: objects in objects, and strings full of braces, over many parts of the file each.
+    elements = [{"id": i, "v": ([{"w": [{}] * 9}] * 3, "}]{" * 40, i, {})[i % 4]} if i % 7 else ["}", i] for i in range(60)]
+    assert read(spark, scratch, json.dumps(elements)) == list(enumerate(elements))
+    assert read(spark, scratch, json.dumps(elements) + ']') is None
+
+
+def test_text_is_moved_once(spark, scratch):
+    stages = Path(shared_dir(spark).removeprefix("file:"), "tabulon")
+    before = set(stages.glob("stage-json-*"))
+    assert len(read(spark, scratch, json.dumps([{"id": i} for i in range(500)]), 1 << 27)) == 500
+    stored = {d.name.split("-")[2]: spark.read.parquet(str(d)) for d in set(stages.glob("stage-json-*")) - before}
+    # Where elements begin is found without their text, from one row for each part of the file.
+    parts = stored["pieces"].select("part").distinct().count()
+    assert "text" not in stored["depths"].columns and stored["depths"].count() == parts < 20
+
+
 @pytest.mark.parametrize("text, count", [
     ("[]", 0), (" [ ] \n", 0), ('[1, 2]', 2), ('\n[ {"a": 1} ,\n {"a": 2} ]\n', 2),
     ("", None), ("{}", None), ('[{"a": 1}', None), ('[{"a": 1},]', None), ('[{"a": 1} {"a": 2}]', None), ('[{"a": 1}],[{"a": 2}]', None),
