census_merge: whole rows are shuffled once, after their labels have their final spelling

Symptom: census_merge shuffles every person twice with all fifteen columns, many times the size of its input.
Evidence: Over 0.02 GB of tables it shuffles 252 MB. Two steps send 120 MB each: one merges equal rows before their spellings are settled, the other merges them again afterwards, and the first one removes few rows.
Fix: The spellings are counted from the label columns of the inputs, so only a few rows for each label are shuffled for them. The rows then get their final labels and are merged in one step. The table between the two steps is no longer written.
Effect: at 1 GB of input CPU 643 -> 624 s, shuffle 2.53 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.44 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 3468 -> 2760 s, shuffle 13.30 -> 6.76 GB, spill 10.01 -> 4.24 GB, read 3.45 -> 2.54 GB, longest task 62 -> 62 s, peak JVM execution memory of a task 2013 -> 911 MB; with hot keys, at 1 GB of input CPU 762 -> 645 s, shuffle 2.53 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.44 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -42,19 +42,16 @@ def merge_people(table: DataFrame, files: DataFrame) -> DataFrame:
     Labels lose outer spaces, a salary also one final dot; ``?`` and empty text mean unknown. Spellings of a
     label that differ in case only all become the most frequent one, of equally frequent ones the first in code
     point order. Rows that are then equal in every column, null equal to null, are one person; the last two
-    columns count the rows of each input that it stands for.
+    columns count the rows of each input that it stands for. Both inputs are read twice.
     """
     def part(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.select(*[_cleaned(c).alias(c) if c in LABELS else F.col(c) for c in COLUMNS],
                            F.lit(1).cast("bigint").alias(own), F.lit(0).cast("bigint").alias(other))
 
-    # Repeated people are merged before anything is joined or shuffled again.
-    both = part(table, "in_table", "in_files").unionByName(part(files, "in_files", "in_table"))
-    people = materialize(both.groupBy(*COLUMNS).agg(F.sum("in_table").alias("in_table"), F.sum("in_files").alias("in_files")), "people")
-    # One pass counts the spellings of all label columns.
+    people = part(table, "in_table", "in_files").unionByName(part(files, "in_files", "in_table"))
+    # One pass counts the spellings of all label columns, so that whole rows are shuffled only once, with their final labels.
     label = F.explode(F.array(*[F.struct(F.lit(c).alias("of"), F.col(c).alias("text")) for c in LABELS]))
-    spellings = (people.select(label.alias("l"), (F.col("in_table") + F.col("in_files")).alias("n")).where("l.text IS NOT NULL")
-                 .groupBy("l.of", "l.text").agg(F.sum("n").alias("n")))
+    spellings = people.select(label.alias("l")).where("l.text IS NOT NULL").groupBy("l.of", "l.text").agg(F.count("*").alias("n"))
     best = F.min_by("text", F.struct(-F.col("n"), F.col("text")))
     chosen = materialize(spellings.groupBy("of", F.lower("text").alias("lower")).agg(best.alias("best"), F.count("*").alias("spellings"))
                          .where("spellings > 1").select("of", "lower", "best"), "spellings")

@@ -62,6 +62,25 @@ def test_scan_and_merge(spark, request, which, scratch):
     assert merged == people
 
 
+def test_merge_shuffles_people_once(spark, scratch):
+    # Made-up people: repeated rows, missing values, and spellings of which the most frequent one wins only over both inputs.
+    def person(work, salary=">50K", age=30):
+        return tuple({"age": age, "workclass": work, "salary": salary}.get(c) for c in C.COLUMNS)
+
+    sides = ([person("Private")] * 2 + [person("private"), person(None, None, None), person("?", "", None)],
+             [person(" private", ">50K.")] * 2 + [person("PRIVATE", age=31), person(None, None, None)])
+    inputs = []
+    for i, rows in enumerate(sides):
+        spark.createDataFrame(rows, C.SCHEMA).write.parquet(f"{scratch}/{i}")
+        inputs.append(spark.read.parquet(f"{scratch}/{i}"))
+    merged = C.merge_people(*inputs)
+    assert {tuple(r) for r in merged.collect()} == {
+        (*person("private"), 3, 2), (*person("private", age=31), 0, 1), (*person(None, None, None), 2, 1)}
+    # Nothing is stored between the inputs and the one shuffle of whole rows.
+    assert all(f"/{scratch.strip('/')}/" in file for file in merged.inputFiles() if "stage-spellings" not in file)
+    assert C.merge_people(*(x.limit(0) for x in inputs)).isEmpty()
+
+
 def test_fields_and_reasons(spark):
     schema = StructType().add("a_b", StringType()).add("n", LongType())
     # Made-up files: quotes, line ends, spaces, bad records and a file with other columns.
