@@ -376,11 +376,19 @@ def _words(table: DataFrame, vocabulary, least: int, end: int, log_class: np.nda
 
 def _with_states(texts: DataFrame, table: DataFrame) -> DataFrame:
     """``texts`` with what ``table`` holds of the words that tasks do not hold themselves."""
+    # After the join hardly two words of a text lie in one task, so they are gathered only where the text's words meet.
     met = (texts.select("row", F.posexplode("rare").alias("i", "word")).join(table, "word")
-           .groupBy("row").agg(F.collect_list(F.struct("i", "n", *SPLIT)).alias("met")))
+           .select("row", "i", "n", *SPLIT).repartition("row").groupBy("row").agg(F.collect_list(F.struct("i", "n", *SPLIT)).alias("met")))
     return texts.join(met, "row", "left")
 
 
+def _slices(texts: DataFrame) -> list[DataFrame]:
+    """The slices of ``texts``. A task gets as many texts of a slice as of the whole, if that leaves a task for each core:
+    every task passes on counts of all symbols, however few texts it has."""
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // SLICES)
+    return [texts.where(F.col("slice") == i).coalesce(tasks) for i in range(SLICES)]
+
+
 def train(texts: DataFrame, usual: np.ndarray, vocabulary, least: int, log_class: np.ndarray) -> tuple[Model, Words, DataFrame]:
     """A model of ``texts``, with the states' rates of all words that are not symbols: what tasks hold of
     them and the whole table. ``usual`` has each symbol's share of the corpus."""
@@ -397,8 +405,8 @@ def train(texts: DataFrame, usual: np.ndarray, vocabulary, least: int, log_class
 
     emit = usual[:, None] * noise
     model, counts = Model(np.full(STATES, 1 / STATES), move, emit / emit.sum(axis=0)), None
-    for i in range(SLICES):
-        new, _ = _gather(texts.where(F.col("slice") == i), model, width)
+    for i, part in enumerate(_slices(texts)):
+        new, _ = _gather(part, model, width)
         counts = new if counts is None else counts + (new - counts) * (i + 1) ** -0.6
         if counts.any():
             model = model_of(counts)

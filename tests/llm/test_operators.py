@@ -182,6 +182,23 @@ def test_states_know_words_beyond_the_shared_tables(spark, monkeypatch):
     assert 0.2 < gain < 0.35
 
 
+def test_slices_of_a_text_table_take_few_tasks(spark):
+    texts = spark.range(0, 640, 1, 64).select("id", (F.col("id") * 7 % markov.SLICES).alias("slice"))
+    parts = markov._slices(texts)
+    assert sorted(r["id"] for part in parts for r in part.collect()) == list(range(640))
+    assert [{r["slice"] for r in part.collect()} for part in parts] == [{i} for i in range(markov.SLICES)]
+    assert {part.rdd.getNumPartitions() for part in parts} == {64 // markov.SLICES}
+
+
+def test_states_of_joined_words(spark):
+    # Made-up words: one repeated within a text, one that the table lacks, and texts without any, also a repeated text.
+    texts = spark.createDataFrame([(0, ["b", "a", "b"]), (1, []), (2, ["x"]), (3, None), (4, ["a"]), (5, ["a"])], "row bigint, rare array<string>")
+    table = spark.createDataFrame([("a", 2, *[7] * len(markov.SPLIT)), ("b", 1, *[9] * len(markov.SPLIT))],
+                                  "word string, n bigint, " + ", ".join(f"{c} bigint" for c in markov.SPLIT))
+    got = {r["row"]: r["met"] and sorted((m["i"], m["n"], m[markov.SPLIT[0]]) for m in r["met"]) for r in markov._with_states(texts, table).collect()}
+    assert got == {0: [(0, 1, 9), (1, 2, 7), (2, 1, 9)], 1: None, 2: None, 3: None, 4: [(0, 2, 7)], 5: [(0, 2, 7)]}
+
+
 def test_tasks_work_on_a_bounded_number_of_tokens(monkeypatch):
     monkeypatch.setattr(markov, "TOKENS", 100)
     sizes = [1, 90, 250, 3, 60, 40, 1, 100, 7] * 20
